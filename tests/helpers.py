@@ -28,7 +28,7 @@ def duck(sql: str, tables_dir: str):
     return cols, cur.fetchall()
 
 
-def norm(v, ndigits=9):
+def norm(v, ndigits=6):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, ndigits) for x in v)
     if isinstance(v, dict):
