@@ -25,7 +25,10 @@ SEGMENT = StructType([
 ])
 
 # A segment snapshot with its event time.
-TIMED_SEGMENT = StructType(SEGMENT.fields + [StructField("timestamp", TimestampType(), True)])
+TIMED_SEGMENT = StructType(list(SEGMENT.fields) + [StructField("timestamp", TimestampType(), True)])
+
+# A timed snapshot with the time its file arrived.
+TIMED_ARRIVAL = StructType(list(TIMED_SEGMENT.fields) + [StructField("arrived_at", TimestampType(), True)])
 
 # One visitor's membership of one segment; `id` is the visitor.
 MEMBERSHIP = StructType([

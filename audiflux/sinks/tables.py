@@ -33,12 +33,17 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{name.strip()}"
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     v = current_version(spark, root)
-    return spark.read.parquet(v) if v else None
+    if not v:
+        return None
+    r = spark.read.format(fmt)
+    if schema is not None:
+        r = r.schema(schema)
+    return r.load(v)
 
 
-def replace_table(df: DataFrame, root: str, partition_by=None) -> str:
+def replace_table(df: DataFrame, root: str, partition_by=None, fmt: str = "parquet") -> str:
     """Write `df` as a new version of the table at `root`, then point the
     table at it.  Returns the version path."""
     spark = df.sparkSession
@@ -47,7 +52,7 @@ def replace_table(df: DataFrame, root: str, partition_by=None) -> str:
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    w.parquet(target)
+    w.format(fmt).save(target)
     fs, tmp, jvm = _fs(spark, f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     try:
