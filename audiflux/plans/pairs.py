@@ -24,3 +24,17 @@ def segment_containment(spark: SparkSession, tables_dir: str,
                         heavy_degree: int = pairs.HEAVY_DEGREE) -> DataFrame:
     """Segments whose visitors all sit inside another segment."""
     return pairs.segment_containment(segment_lists(spark, tables_dir), heavy_degree)
+
+
+def similar_segments_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment pairs with similar audiences, found by MinHash LSH."""
+    from audiflux.operators.similarity import similar_segments
+
+    return similar_segments(segment_lists(spark, tables_dir))
+
+
+def similar_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor pairs with nearly the same segments, found by MinHash LSH."""
+    from audiflux.operators.similarity import similar_visitors
+
+    return similar_visitors(segment_lists(spark, tables_dir))
