@@ -18,23 +18,32 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def _vtype(path: str, v: str = "_v") -> Column:
-    """Type name of the JSON at `path`: 'STRING', 'BIGINT', 'OBJECT<...>',
-    'ARRAY<...>', 'VOID' for a JSON null, or null when the path is missing."""
+    """Type name of the JSON at `path` ('STRING', 'BIGINT', 'VOID' for a JSON
+    null, ...), or null when missing.  Use on scalar fields only: the name
+    of a container's type spells out its whole content."""
     return F.expr(f"schema_of_variant(variant_get({v}, '{path}'))")
 
 
-def _is_object(t: Column) -> Column:
-    return t.startswith("OBJECT")
+def _present(path: str) -> Column:
+    return F.expr(f"variant_get(_v, '{path}')").isNotNull()
+
+
+def _json_null(path: str) -> Column:
+    return F.expr(f"is_variant_null(variant_get(_v, '{path}'))")
+
+
+def _is_object(path: str) -> Column:
+    return F.expr(f"try_variant_get(_v, '{path}', 'map<string,variant>')").isNotNull()
 
 
 def with_variant(df: DataFrame, text: Column) -> DataFrame:
     """Add `_v`, the parsed value, null unless `text` is exactly one JSON
-    object (the parser would accept trailing text after it)."""
-    trimmed = F.regexp_replace(text, r"\s+$", "")
+    object: it must parse, and start and end with braces (the parser would
+    accept trailing text after an object)."""
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
     v = F.try_parse_json(text)
-    ok = v.isNotNull() & trimmed.endswith("}")
-    df = df.withColumn("_v", F.when(ok, v))
-    return df.withColumn("_v", F.when(_is_object(_vtype("$")), F.col("_v")))
+    ok = v.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    return df.withColumn("_v", F.when(ok, v))
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -47,12 +56,11 @@ def parse_records(raw: DataFrame) -> DataFrame:
     text = decode_utf8("value")
     df = with_variant(raw.select(*POSITION, "timestamp", decode_utf8("key").alias("key"), text.alias("_text")), F.col("_text"))
     df = df.where(F.col("_v").isNotNull())
-    body_obj = _is_object(_vtype("$.body"))
-    footers_t = _vtype("$.body.footers")
+    body_obj = _is_object("$.body")
     footers = (
-        F.when(~body_obj | body_obj.isNull(), F.lit(None))
-        .when(footers_t.isNull(), F.array().cast("array<string>"))
-        .when(footers_t.startswith("ARRAY"), F.expr("try_variant_get(_v, '$.body.footers', 'array<string>')"))
+        F.when(~body_obj, F.lit(None))
+        .when(~_present("$.body.footers"), F.array().cast("array<string>"))
+        .otherwise(F.expr("try_variant_get(_v, '$.body.footers', 'array<string>')"))
     )
     return df.select(
         *POSITION,
@@ -67,18 +75,15 @@ def parse_records(raw: DataFrame) -> DataFrame:
 def failure_reason(raw: DataFrame) -> Column:
     """The first reason a row is unfit for keyed archiving or record parsing,
     null when it passes.  Expects the `_v` column of `with_variant`."""
-    body_t = _vtype("$.body")
-    header_t = _vtype("$.body.header")
-    footers_t = _vtype("$.body.footers")
     footers_are_strings = F.expr(
         "forall(try_variant_get(_v, '$.body.footers', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"
     )
-    bad_body = body_t.isNotNull() & (body_t != "VOID") & ~_is_object(body_t)
-    in_body = _is_object(body_t)
-    bad_header = in_body & header_t.isNotNull() & (header_t != "VOID") & (header_t != "STRING")
-    bad_footers = in_body & footers_t.isNotNull() & (footers_t != "VOID") & (
-        ~footers_t.startswith("ARRAY") | ~footers_are_strings
-    )
+    in_body = _is_object("$.body")
+    bad_body = _present("$.body") & ~_json_null("$.body") & ~in_body
+    bad_header = in_body & _present("$.body.header") & ~_json_null("$.body.header") & (
+        _vtype("$.body.header") != "STRING")
+    bad_footers = in_body & _present("$.body.footers") & ~_json_null("$.body.footers") & ~F.coalesce(
+        footers_are_strings, F.lit(False))
     bad_record = (F.coalesce(_vtype("$.id"), F.lit("")) != "STRING") | bad_body | bad_header | bad_footers
     return (
         F.when(F.col("value").isNull(), "null_value")

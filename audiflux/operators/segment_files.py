@@ -25,13 +25,12 @@ def with_checks(lines: DataFrame, line_col: str = "line") -> DataFrame:
     text = _clean(F.col(line_col))
     v = F.try_parse_json(text)
     df = lines.withColumn("_text", text).withColumn("_v", F.when(v.isNotNull() & text.endswith("}"), v))
-    df = df.withColumn("_v", F.when(_vtype("$").startswith("OBJECT"), F.col("_v")))
+    df = df.withColumn("_v", F.when(F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull(), F.col("_v")))
     ids_ok = F.expr(
         "forall(try_variant_get(_v, '$.visitorIds', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"
     )
     schema_ok = (
         (F.coalesce(_vtype("$.id"), F.lit("")) == "STRING")
-        & F.coalesce(_vtype("$.visitorIds"), F.lit("")).startswith("ARRAY")
         & F.coalesce(ids_ok, F.lit(False))
     )
     reason = (

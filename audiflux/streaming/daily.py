@@ -13,7 +13,7 @@ off-heap at scale."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,11 +130,13 @@ def daily_visitors_csv(
                         partition_by="visitorId" if by_visitor else None, options=WRITE_OPTIONS)
 
 
-def _late_rows_writer(late_path: str, size_us: int, delay_us: int):
+def _late_rows_writer(late_path: str, size_us: int, delay_us: int, arrival_col: str | None):
     """foreachBatch function reporting the rows a daily window query drops
     as late.  It keeps a durable log of each batch's largest pair event
-    time; the watermark in force for batch k is the largest over batches
-    before k minus the delay, as Spark computes it."""
+    time.  The watermark in force for a row is the largest pair time that
+    arrived before it, minus the delay: before its micro-batch, or, with an
+    arrival column, before its arrival time (files of several arrival times
+    can share a micro-batch)."""
     root = late_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -144,22 +146,24 @@ def _late_rows_writer(late_path: str, size_us: int, delay_us: int):
         if path_exists(spark, f"{root}/_maxima"):
             prior = (spark.read.schema("max_us BIGINT, batch BIGINT").parquet(f"{root}/_maxima")
                      .where(F.col("batch") < batch_id).agg(F.max("max_us")).collect()[0][0])
-        if prior is not None:
-            wm_us = prior - delay_us
-            us = F.unix_micros("timestamp")
-            end = us - F.pmod(us, F.lit(size_us)) + F.lit(size_us)
-            late = pairs.where(end <= F.lit(wm_us)).select(
-                "id", "timestamp", *[c for c in ("arrived_at",) if c in batch.columns],
-                F.timestamp_micros(F.lit(wm_us)).alias("watermark"),
-                F.size("visitorIds").alias("elements"),
-            )
+        us = F.unix_micros("timestamp")
+        prior_col = F.lit(prior).cast("long")
+        if arrival_col:
+            per_arrival = pairs.groupBy(arrival_col).agg(F.max(us).alias("m"))
+            earlier = Window.orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, -1)
+            per_arrival = per_arrival.select(
+                arrival_col, F.greatest(F.max("m").over(earlier), prior_col).alias("before"))
+            rows = pairs.join(per_arrival, arrival_col)
         else:
-            late = pairs.limit(0).select(
-                "id", "timestamp", *[c for c in ("arrived_at",) if c in batch.columns],
-                F.timestamp_micros(F.lit(0)).alias("watermark"), F.size("visitorIds").alias("elements"),
-            )
+            rows = pairs.withColumn("before", prior_col)
+        wm = F.col("before") - F.lit(delay_us)
+        late = rows.where(F.col("before").isNotNull() & (us - F.pmod(us, F.lit(size_us)) + F.lit(size_us) <= wm)).select(
+            "id", "timestamp", *([arrival_col] if arrival_col else []),
+            F.timestamp_micros(wm).alias("watermark"),
+            F.size("visitorIds").alias("elements"),
+        )
         late.write.mode("overwrite").parquet(f"{root}/rows/batch={int(batch_id)}")
-        (pairs.agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
+        (pairs.agg(F.max(us).alias("max_us"))
          .where(F.col("max_us").isNotNull())
          .write.mode("overwrite").parquet(f"{root}/_maxima/batch={int(batch_id)}"))
 
@@ -189,7 +193,9 @@ def late_segment_events(
 ) -> StreamingQuery:
     """Companion of `invert_segments_daily`, started with the same source
     settings: writes each snapshot the daily query drops as late, with the
-    watermark that rejected it, under `late_path/rows`."""
+    watermark that rejected it, under `late_path/rows`.  When `schema` has
+    an `arrived_at` column, lateness is judged per arrival time."""
     stream = timed_source(spark, input_path, max_files_per_trigger, schema, **(reader_options or {}))
-    fn = _late_rows_writer(late_path, _parse_duration(size), _parse_duration(delay))
+    arrival = "arrived_at" if "arrived_at" in schema.fieldNames() else None
+    fn = _late_rows_writer(late_path, _parse_duration(size), _parse_duration(delay), arrival)
     return start_stream(stream, fn, None, checkpoint, "append", trigger_seconds, available_now)
