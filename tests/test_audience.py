@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from audiflux.plans import audience, reference_sql
+from audiflux.plans import audience, blocks, reference_sql
 from tests.helpers import assert_matches_sql
 
 JOBS = [
@@ -30,3 +30,20 @@ def test_job_matches_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
     df = getattr(audience, name)(spark, tables)
     assert_matches_sql(df, reference_sql(name), tables, f"{name}@{folder}")
+
+
+BLOCKS = {
+    "explode_visitors": blocks.explode_visitors,
+    "collect_segments": blocks.collect_segments,
+    "join_ids": blocks.join_ids,
+    "label_sequence": blocks.footer_labels,
+    "build_record": blocks.nested_records,
+    "bucket_key": blocks.bucket_key_query,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BLOCKS))
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_block_matches_sql(spark, data_dir, name, folder):
+    tables = os.path.join(data_dir, folder)
+    assert_matches_sql(BLOCKS[name](spark, tables), reference_sql(name), tables, f"{name}@{folder}")
