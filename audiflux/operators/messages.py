@@ -17,97 +17,111 @@ from audiflux.functions.time import hour_start
 POSITION = ["topic", "partition", "offset"]
 
 
-def _vtype(path: str, v: str = "_v") -> Column:
+def _vtype(v: Column, path: str) -> Column:
     """Type name of the JSON at `path` ('STRING', 'BIGINT', 'VOID' for a JSON
     null, ...), or null when missing.  Use on scalar fields only: the name
     of a container's type spells out its whole content."""
-    return F.expr(f"schema_of_variant(variant_get({v}, '{path}'))")
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _present(path: str) -> Column:
-    return F.expr(f"variant_get(_v, '{path}')").isNotNull()
+def _present(v: Column, path: str) -> Column:
+    return F.variant_get(v, path, "variant").isNotNull()
 
 
-def _json_null(path: str) -> Column:
-    return F.expr(f"is_variant_null(variant_get(_v, '{path}'))")
+def _json_null(v: Column, path: str) -> Column:
+    return F.is_variant_null(F.variant_get(v, path, "variant"))
 
 
-def _is_object(path: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', 'map<string,variant>')").isNotNull()
+def _is_object(v: Column, path: str) -> Column:
+    return F.try_variant_get(v, path, "map<string,variant>").isNotNull()
 
 
-def with_variant(df: DataFrame, text: Column) -> DataFrame:
-    """Add `_v`, the parsed value, null unless `text` is exactly one JSON
-    object: it must parse, and start and end with braces (the parser would
-    accept trailing text after an object)."""
+def parse_object(text: Column) -> Column:
+    """The parsed value when `text` is exactly one JSON object, else null
+    (it must start and end with braces: the parser accepts trailing text)."""
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    v = F.try_parse_json(text)
-    ok = v.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    return df.withColumn("_v", F.when(ok, v))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
 
 
-def parse_records(raw: DataFrame) -> DataFrame:
-    """Rows whose value is one JSON object, as records with their position.
+def with_parsed(parsed: Column, fn) -> Column:
+    """`fn(parsed)` with the value parsed once: the lambda keeps Catalyst
+    from inlining the parse into every reference when it pushes filters
+    below the projection."""
+    return F.transform(F.array(parsed), fn)[0]
+
+
+def record_of(v: Column) -> Column:
+    """Record fields of a parsed object (null when `v` is null).
 
     record_id and header are kept only when they are JSON strings; footers
     is the array in order (numbers as their JSON text, nulls kept), empty
     when missing and null when null or not an array; header and footers are
     null when body is missing, null or not an object."""
-    text = decode_utf8("value")
-    df = with_variant(raw.select(*POSITION, "timestamp", decode_utf8("key").alias("key"), text.alias("_text")), F.col("_text"))
-    df = df.where(F.col("_v").isNotNull())
-    body_obj = _is_object("$.body")
+    body_obj = _is_object(v, "$.body")
     footers = (
         F.when(~body_obj, F.lit(None))
-        .when(~_present("$.body.footers"), F.array().cast("array<string>"))
-        .otherwise(F.expr("try_variant_get(_v, '$.body.footers', 'array<string>')"))
+        .when(~_present(v, "$.body.footers"), F.array().cast("array<string>"))
+        .otherwise(F.try_variant_get(v, "$.body.footers", "array<string>"))
     )
-    return df.select(
-        *POSITION,
-        "timestamp",
-        "key",
-        F.when(_vtype("$.id") == "STRING", F.expr("variant_get(_v, '$.id', 'string')")).alias("record_id"),
-        F.when(body_obj & (_vtype("$.body.header") == "STRING"), F.expr("variant_get(_v, '$.body.header', 'string')")).alias("header"),
+    return F.when(v.isNotNull(), F.struct(
+        F.when(_vtype(v, "$.id") == "STRING", F.variant_get(v, "$.id", "string")).alias("record_id"),
+        F.when(body_obj & (_vtype(v, "$.body.header") == "STRING"),
+               F.variant_get(v, "$.body.header", "string")).alias("header"),
         footers.cast("array<string>").alias("footers"),
-    )
+    ))
 
 
-def failure_reason(raw: DataFrame) -> Column:
-    """The first reason a row is unfit for keyed archiving or record parsing,
-    null when it passes.  Expects the `_v` column of `with_variant`."""
-    footers_are_strings = F.expr(
-        "forall(try_variant_get(_v, '$.body.footers', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"
+def parse_records(raw: DataFrame) -> DataFrame:
+    """Rows whose value is one JSON object, as records with their position."""
+    rec = with_parsed(parse_object(decode_utf8("value")), record_of)
+    return (
+        raw.select(*POSITION, "timestamp", decode_utf8("key").alias("key"), _present_only(rec).alias("_r"))
+        .select(*POSITION, "timestamp", "key", "_r.record_id", "_r.header", "_r.footers")
     )
-    in_body = _is_object("$.body")
-    bad_body = _present("$.body") & ~_json_null("$.body") & ~in_body
-    bad_header = in_body & _present("$.body.header") & ~_json_null("$.body.header") & (
-        _vtype("$.body.header") != "STRING")
-    bad_footers = in_body & _present("$.body.footers") & ~_json_null("$.body.footers") & ~F.coalesce(
+
+
+def _present_only(c: Column) -> Column:
+    """Explode a value into one row when it is non-null and none otherwise;
+    unlike a filter, this is not pushed below the projection that computes
+    it, so the value is computed once."""
+    return F.explode(F.filter(F.array(c), lambda x: x.isNotNull()))
+
+
+def failure_of(v: Column) -> Column:
+    """The first reason a topic row is unfit for keyed archiving or record
+    parsing, null when it passes; `v` is `parse_object` of its value."""
+    in_body = _is_object(v, "$.body")
+    footers_are_strings = F.forall(
+        F.try_variant_get(v, "$.body.footers", "array<variant>"), lambda x: F.schema_of_variant(x) == "STRING")
+    bad_body = _present(v, "$.body") & ~_json_null(v, "$.body") & ~in_body
+    bad_header = in_body & _present(v, "$.body.header") & ~_json_null(v, "$.body.header") & (
+        _vtype(v, "$.body.header") != "STRING")
+    bad_footers = in_body & _present(v, "$.body.footers") & ~_json_null(v, "$.body.footers") & ~F.coalesce(
         footers_are_strings, F.lit(False))
-    bad_record = (F.coalesce(_vtype("$.id"), F.lit("")) != "STRING") | bad_body | bad_header | bad_footers
+    bad_record = (F.coalesce(_vtype(v, "$.id"), F.lit("")) != "STRING") | bad_body | bad_header | bad_footers
     return (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.col("key").isNull(), "null_key")
         .when(F.octet_length("key") == 0, "empty_key")
         .when(~F.is_valid_utf8(F.col("value").cast("string")), "bad_utf8")
-        .when(F.col("_v").isNull(), "not_json")
+        .when(v.isNull(), "not_json")
         .when(bad_record, "bad_record")
     )
 
 
+def failure_reason() -> Column:
+    """`failure_of` over the row's own value."""
+    return with_parsed(parse_object(decode_utf8("value")), failure_of)
+
+
 def validate(raw: DataFrame) -> DataFrame:
     """One row per failing topic row with its first failing reason."""
-    df = with_variant(raw, decode_utf8("value"))
-    return (
-        df.select(*POSITION, failure_reason(df).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return raw.select(*POSITION, _present_only(failure_reason()).alias("reason"))
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, failing rows with `reason`) from one parse."""
-    df = with_variant(raw, decode_utf8("value"))
-    tagged = df.withColumn("reason", failure_reason(df)).drop("_v")
+    """(passing rows, failing rows with `reason`)."""
+    tagged = raw.withColumn("reason", failure_reason())
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from audiflux.functions.records import encode_json
 from audiflux.functions.text import decode_utf8, percent_encode
-from audiflux.operators.messages import _vtype, with_variant
+from audiflux.operators.messages import _vtype, parse_object, with_parsed
 
 
 def name_problem(key: Column) -> Column:
@@ -66,14 +66,16 @@ def message_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     non-empty and whose value is one JSON object with a non-empty string
     id; names reached with different bodies are conflicts."""
     text = decode_utf8("value")
-    df = with_variant(raw.select("topic", "partition", "offset", "key", "value", text.alias("text")), F.col("text"))
-    rid = F.when(_vtype("$.id") == "STRING", F.expr("variant_get(_v, '$.id', 'string')"))
-    df = df.withColumn("rid", rid)
+    parsed = with_parsed(parse_object(text), lambda v: F.struct(
+        v.isNotNull().alias("ok"),
+        F.when(_vtype(v, "$.id") == "STRING", F.variant_get(v, "$.id", "string")).alias("rid")))
+    df = raw.select("topic", "partition", "offset", "key", "value", text.alias("text"), parsed.alias("_p"))
+    df = df.withColumn("rid", F.col("_p.rid"))
     reason = (
         F.when(F.col("key").isNull() | (F.octet_length("key") == 0), "no_key")
         .when(F.col("value").isNull(), "null_value")
         .when(~F.is_valid_utf8(F.col("value").cast("string")), "bad_utf8")
-        .when(F.col("_v").isNull(), "not_json")
+        .when(~F.col("_p.ok"), "not_json")
         .when(F.coalesce(F.col("rid"), F.lit("")) == "", "no_id")
     )
     tagged = df.withColumn("reason", reason).withColumn(

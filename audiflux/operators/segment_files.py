@@ -10,45 +10,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiflux.operators.messages import _present_only, _vtype, parse_object, with_parsed
+
 
 def _clean(line: Column) -> Column:
     """Drop one leading U+FEFF and all trailing white space."""
     return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\\s+$", "")
 
 
-def _vtype(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+def _check(line: Column) -> Column:
+    """struct(reason, id, visitorIds) of one raw line, parsed once."""
+    text = _clean(line)
+
+    def of(v: Column) -> Column:
+        ids_ok = F.forall(F.try_variant_get(v, "$.visitorIds", "array<variant>"),
+                          lambda x: F.schema_of_variant(x) == "STRING")
+        schema_ok = (F.coalesce(_vtype(v, "$.id"), F.lit("")) == "STRING") & F.coalesce(ids_ok, F.lit(False))
+        reason = F.when(text == "", "blank").when(v.isNull(), "malformed").when(~schema_ok, "schema")
+        return F.struct(
+            reason.alias("reason"),
+            F.variant_get(v, "$.id", "string").alias("id"),
+            F.try_variant_get(v, "$.visitorIds", "array<string>").alias("visitorIds"),
+        )
+
+    return with_parsed(parse_object(text), of)
 
 
 def with_checks(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add `reason` (null for a valid line), `id` and `visitorIds`."""
-    text = _clean(F.col(line_col))
-    v = F.try_parse_json(text)
-    df = lines.withColumn("_text", text).withColumn("_v", F.when(v.isNotNull() & text.endswith("}"), v))
-    df = df.withColumn("_v", F.when(F.expr("try_variant_get(_v, '$', 'map<string,variant>')").isNotNull(), F.col("_v")))
-    ids_ok = F.expr(
-        "forall(try_variant_get(_v, '$.visitorIds', 'array<variant>'), x -> schema_of_variant(x) = 'STRING')"
-    )
-    schema_ok = (
-        (F.coalesce(_vtype("$.id"), F.lit("")) == "STRING")
-        & F.coalesce(ids_ok, F.lit(False))
-    )
-    reason = (
-        F.when(F.col("_text") == "", "blank")
-        .when(F.col("_v").isNull(), "malformed")
-        .when(~schema_ok, "schema")
-    )
-    return df.select(
-        *[c for c in lines.columns],
-        reason.alias("reason"),
-        F.expr("variant_get(_v, '$.id', 'string')").alias("id"),
-        F.expr("try_variant_get(_v, '$.visitorIds', 'array<string>')").alias("visitorIds"),
-    )
+    return lines.withColumn("_c", _check(F.col(line_col))).select(
+        *lines.columns, "_c.reason", "_c.id", "_c.visitorIds")
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """One row (path, line_no, reason) per failing line."""
-    return with_checks(lines).where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
+    return lines.select("path", "line_no", _present_only(_check(F.col("line")).getField("reason")).alias("reason"))
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

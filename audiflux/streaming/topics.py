@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from audiflux.functions.text import decode_utf8, utf8_length
 from audiflux.operators.membership import decode_messages
-from audiflux.operators.messages import parse_records, with_variant
+from audiflux.operators.messages import parse_object, parse_records, with_parsed
 from audiflux.sinks.tables import replace_table
 from audiflux.sources.messages import message_stream_scan
 from audiflux.streaming.common import batch_writer, start_stream
@@ -133,8 +133,8 @@ def _records_writer(table_path: str, quarantine_path: str):
         batch.persist()
         try:
             good_w(parse_records(batch), batch_id)
-            tagged = with_variant(batch, decode_utf8("value"))
-            bad = tagged.where(F.col("_v").isNull()).select(
+            is_object = with_parsed(parse_object(decode_utf8("value")), lambda v: v.isNotNull())
+            bad = batch.where(~is_object).select(
                 "topic", "partition", "offset",
                 F.when(F.col("value").isNull(), "null_value").otherwise("not_json").alias("reason"),
             )
