@@ -32,11 +32,13 @@ class PairBasis:
 
     def __init__(self, segments: DataFrame, heavy_degree: int = HEAVY_DEGREE):
         s = membership_pairs(segments, visitor="v", segment="seg").distinct()
-        deg = s.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
-        sd = s.join(deg, "v")
+        # At most memberships / heavy_degree visitors are heavy; semi and anti
+        # joins against that set let adaptive execution broadcast it when it
+        # is small, instead of shuffling memberships by the skewed visitor key.
+        heavy_v = s.groupBy("v").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > heavy_degree).select("v")
         self.sizes = s.groupBy("seg").agg(F.count(F.lit(1)).alias("n"))
-        light = sd.where(F.col("deg") <= heavy_degree).select("seg", "v")
-        heavy = sd.where(F.col("deg") > heavy_degree).select("seg", "v")
+        light = s.join(heavy_v, "v", "left_anti")
+        heavy = s.join(heavy_v, "v", "left_semi")
         # Heavy members per segment: a sorted array, at most |heavy visitors| long.
         self.heavy_sets = heavy.groupBy("seg").agg(F.array_sort(F.collect_set("v")).alias("h"))
         a, b = light.alias("a"), light.alias("b")

@@ -40,17 +40,25 @@ def minhash_candidates(sets: DataFrame, bands: int, rows: int, seed: int = 17) -
 
 
 def exact_jaccard(sets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity of candidate pairs (a, b)."""
+    """Exact Jaccard similarity of candidate pairs (a, b).  Each pair is
+    checked from its smaller set's side, so the work per pair is the
+    smaller set's size."""
     sizes = sets.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    ea = sets.select(F.col("item").alias("a"), "elem")
-    eb = sets.select(F.col("item").alias("b"), "elem")
-    shared = candidates.join(ea, "a").join(eb, ["b", "elem"]).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("shared"))
     na = sizes.select(F.col("item").alias("a"), F.col("n").alias("na"))
     nb = sizes.select(F.col("item").alias("b"), F.col("n").alias("nb"))
+    sized = candidates.join(na, "a").join(nb, "b")
+    small_first = F.col("na") <= F.col("nb")
+    oriented = sized.select(
+        "a", "b", "na", "nb",
+        F.when(small_first, F.col("a")).otherwise(F.col("b")).alias("x"),
+        F.when(small_first, F.col("b")).otherwise(F.col("a")).alias("y"),
+    )
+    ex = sets.select(F.col("item").alias("x"), "elem")
+    ey = sets.select(F.col("item").alias("y"), "elem")
+    shared = oriented.select("x", "y").join(ex, "x").join(ey, ["y", "elem"]).groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("shared"))
     return (
-        candidates.join(shared, ["a", "b"], "left").fillna(0, ["shared"])
-        .join(na, "a").join(nb, "b")
+        oriented.join(shared, ["x", "y"], "left").fillna(0, ["shared"])
         .select("a", "b", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"))
     )
 
