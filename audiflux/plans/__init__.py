@@ -2,7 +2,7 @@
 the folder holding the tables and returns the result DataFrame.
 
 Where a job's result can be stated in SQL, a `.sql` file of the same name
-beside the code states it over the tables as views; `reference_sql` loads
+beside the code states it over the tables as views; `sql_statement` loads
 it."""
 
 from pathlib import Path
@@ -10,6 +10,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement of what job `name` computes."""
     return (_HERE / f"{name}.sql").read_text()

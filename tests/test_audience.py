@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from audiflux.plans import audience, blocks, reference_sql
+from audiflux.plans import audience, blocks, sql_statement
 from tests.helpers import assert_matches_sql
 
 JOBS = [
@@ -29,7 +29,7 @@ JOBS = [
 def test_job_matches_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
     df = getattr(audience, name)(spark, tables)
-    assert_matches_sql(df, reference_sql(name), tables, f"{name}@{folder}")
+    assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}")
 
 
 BLOCKS = {
@@ -46,4 +46,4 @@ BLOCKS = {
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_block_matches_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
-    assert_matches_sql(BLOCKS[name](spark, tables), reference_sql(name), tables, f"{name}@{folder}")
+    assert_matches_sql(BLOCKS[name](spark, tables), sql_statement(name), tables, f"{name}@{folder}")

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from audiflux.plans import objects, reference_sql
+from audiflux.plans import objects, sql_statement
 from audiflux.sinks.objects import local_name, object_name
 from tests import record_rules as R
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, norm, rows_of
@@ -26,13 +26,13 @@ def _pe(s):
 def test_store_objects(spark, data_dir, folder, tmp_dir):
     tables = os.path.join(data_dir, folder)
     df = objects.store_objects(spark, tables, f"{tmp_dir}/objects", f"{tmp_dir}/quarantine")
-    assert_matches_sql(df, reference_sql("store_objects"), tables, "store_objects")
+    assert_matches_sql(df, sql_statement("store_objects"), tables, "store_objects")
     again = objects.store_objects(spark, tables, f"{tmp_dir}/objects", f"{tmp_dir}/quarantine")
     assert_same_rows(rows_of(again), rows_of(df), "rerun")
     q = spark.read.parquet(f"{tmp_dir}/quarantine")
     total = spark.read.parquet(os.path.join(tables, "object_puts.parquet")).count()
     stored_rows = duck(
-        "SELECT count(*) FROM object_puts o JOIN (" + reference_sql("store_objects") + ") s "
+        "SELECT count(*) FROM object_puts o JOIN (" + sql_statement("store_objects") + ") s "
         "ON o.object_key = s.object_key AND o.body IS NOT NULL", tables)[1][0][0]
     assert q.count() + stored_rows == total
 

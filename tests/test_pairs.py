@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from audiflux.plans import pairs, reference_sql
+from audiflux.plans import pairs, sql_statement
 from tests.helpers import assert_matches_sql
 
 JOBS = ["segment_overlap", "segment_cooccurrence_top5", "segment_containment"]
@@ -18,4 +18,4 @@ JOBS = ["segment_overlap", "segment_cooccurrence_top5", "segment_containment"]
 def test_pairs_match_sql(spark, data_dir, name, folder, heavy_degree):
     tables = os.path.join(data_dir, folder)
     df = getattr(pairs, name)(spark, tables, heavy_degree=heavy_degree)
-    assert_matches_sql(df, reference_sql(name), tables, f"{name}@{folder}/{heavy_degree}")
+    assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}/{heavy_degree}")

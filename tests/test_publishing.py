@@ -7,7 +7,7 @@ import os
 import pytest
 
 from audiflux.operators.membership import decode_messages
-from audiflux.plans import publishing, reference_sql
+from audiflux.plans import publishing, sql_statement
 from audiflux.sinks.messages import message_publish
 from tests.helpers import assert_same_rows, duck, norm, rows_of
 
@@ -21,7 +21,7 @@ def _parsed(rows):
 def test_messages_match_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
     df = getattr(publishing, name)(spark, tables)
-    cols, expected = duck(reference_sql(name), tables)
+    cols, expected = duck(sql_statement(name), tables)
     assert df.columns == cols == ["key", "value"]
     assert_same_rows(_parsed(rows_of(df)), _parsed(expected), name)
 

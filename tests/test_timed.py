@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from audiflux.plans import reference_sql, timed
+from audiflux.plans import sql_statement, timed
 from tests.helpers import assert_matches_sql
 
 JOBS = [
@@ -22,7 +22,7 @@ JOBS = [
 def test_job_matches_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
     df = getattr(timed, name)(spark, tables)
-    assert_matches_sql(df, reference_sql(name), tables, f"{name}@{folder}")
+    assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}")
 
 
 def test_backfill_overwrites_only_present_days(spark, data_dir, tmp_dir):

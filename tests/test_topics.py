@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from audiflux.plans import reference_sql, topics
+from audiflux.plans import sql_statement, topics
 from tests import record_rules as R
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 
@@ -26,7 +26,7 @@ FOLDERS = ["odd", "sf0.01"]
 def test_job_matches_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
     df = getattr(topics, name)(spark, tables)
-    assert_matches_sql(df, reference_sql(name), tables, f"{name}@{folder}")
+    assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
