@@ -144,3 +144,47 @@ def sliding_reach(events: DataFrame, length: str = "24 hours", slide: str = "1 h
         .groupBy("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
         .agg(F.countDistinct("visitorId").alias("visitors"))
     )
+
+
+def visitor_segment_history(events: DataFrame) -> DataFrame:
+    """Per (visitor, segment) seen in timed snapshots: first and last UTC
+    day, active days and snapshots listing the pair."""
+    pairs = timed_pairs(events, keep_null_id=False).withColumn("day", utc_day("timestamp"))
+    return pairs.groupBy("visitorId", "id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.countDistinct("day").alias("active_days"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+
+
+def export_changes(exports: DataFrame) -> DataFrame:
+    """Per (segment, export day): distinct visitors exported that day, and
+    those added and removed since the segment's previous export day.
+
+    `exports` holds (id, visitorIds, export_day).  A segment's export days
+    are few (one per day of the span), so ordering them per segment is
+    cheap; each presence is then emitted for its own day and, marked as
+    previous, for the segment's next export day."""
+    present = (
+        exports.where(F.col("id").isNotNull())
+        .select("id", "export_day", F.explode("visitorIds").alias("visitorId"))
+        .where(F.col("visitorId").isNotNull())
+        .distinct()
+    )
+    days = exports.where(F.col("id").isNotNull()).select("id", "export_day").distinct()
+    nxt = days.withColumn("next_day", F.lead("export_day").over(Window.partitionBy("id").orderBy("export_day")))
+    marks = present.select("id", "visitorId", "export_day", F.lit(1).alias("cur"), F.lit(0).alias("prev")).unionByName(
+        present.join(nxt.where(F.col("next_day").isNotNull()), ["id", "export_day"])
+        .select("id", "visitorId", F.col("next_day").alias("export_day"), F.lit(0).alias("cur"), F.lit(1).alias("prev"))
+    )
+    both = marks.groupBy("id", "visitorId", "export_day").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
+    counted = both.groupBy("id", "export_day").agg(
+        F.sum("cur").cast("long").alias("visitors"),
+        F.count(F.when((F.col("cur") == 1) & (F.col("prev") == 0), 1)).alias("added"),
+        F.count(F.when((F.col("cur") == 0) & (F.col("prev") == 1), 1)).alias("removed"),
+    )
+    return days.join(counted, ["id", "export_day"], "left").select(
+        "id", "export_day",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("visitors", "added", "removed")],
+    )

@@ -19,3 +19,18 @@ def scan_segment_files(spark: SparkSession, folder: str) -> DataFrame:
 def validate_segment_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing export lines with their first reason."""
     return validate_lines(read_table(spark, tables_dir, "segment_lines", ["path", "line_no", "line"]))
+
+
+def segment_export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment and export day (the dt= folder of its file): visitors
+    exported, added and removed since the segment's previous export.  Only
+    lines that pass validation count."""
+    from pyspark.sql import functions as F
+
+    from audiflux.operators.segment_files import split_lines
+    from audiflux.operators.timed import export_changes
+
+    lines = read_table(spark, tables_dir, "segment_lines", ["path", "line"])
+    good, _ = split_lines(lines)
+    day = F.to_date(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    return export_changes(good.select("id", "visitorIds", day.alias("export_day")))

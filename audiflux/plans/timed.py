@@ -47,3 +47,8 @@ def visitor_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes:
 def sliding_segment_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors per segment over 24-hour windows sliding hourly."""
     return timed.sliding_reach(segment_events(spark, tables_dir))
+
+
+def visitor_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day each visitor was seen in each segment."""
+    return timed.visitor_segment_history(segment_events(spark, tables_dir))

@@ -95,3 +95,29 @@ def test_scan_segment_files(spark, data_dir, folder, tmp_dir):
             f.write("".join(line + "\n" for line in lines))
     expected = [s for s in (_scan(r["line"]) for r in rows) if s is not None]
     assert_same_rows(rows_of(scan_segment_files(spark, tmp_dir)), expected, "scan")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_segment_export_changes(spark, data_dir, folder):
+    import re
+
+    from audiflux.plans.segment_files import segment_export_changes
+
+    tables = os.path.join(data_dir, folder)
+    sets = {}
+    for r in _lines(tables):
+        if _reason(r["line"]) is None:
+            o = _strict(r["line"].lstrip("\ufeff"))
+            day = re.search(r"dt=(\d{4}-\d{2}-\d{2})", r["path"]).group(1)
+            sets.setdefault(o["id"], {}).setdefault(day, set()).update(v for v in o["visitorIds"] if v is not None)
+    expected = []
+    for seg, by_day in sets.items():
+        prev = None
+        for day in sorted(by_day):
+            cur = by_day[day]
+            before = by_day[prev] if prev else set()
+            expected.append((seg, day, len(cur), len(cur - before), len(before - cur)))
+            prev = day
+    got = [(r.id, r.export_day.isoformat(), r.visitors, r.added, r.removed)
+           for r in segment_export_changes(spark, tables).collect()]
+    assert_same_rows(got, expected, "export changes")

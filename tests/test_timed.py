@@ -36,3 +36,10 @@ def test_backfill_overwrites_only_present_days(spark, data_dir, tmp_dir):
     back = spark.read.parquet(out)
     assert back.where(back.day == first_day).count() == 1
     assert back.where(back.day != first_day).count() == full.where(full.day != first_day).count()
+
+
+def test_visitor_segment_history(spark, data_dir):
+    for folder in ("odd", "sf0.01"):
+        tables = os.path.join(data_dir, folder)
+        assert_matches_sql(timed.visitor_segment_history(spark, tables), sql_statement("visitor_segment_history"),
+                           tables, f"history@{folder}")
