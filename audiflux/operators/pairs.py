@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from audiflux.operators.membership import membership_pairs
+from audiflux.session import require_checkpoint_dir
 
 HEAVY_DEGREE = 1000
 SALTS = 64
@@ -31,7 +32,11 @@ class PairBasis:
     """The shared pieces of all pair statistics over one segment table."""
 
     def __init__(self, segments: DataFrame, heavy_degree: int = HEAVY_DEGREE):
-        s = membership_pairs(segments, visitor="v", segment="seg").distinct()
+        # The distinct memberships, the light pairs and the heavy sets feed
+        # several branches; each is written once to the session's checkpoint
+        # folder instead of being recomputed from the exports per branch.
+        require_checkpoint_dir(segments.sparkSession)
+        s = membership_pairs(segments, visitor="v", segment="seg").distinct().checkpoint()
         # At most memberships / heavy_degree visitors are heavy; semi and anti
         # joins against that set let adaptive execution broadcast it when it
         # is small, instead of shuffling memberships by the skewed visitor key.
@@ -40,12 +45,13 @@ class PairBasis:
         light = s.join(heavy_v, "v", "left_anti")
         heavy = s.join(heavy_v, "v", "left_semi")
         # Heavy members per segment: a sorted array, at most |heavy visitors| long.
-        self.heavy_sets = heavy.groupBy("seg").agg(F.array_sort(F.collect_set("v")).alias("h"))
+        self.heavy_sets = heavy.groupBy("seg").agg(F.array_sort(F.collect_set("v")).alias("h")).checkpoint()
         a, b = light.alias("a"), light.alias("b")
         self.light_pairs = (
             a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.seg") < F.col("b.seg")))
             .groupBy(F.col("a.seg").alias("a"), F.col("b.seg").alias("b"))
             .agg(F.count(F.lit(1)).alias("light"))
+            .checkpoint()
         )
         classes = self.heavy_sets.select("h").distinct()
         x1 = classes.select(F.col("h").alias("h1"), F.explode("h").alias("v"))

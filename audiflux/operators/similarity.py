@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiflux.operators.membership import membership_pairs
+from audiflux.session import require_checkpoint_dir
 
 
 def minhash_candidates(sets: DataFrame, bands: int, rows: int, seed: int = 17) -> DataFrame:
@@ -64,11 +65,14 @@ def exact_jaccard(sets: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, min_size: int, report_at: float, bands: int, rows: int) -> DataFrame:
-    """Pairs of items (sets of at least `min_size`) with Jaccard >= report_at."""
+    """Pairs of items (sets of at least `min_size`) with Jaccard >= report_at.
+    The sets are written once to the checkpoint folder: signatures and
+    verification both read them."""
+    require_checkpoint_dir(sets.sparkSession)
     sized = sets.join(
         sets.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size).select("item"),
         "item", "left_semi",
-    )
+    ).checkpoint()
     cands = minhash_candidates(sized, bands, rows)
     return exact_jaccard(sized, cands).where(F.col("jaccard") >= report_at)
 
