@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from audiflux.functions.time import hour_start, utc_day
+from audiflux.functions.time import utc_day
 
 
 def timed_pairs(events: DataFrame, keep_null_visitor: bool = False, keep_null_id: bool = True) -> DataFrame:
@@ -129,20 +129,36 @@ def activity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def sliding_reach(events: DataFrame, length: str = "24 hours", slide: str = "1 hour") -> DataFrame:
-    """Distinct visitors per segment over windows of `length` sliding by
-    `slide` (both whole hours).  Pairs are first reduced to distinct
-    (segment, visitor, hour), so each window fan-out works on hours, not
-    rows."""
-    hourly = (
-        timed_pairs(events, keep_null_id=False)
-        .select("id", "visitorId", hour_start("timestamp").alias("hour"))
-        .distinct()
-    )
-    return (
-        hourly.select("id", "visitorId", F.window("hour", length, slide).alias("w"))
-        .groupBy("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-        .agg(F.countDistinct("visitorId").alias("visitors"))
+def sliding_reach(events: DataFrame, length_hours: int = 24, slide_hours: int = 1) -> DataFrame:
+    """Distinct visitors per segment over windows of `length_hours` starting
+    on every multiple of `slide_hours` (UTC, epoch-aligned).
+
+    A pair in hour h lies in the windows starting in [h - length + 1, h].
+    Each (segment, visitor)'s distinct hours are merged into runs (a gap of
+    more than `length_hours` starts a new run; the ordering is over at most
+    the hours of the time span), and every window a run covers is emitted
+    once, so windows are counted without a distinct over the fan-out."""
+    length, slide = int(length_hours), int(slide_hours)
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    hourly = timed_pairs(events, keep_null_id=False).select("id", "visitorId", hour.alias("h")).distinct()
+    w = Window.partitionBy("id", "visitorId").orderBy("h")
+    gap = F.col("h") - F.lag("h").over(w)
+    runs = (
+        hourly.withColumn("new", F.when(gap.isNull() | (gap > length), 1).otherwise(0))
+        .withColumn("run", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "visitorId", "run")
+        .agg(F.min("h").alias("a"), F.max("h").alias("b"))
+    )
+    first = F.ceil((F.col("a") - length + 1) / F.lit(slide)) * slide
+    last = F.floor(F.col("b") / F.lit(slide)) * slide
+    starts = runs.select("id", F.explode(F.sequence(first, last, F.lit(slide).cast("long"))).alias("s"))
+    counted = starts.groupBy("id", "s").agg(F.count(F.lit(1)).alias("visitors"))
+    hours_to_ts = F.lit(3_600_000_000)
+    return counted.select(
+        "id",
+        F.timestamp_micros(F.col("s") * hours_to_ts).alias("window_start"),
+        F.timestamp_micros((F.col("s") + length) * hours_to_ts).alias("window_end"),
+        "visitors",
     )
 
 
