@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audiflux.functions.text import join_ids
+from audiflux.functions.time import utc_day
 from audiflux.schemas import TIMED_SEGMENT
 from audiflux.session import path_exists
 from audiflux.sinks.csv import WRITE_OPTIONS
@@ -123,7 +124,7 @@ def daily_visitors_csv(
     stream = timed_source(spark, input_path, max_files_per_trigger, **(reader_options or {}))
     days = daily_inversion(stream, size, delay).select(
         "visitorId",
-        F.date_format(F.col("window_start"), "yyyy-MM-dd").alias("window_day"),
+        utc_day("window_start").cast("string").alias("window_day"),
         join_ids("segmentIds").alias("segmentIds"),
     )
     return start_stream(days, "csv", output_path, checkpoint, "append", trigger_seconds, available_now,

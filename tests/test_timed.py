@@ -43,3 +43,16 @@ def test_visitor_segment_history(spark, data_dir):
         tables = os.path.join(data_dir, folder)
         assert_matches_sql(timed.visitor_segment_history(spark, tables), sql_statement("visitor_segment_history"),
                            tables, f"history@{folder}")
+
+
+@pytest.mark.parametrize("name", ["daily_segment_reach", "backfill_daily_visitors", "sliding_segment_reach",
+                                  "visitor_activity_sessions"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    tables = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(timed, name)(spark, tables)
+        assert_matches_sql(df, sql_statement(name), tables, f"{name}@LA")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
