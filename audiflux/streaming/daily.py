@@ -141,6 +141,13 @@ def _late_rows_writer(late_path: str, size_us: int, delay_us: int, arrival_col:
     root = late_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _write_late(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write_late(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pairs = batch.where(F.col("timestamp").isNotNull() & (F.size("visitorIds") > 0))
         prior = None
