@@ -219,3 +219,17 @@ class ReceivedCounter(StreamingQueryListener):
 
     def total(self, query_id: str | None = None) -> int:
         return sum(v for (q, _), v in self.per_batch.items() if query_id is None or q == query_id)
+
+
+def archive_layout(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Per key folder of the archive: data files, their bytes and the rows
+    they hold, to choose `files_per_key` before compacting.  File sizes
+    come from the scan's file metadata; each file is counted once."""
+    rows = spark.read.schema(ARCHIVE_SCHEMA).json(archive_path).select(
+        "key", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    per_file = rows.groupBy("key", "file").agg(F.count(F.lit(1)).alias("rows"), F.first("size").alias("size"))
+    return per_file.groupBy("key").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size").cast("long").alias("bytes"),
+        F.sum("rows").cast("long").alias("rows"),
+    )
