@@ -9,7 +9,14 @@ batch); in append mode each day is emitted once, after it closes.
 
 State holds one list per open (visitor, day).  Spark's RocksDB state store
 provider (spark.sql.streaming.stateStore.providerClass) keeps that state
-off-heap at scale."""
+off-heap at scale.
+
+Since Spark 3.4 a stateful operator drops late rows by the watermark of the
+previous micro-batch (eviction uses the current one), so a row whose day
+closed during the batch just before may still be accepted.  This job has a
+single stateful operator; starting it in a session with
+spark.sql.streaming.statefulOperator.allowMultiple=false drops late rows by
+the watermark of all data before the batch instead."""
 
 from __future__ import annotations
 
