@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from audiflux.operators.membership import membership_pairs
 from audiflux.session import require_checkpoint_dir
+from audiflux.sinks.tables import new_version, point_to
 
 
 def visitor_segment_sets(segments: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def lookalike_scores(segments: DataFrame, target: str = "sg_newsletter_optin", m
     """Score every visitor for membership of `target` from its other
     segments with logistic regression.  Visitors whose id ends in '0' or '1'
     are held out: never trained on, scored like the rest.  Returns
-    (visitorId, in_test, score); the model is saved to `model_path`."""
+    (visitorId, in_test, score).  The model is saved as a new version under
+    `model_path`; `sinks.tables.current_version(spark, model_path)` names
+    the latest for `LogisticRegressionModel.load`."""
     pairs = membership_pairs(segments)
     labels = pairs.where(F.col("id") == target).select("visitorId").distinct().withColumn("label", F.lit(1.0))
     others = (
@@ -60,7 +63,9 @@ def lookalike_scores(segments: DataFrame, target: str = "sg_newsletter_optin", m
     model = LogisticRegression(regParam=reg, maxIter=100, featuresCol="features", labelCol="label").fit(
         data.where(~F.col("in_test")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        version = new_version(model_path)
+        model.write().save(version)
+        point_to(segments.sparkSession, model_path, version)
     return model.transform(data).select(
         "visitorId", "in_test", vector_to_array("probability")[1].alias("score")
     )

@@ -1,5 +1,6 @@
 """Object-store jobs: each writes named objects under a base location,
-quarantines rejected rows, and returns the stored objects listed back."""
+quarantines rejected rows (as a new version of the quarantine table at
+`quarantine_path`), and returns the stored objects listed back."""
 
 from __future__ import annotations
 
@@ -7,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiflux.operators import objects as ops
 from audiflux.sinks.objects import list_objects, object_sink
+from audiflux.sinks.tables import replace_table
 from audiflux.sources.tables import read_table
 
 
 def store_objects(spark: SparkSession, tables_dir: str, base_uri: str, quarantine_path: str) -> DataFrame:
     """Store `object_puts` bodies under safe, unambiguous names."""
     stored, rejected = ops.resolve_objects(read_table(spark, tables_dir, "object_puts", ["object_key", "body"]))
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    replace_table(rejected, quarantine_path)
     object_sink(stored, base_uri)
     return list_objects(spark, base_uri)
 
@@ -27,6 +29,6 @@ def store_segment_objects(spark: SparkSession, tables_dir: str, base_uri: str) -
 def store_message_objects(spark: SparkSession, tables_dir: str, base_uri: str, quarantine_path: str) -> DataFrame:
     """Store each parseable message record as key/id.json."""
     stored, rejected = ops.message_objects(read_table(spark, tables_dir, "topic_messages"))
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    replace_table(rejected, quarantine_path)
     object_sink(stored, base_uri)
     return list_objects(spark, base_uri).select("object_key", "body")

@@ -43,16 +43,17 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
     return r.load(v)
 
 
-def replace_table(df: DataFrame, root: str, partition_by=None, fmt: str = "parquet") -> str:
-    """Write `df` as a new version of the table at `root`, then point the
-    table at it.  Returns the version path."""
-    spark = df.sparkSession
+def new_version(root: str) -> str:
+    """A fresh version folder path under `root` (not yet created)."""
     name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = f"{root.rstrip('/')}/{name}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    w.format(fmt).save(target)
+    return f"{root.rstrip('/')}/{name}"
+
+
+def point_to(spark: SparkSession, root: str, version_path: str) -> None:
+    """Make `version_path` (a folder under `root`) the current version: the
+    pointer file is written beside it and renamed over the old pointer, an
+    atomic replacement on HDFS-like file systems."""
+    name = version_path.rstrip("/").rsplit("/", 1)[-1]
     fs, tmp, jvm = _fs(spark, f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     try:
@@ -60,10 +61,19 @@ def replace_table(df: DataFrame, root: str, partition_by=None, fmt: str = "parqu
     finally:
         out.close()
     final = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
-    # FileSystem.rename does not overwrite; FileContext.rename with OVERWRITE is atomic on HDFS.
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    opt = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = opt
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fc.rename(tmp, final, opts)
+
+
+def replace_table(df: DataFrame, root: str, partition_by=None, fmt: str = "parquet") -> str:
+    """Write `df` as a new version of the table at `root`, then point the
+    table at it.  Returns the version path."""
+    target = new_version(root)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    w.format(fmt).save(target)
+    point_to(df.sparkSession, root, target)
     return target

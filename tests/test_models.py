@@ -74,7 +74,12 @@ def test_lookalike_scores(spark, data_dir, tmp_dir):
     test = [(r.score, r.visitorId in target) for r in rows if r.in_test]
     if sum(y for _, y in test) >= 50 and sum(not y for _, y in test) >= 50:
         assert _auc(test) >= 0.7
-    assert os.path.exists(os.path.join(tmp_dir, "model"))
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from audiflux.sinks.tables import current_version
+
+    loaded = LogisticRegressionModel.load(current_version(spark, os.path.join(tmp_dir, "model")))
+    assert loaded.numFeatures == 1 << 14
 
 
 def test_segment_embeddings(spark, data_dir):

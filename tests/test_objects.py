@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from audiflux.plans import objects, sql_statement
 from audiflux.sinks.objects import local_name, object_name
+from audiflux.sinks.tables import read_current
 from tests import record_rules as R
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, norm, rows_of
 
@@ -29,7 +30,7 @@ def test_store_objects(spark, data_dir, folder, tmp_dir):
     assert_matches_sql(df, sql_statement("store_objects"), tables, "store_objects")
     again = objects.store_objects(spark, tables, f"{tmp_dir}/objects", f"{tmp_dir}/quarantine")
     assert_same_rows(rows_of(again), rows_of(df), "rerun")
-    q = spark.read.parquet(f"{tmp_dir}/quarantine")
+    q = read_current(spark, f"{tmp_dir}/quarantine")
     total = spark.read.parquet(os.path.join(tables, "object_puts.parquet")).count()
     stored_rows = duck(
         "SELECT count(*) FROM object_puts o JOIN (" + sql_statement("store_objects") + ") s "
