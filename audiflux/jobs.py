@@ -1,6 +1,6 @@
 """Command-line launcher: run a job as its own Spark application.
 
-    spark-submit -m audiflux.jobs invert-segments --input s3a://b/segments --output s3a://b/visitors
+    spark-submit --py-files audiflux.zip audiflux/jobs.py invert-segments --input s3a://b/segments --output s3a://b/visitors
     python -m audiflux.jobs invert-segments-daily --input /landing/segments --checkpoint /ck/daily
 
 Streaming jobs block until the query stops.  The SparkSession comes from
