@@ -3,12 +3,63 @@ and returns its full result."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from audiflux.llm import simhash
+from audiflux.llm import decontamination, language_id, piece_sampling, simhash, token_files, top_neighbours
+from audiflux.session import require_checkpoint_dir
 from audiflux.sources.tables import read_table
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by near-equal SimHash fingerprints."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document.  A third of the ids, by a checksum, is
+    held out of the training to measure accuracy."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies of benchmark items inside documents."""
+    return decontamination.benchmark_passages(
+        read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+        read_table(spark, tables_dir, "benchmark", ["item_id", "text"]),
+    )
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_checksums(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files and describe each document as
+    read back.  Without a `folder`, the files go to a new one in the shared
+    checkpoint folder."""
+    folder = folder or f"{require_checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return token_files.read_documents(token_files.write_tokens(docs, tokenizer_path("byte_bpe_50k.json"), folder))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest rows for every fiftieth embedding, by exact search."""
+    vectors = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
+    return top_neighbours.top_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, with a checksum of the text
+    that its ids decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    decoded = piece_sampling.decode(piece_sampling.encode(docs, model), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.encode("text", "utf-8")).alias("decoded_crc32"))
