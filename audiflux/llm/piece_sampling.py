@@ -18,8 +18,6 @@ not reach across a space nor across each 48th character without one."""
 
 from __future__ import annotations
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,16 +30,19 @@ _BLOCK = 48
 
 
 class PieceTable:
-    """The pieces of a SentencePiece model: their bytes and weights."""
+    """The pieces of a SentencePiece model: their bytes, their weights, and a
+    trie over their characters."""
 
     def __init__(self, model_file: str, sharpness: float = 1.0):
         import sentencepiece
 
+        if not 0 <= sharpness <= 2.5:
+            raise ValueError("sharpness must be from 0 to 2.5")
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.weights: dict[str, tuple[float, int]] = {}
+        self.size = model.get_piece_size()
         self.byte_ids = [0] * 256
-        spelled = []
-        for i in range(model.get_piece_size()):
+        spelled, nodes, ends, size = [], {}, {}, np.ones(self.size + 1)
+        for i in range(self.size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
@@ -49,13 +50,43 @@ class PieceTable:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 spelled.append(b"")
             else:
-                self.weights[piece] = ((i + 1) ** -sharpness, i)
                 spelled.append(piece.replace(_MARK, " ").encode())
-        self.longest = max(map(len, self.weights), default=1)
+                node, size[i] = 0, len(piece)
+                for c in piece:
+                    node = nodes.setdefault((node << 21) + ord(c), len(nodes) + 1)
+                ends[node] = i
+        self.steps = np.array(sorted(nodes), np.int64)
+        self.next = np.array([nodes[k] for k in self.steps.tolist()], np.int64)
+        self.piece = np.full(len(nodes) + 1, -1, np.int64)
+        self.piece[list(ends)] = list(ends.values())
+        # a common factor for each character keeps products of weights within range
+        self.weights = np.arange(1, self.size + 2, dtype=np.float64) ** -sharpness * (self.size ** (sharpness / 2)) ** size
         self.lengths = np.array([len(b) for b in spelled], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
 
+    def edges(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first, last, piece) of every piece that stands in `chars`; none
+        reaches `ends`, given for each place.  A character that is no piece is
+        an edge of its own, with its code point after the vocabulary's ids."""
+        found = []
+        at, node, length = np.arange(len(chars)), np.zeros(len(chars), np.int64), 1
+        while len(at):
+            key = (node << 21) + chars[at + length - 1]
+            spot = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            on = self.steps[spot] == key
+            if length == 1:
+                single = np.zeros(len(chars), bool)
+                single[at[on]] = self.piece[self.next[spot[on]]] >= 0
+                rest = np.flatnonzero(~single)
+                found.append((rest, rest, self.size + chars[rest]))
+            at, node = at[on], self.next[spot[on]]
+            whole = self.piece[node] >= 0
+            found.append((at[whole], at[whole] + length - 1, self.piece[node[whole]]))
+            more = at + length < ends[at]
+            at, node, length = at[more], node[more], length + 1
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
     def decode(self, ids: np.ndarray) -> str:
         lengths = self.lengths[ids]
         ends = np.cumsum(lengths)
@@ -65,58 +96,93 @@ class PieceTable:
 
 
 class Lattices(dict):
-    """The lattices of distinct pieces of text between spaces, built once each.
+    """The lattices of distinct parts of texts, built once each.
 
-    All positions share one array `reach`: position n has its incoming edges'
-    cumulated shares between n and n + 1, so one binary search draws an edge
-    for any number of positions at once.  At most `limit` lattices are kept."""
+    All lattices share the same arrays: the edges that end at character n start
+    at `first[n]`, likely ones first, and `upto` holds their cumulated shares.
+    So edges are drawn for any number of places at once.  At most about `limit`
+    lattices are kept."""
 
-    def __init__(self, table: PieceTable, limit: int = 300_000):
+    def __init__(self, table: PieceTable, limit: int = 400_000):
         super().__init__()
         self.table, self.limit = table, limit
-        self.forget()
+        self._forget()
 
-    def forget(self) -> None:
+    def _forget(self) -> None:
         self.clear()
-        self.reach, self.back, self.out = array("d"), array("q"), array("q")
-        self.spellings = [(i,) for i in range(len(self.table.lengths))]
-        self.known: dict[str, int] = {}
-        self.nodes = 0
-
-    def _spelling(self, char: str) -> int:
-        if char not in self.known:
-            self.known[char] = len(self.spellings)
-            self.spellings.append(tuple(self.table.byte_ids[b] for b in char.encode()))
-        return self.known[char]
-
-    def __missing__(self, text: str) -> int:
-        """`text` is a key: a part after a space, or two spaces and a part that continues one."""
-        chars = text[2:] if text[:2] == "  " else _MARK + text
-        own_mark = len(chars) - len(text)  # a mark at place 0 that stands for a space
-        weights, longest = self.table.weights, self.table.longest
-        total = [1.0]
-        for end in range(1, len(chars) + 1):
-            edges, mass = [], 0.0
-            for start in range(max(0, end - longest), end):
-                piece = chars[start:end]
-                found = weights.get(piece)
-                if found and (_MARK not in piece[max(0, own_mark - start) :]):
-                    share = total[start] * found[0]
-                    mass += share
-                    edges.append((mass, start, found[1]))
-            if not edges:
-                mass = total[end - 1]
-                edges.append((mass, end - 1, self._spelling(chars[end - 1])))
-            for upto, start, out in edges:
-                self.reach.append(self.nodes + end - 1 + upto / mass)
-                self.back.append(self.nodes + start - 1 if start else -1)
-                self.out.append(out)
-            total.append(mass)
-            if mass < 1e-200:
-                total = [t * 1e200 for t in total]
-        self.nodes += len(chars)
-        self[text] = self.nodes - 1
-        return self.nodes - 1
+        self.new: list[str] = []
+        self.upto, self.last = np.zeros(0), np.zeros(0, np.int64)
+        self.back, self.out, self.first = (np.zeros(0, np.int32) for _ in range(3))
+        self.size = {"upto": 0, "back": 0, "out": 0, "first": 0, "last": 0}
+
+    def __missing__(self, part: str) -> int:
+        self.new.append(part)
+        self[part] = at = len(self)
+        return at
+
+    def places(self, parts: list[str]) -> np.ndarray:
+        """The last character of each part's lattice."""
+        if len(self) > self.limit:
+            self._forget()
+        at = np.array([self[p] for p in parts], np.int64)
+        if self.new:
+            self._learn()
+        return self.last[at]
+
+    def _learn(self) -> None:
+        """A part follows a space, unless it starts with two spaces: then it continues a part."""
+        texts = [p[2:] if p[:2] == "  " else _MARK + p for p in self.new]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        stops = np.cumsum(lengths)
+        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        first = np.repeat(stops - lengths, lengths)
+        place = np.arange(len(chars)) - first
+        space = np.zeros(len(chars), bool)
+        space[(stops - lengths)[[p[:2] != "  " for p in self.new]]] = True
+        plain = (chars == ord(_MARK)) & ~space  # a mark of the text itself is spelled in bytes
+        start, end, piece = self.table.edges(np.where(plain, (1 << 21) - 1, chars), np.repeat(stops, lengths))
+        order = np.lexsort((start, end, place[end]))
+        start, end, piece = start[order], end[order], piece[order]
+        weight = self.table.weights[np.minimum(piece, self.table.size)]
+        total, share = np.zeros(len(chars)), np.zeros(len(end))
+        steps = np.searchsorted(place[end], np.arange(lengths.max() + 1))
+        for a, z in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
+            before = np.where(place[start[a:z]] > 0, total[start[a:z] - 1], 1.0)
+            share[a:z] = before * weight[a:z]
+            heads = np.flatnonzero(np.diff(end[a:z], prepend=-1))
+            total[end[a + heads]] = np.add.reduceat(share[a:z], heads)
+        share /= total[end]
+        order = np.lexsort((-share, end))
+        start, end, piece, share = start[order], end[order], piece[order], share[order]
+        upto = np.cumsum(share)
+        heads = np.flatnonzero(np.diff(end, prepend=-1))
+        upto -= np.repeat(upto[heads] - share[heads], np.diff(heads, append=len(end)))
+        upto[np.append(heads[1:], len(end)) - 1] = 1
+        nodes, edges = self.size["first"], self.size["upto"]
+        self._store("upto", upto)
+        self._store("back", np.where(place[start] > 0, nodes + start - 1, -1))
+        self._store("out", np.where(piece == self.table.size + (1 << 21) - 1, self.table.size + ord(_MARK), piece))
+        self._store("first", edges + heads)
+        self._store("last", nodes + stops - 1)
+        self.new = []
+
+    def _store(self, name: str, values: np.ndarray) -> None:
+        kept, used = getattr(self, name), self.size[name]
+        need = used + len(values)
+        if need > len(kept):
+            kept = np.pad(kept, (0, max(need, 2 * len(kept)) - len(kept)))
+            setattr(self, name, kept)
+        kept[used:need] = values
+        self.size[name] = need
+
+    def draw(self, at: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """An edge that ends at each of the characters `at`, for chances from 0 to below 1."""
+        edge = self.first[at]
+        over = np.flatnonzero(self.upto[edge] <= chance)
+        while len(over):
+            edge[over] += 1
+            over = over[self.upto[edge[over]] <= chance[over]]
+        return edge
 
 
 def _parts(text: str) -> list[str]:
@@ -128,24 +194,19 @@ def _parts(text: str) -> list[str]:
 
 def sample(texts: list[str], keys: np.ndarray, lattices: Lattices, seed: int = 0) -> list[np.ndarray]:
     """The ids of one sampled segmentation for each text."""
-    if len(lattices) > lattices.limit:
-        lattices.forget()
     parts = [_parts(t) if t else [] for t in texts]
     counts = np.array([len(p) for p in parts], np.int64)
-    at = np.array([lattices[p] for ps in parts for p in ps], np.int64)
+    at = lattices.places([p for ps in parts for p in ps])
     place = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
     state = mix(np.repeat(mix(keys.view(np.uint64) + np.uint64(seed)), counts) + place.view(np.uint64))
-    reach, back, out = (np.frombuffer(a, d) if len(a) else np.zeros(0, d) for a, d in (
-        (lattices.reach, np.float64), (lattices.back, np.int64), (lattices.out, np.int64)))
     active, steps = np.arange(len(at)), []
     drawn = np.zeros(len(at), np.int64)
     while len(active):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        low = at + (state >> np.uint64(12)).astype(np.float64) * 2.0**-52
-        edge = np.searchsorted(reach, np.minimum(low, np.nextafter(at + 1.0, 0)), side="right")
-        steps.append((active, out[edge]))
+        edge = lattices.draw(at, (state >> np.uint64(12)).astype(np.float64) * 2.0**-52)
+        steps.append((active, lattices.out[edge]))
         drawn[active] += 1
-        at = back[edge]
+        at = lattices.back[edge]
         more = at >= 0
         active, at, state = active[more], at[more], state[more]
     ends = np.cumsum(drawn)
@@ -153,14 +214,24 @@ def sample(texts: list[str], keys: np.ndarray, lattices: Lattices, seed: int = 0
     for k, (which, pieces) in enumerate(steps):
         found[ends[which] - 1 - k] = pieces
     cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-    return [_spell(found[a:z], lattices) for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-
-
-def _spell(found: np.ndarray, lattices: Lattices) -> np.ndarray:
-    size = len(lattices.table.lengths)
-    if not len(found) or found.max() < size:
-        return found
-    return np.array([i for f in found.tolist() for i in lattices.spellings[f]], np.int64)
+    found, cuts = _spell(found, cuts, lattices.table)
+    return [found[a:z] for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+
+def _spell(found: np.ndarray, cuts: np.ndarray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+    """`found` with byte pieces in place of characters without a piece, and the
+    places of `cuts` in it."""
+    odd = np.flatnonzero(found >= table.size)
+    chars, which = np.unique(found[odd] - table.size, return_inverse=True)
+    spelled = [[table.byte_ids[b] for b in chr(c).encode()] for c in chars.tolist()]
+    lengths = np.ones(len(found), np.int64)
+    lengths[odd] = np.array([len(x) for x in spelled], np.int64)[which]
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    out = np.repeat(found, lengths)
+    for k in range(4):
+        longer = np.array([len(x) > k for x in spelled], bool)[which]
+        out[starts[odd[longer]] + k] = np.array([x[k] if len(x) > k else 0 for x in spelled], np.int64)[which[longer]]
+    return out, starts[cuts]
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", seed: int = 0,

@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiflux.llm import decontamination, language_id, piece_sampling, simhash, token_files, top_neighbours
+from audiflux.llm import decontamination, language_id, licence_scan, piece_sampling, simhash, token_files, top_neighbours
+from audiflux.llm import personal_data as pii
 from audiflux.session import require_checkpoint_dir
 from audiflux.sources.tables import read_table
 
@@ -63,3 +64,27 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     decoded = piece_sampling.decode(piece_sampling.encode(docs, model), model)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.encode("text", "utf-8")).alias("decoded_crc32"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a
+    checksum of the spans found by pattern."""
+    kinds = F.array(*[F.lit(k) for k in pii.KINDS])
+    found = pii.find_personal_data(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+    def count(rank):
+        return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda s: s["rank"] < 4)
+    return found.select(
+        "doc_id", *[count(r).alias(f"n_{k}") for r, k in enumerate(pii.KINDS)],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences and licence notices in every document."""
+    return licence_scan.scan_licences(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))

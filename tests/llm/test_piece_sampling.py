@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
 from audiflux.llm import piece_sampling as ps
 
@@ -31,15 +32,16 @@ def test_round_trip(spark):
 def test_segmentations_are_drawn_by_weight():
     table = ps.PieceTable(MODEL, sharpness=0.3)
     word = "▁than"
+    model = SentencePieceProcessor(model_file=MODEL)
     expected = {}
 
     def cut(at, weight, ids):
         if at == len(word):
             expected[ids] = weight
         for end in range(at + 1, len(word) + 1):
-            if word[at:end] in table.weights:
-                w, i = table.weights[word[at:end]]
-                cut(end, weight * w, (*ids, i))
+            i = model.piece_to_id(word[at:end])
+            if i != model.unk_id():
+                cut(end, weight * (i + 1) ** -0.3, (*ids, i))
 
     cut(0, 1.0, ())
     draws = 40_000
