@@ -145,6 +145,17 @@ class BenchmarkIndex:
         return found
 
 
+def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity: float, recall: float, block_chars: int):
+    """An index for each block of about `block_chars` characters of items."""
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(
+        "item is not null and text is not null").distinct()
+    chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    blocks = max(1, math.ceil(chars / block_chars))
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        yield BenchmarkIndex([(r.item, r.text) for r in own], similarity, recall)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8,
                        recall: float = 0.99, block_chars: int = 8_000_000) -> DataFrame:
@@ -154,16 +165,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Words are compared without case and punctuation.  similarity is one minus
     edits per word of the item.  Items without an id or words match nothing,
     and documents with null texts hold nothing; repeated rows repeat their result."""
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(
-        "item is not null and text is not null").distinct()
-    chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    blocks = max(1, math.ceil(chars / block_chars))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     out = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        index = BenchmarkIndex([(r.item, r.text) for r in own], similarity, recall)
+    for index in _indexes(benchmark, item_col, item_text_col, similarity, recall, block_chars):
 
         def run(batches, index=index):
             for batch in slices(batches):
@@ -182,3 +187,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         )
         out = part if out is None else out.union(part)
     return out.withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                        item_text_col: str = "text", similarity: float = 0.8, recall: float = 0.99,
+                        block_chars: int = 8_000_000) -> DataFrame:
+    """The rows of `docs` that hold no near copy of a benchmark item, without moving any."""
+    place = docs.columns.index(text_col)
+    for index in _indexes(benchmark, item_col, item_text_col, similarity, recall, block_chars):
+
+        def run(batches, index=index):
+            for batch in slices(batches):
+                yield batch.filter(pa.array([not index.find(t) for t in batch.column(place).to_pylist()], pa.bool_()))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

@@ -124,6 +124,17 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     return fit([r.text.encode() for r in sample], [r.lang for r in sample], **options) if sample else None
 
 
+def _predict(model: LanguageModel | None, columns: list[np.ndarray], texts: list[bytes]) -> tuple[list[str], np.ndarray]:
+    known = [model is not None and has_letters(t) for t in texts]
+    names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    if any(known):
+        margins = model.margins([t for t, k in zip(texts, known, strict=True) if k], columns)
+        scores[known] = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
+        for i, best in zip(np.flatnonzero(known), margins.argmax(axis=1), strict=True):
+            names[i] = model.languages[best]
+    return names, scores
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, lang_pred, score): a row for each row of `docs`.
 
@@ -133,16 +144,22 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     def run(batches):
         columns = model.columns() if model else []
         for batch in slices(batches, 64):
-            texts = utf8(batch.column(1))
-            known = [model is not None and has_letters(t) for t in texts]
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if any(known):
-                margins = model.margins([t for t, k in zip(texts, known, strict=True) if k], columns)
-                scores[known] = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
-                for i, best in zip(np.flatnonzero(known), margins.argmax(axis=1), strict=True):
-                    names[i] = model.languages[best]
+            names, scores = _predict(model, columns, utf8(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)], ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose text has a language, without moving any."""
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        columns = model.columns() if model else []
+        for batch in slices(batches, 64):
+            names, _ = _predict(model, columns, utf8(batch.column(place)))
+            yield batch.filter(pa.array([n != UNKNOWN for n in names]))
+
+    return docs.mapInArrow(run, docs.schema)

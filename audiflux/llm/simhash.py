@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiflux.llm.words import slices, utf8
@@ -162,3 +162,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return fps.join(components, "fp").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """`docs` with one row of each group of near duplicates, the one with the
+    smallest id.  Rows without an id all stay."""
+    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, **options)
+    first = groups.where(F.col("component_id") == F.col(id_col)).select(id_col).distinct()
+    same = Window.partitionBy(id_col).orderBy(text_col)
+    kept = docs.join(first, id_col, "left_semi").withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+    return kept.select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
