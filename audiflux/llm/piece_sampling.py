@@ -103,7 +103,7 @@ class Lattices(dict):
     So edges are drawn for any number of places at once.  At most about `limit`
     lattices are kept."""
 
-    def __init__(self, table: PieceTable, limit: int = 400_000):
+    def __init__(self, table: PieceTable, limit: int = 200_000):
         super().__init__()
         self.table, self.limit = table, limit
         self._forget()
@@ -111,7 +111,7 @@ class Lattices(dict):
     def _forget(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.upto, self.last = np.zeros(0), np.zeros(0, np.int64)
+        self.upto, self.last = np.zeros(0, np.float32), np.zeros(0, np.int64)
         self.back, self.out, self.first = (np.zeros(0, np.int32) for _ in range(3))
         self.size = {"upto": 0, "back": 0, "out": 0, "first": 0, "last": 0}
 

@@ -9,7 +9,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiflux.llm import decontamination, language_id, licence_scan, piece_sampling, simhash, token_files, top_neighbours
+from audiflux.llm import (
+    decontamination,
+    language_id,
+    licence_scan,
+    ngram_scores,
+    piece_sampling,
+    repeated_passages,
+    simhash,
+    token_files,
+    top_neighbours,
+)
 from audiflux.llm import personal_data as pii
 from audiflux.session import require_checkpoint_dir
 from audiflux.sources.tables import read_table
@@ -88,3 +98,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences and licence notices in every document."""
     return licence_scan.scan_licences(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words or more
+    that an earlier document has."""
+    kept = repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under a model of the corpus.  A tenth
+    of the ids, by a checksum, is held out of the training."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = ngram_scores.score_texts(docs, ~held_out)
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
