@@ -21,6 +21,7 @@ window by window.  The result is exact up to collisions of 128-bit hashes."""
 
 from __future__ import annotations
 
+import uuid
 from functools import lru_cache
 
 import numpy as np
@@ -133,7 +134,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Windows are judged on the input.  Null texts have no words.  Rows without
     an id lose nothing and cause no removal; rows with equal ids are judged
     one by one, and not against each other."""
-    require_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = f"{require_checkpoint_dir(spark).rstrip('/')}/anchors-{uuid.uuid4().hex}"
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("row"), F.col(text_col).alias("text"))
     texts = rows.where("id is not null")
 
@@ -159,7 +161,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-    found = texts.mapInArrow(joined, "name long, whole long, id long, row long, windows long")
+    schema = "name long, whole long, id long, row long, windows long"
+    texts.mapInArrow(joined, schema).write.parquet(folder)  # used twice; ids take little room in columns
+    found = spark.read.schema(schema).parquet(folder)
     names = (
         found.groupBy("name")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("whole").alias("a"), F.max("whole").alias("z"))
@@ -188,7 +192,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     ["name", "whole", "id", "row", "windows"])
 
     windows = texts.join(single, ["id", "row"]).select("id", "row", "text", "open").mapInArrow(
-        each_window, "name long, whole long, id long, row long, windows long")
+        each_window, schema)
     earliest = windows.groupBy("name", "whole").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     repeated = windows.join(earliest.select("name", "whole", "least"), ["name", "whole"]).where("id > least").select("id", "row", "windows")
     gone = agreed.union(copies).union(repeated).groupBy("id", "row").agg(F.collect_set("windows").alias("windows"))
