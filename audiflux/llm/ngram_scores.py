@@ -105,6 +105,25 @@ class PairTrie:
         return out
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of one of each distinct key in ascending order, and each key's
+    number among them.  Keys that leave room for their places are sorted with
+    them in one number, which is several times as fast."""
+    size = len(keys).bit_length()
+    if len(keys) and keys.dtype == np.int64 and int(keys.max()).bit_length() + size < 64:
+        ordered = np.sort(keys << size | np.arange(len(keys)))
+        order = ordered & ((1 << size) - 1)
+        ordered >>= size
+    else:
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 def _pack(values: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
 
@@ -182,7 +201,9 @@ class _Chunk:
         the order in which pairs are asked, and where each shard's begin."""
         before = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
         size = len(self.words)
-        keys, which = np.unique(before * size + self.tokens, return_inverse=True)
+        keys = before * size + self.tokens
+        first, which = _distinct(keys)
+        keys = keys[first]
         own = np.bincount(which[self.learn], minlength=len(keys))
         context, word = keys // size, keys % size
         ask = np.flatnonzero((self.count[context] > self.own[context]) & (self.count[word] > self.own[word]))
@@ -193,20 +214,8 @@ class _Chunk:
         return context, word, own, which, ask[order], np.searchsorted(shard[order], np.arange(shards + 1))
 
 
-def _merge(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the first of equal rows in ascending order, and each row's number among them."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for k in keys:
-        new[1:] |= k[order][1:] != k[order][:-1]
-    which = np.zeros(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    return order[new], which
-
-
 def score_texts(docs: DataFrame, train: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                weight: float = 0.3, prior: float = 5.0, chunk_tokens: int = 4_000_000) -> DataFrame:
+                weight: float = 0.3, prior: float = 5.0, chunk_tokens: int = 1_500_000) -> DataFrame:
     """(id_col, trained, n_tokens, n_known, train_tokens, base_score, score): a row for each row of `docs`.
 
     Rows where `train` holds (by default all) are learned from.  base_score adds
@@ -237,7 +246,7 @@ def score_texts(docs: DataFrame, train: Column | None = None, id_col: str = "doc
     def count_words(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         keys = [_open(r["keys"], np.uint64) for r in rows]
-        first, which = _merge(np.concatenate(keys))
+        first, which = _distinct(np.concatenate(keys))
         counts = np.bincount(which, np.concatenate([_open(r["counts"], np.int64) for r in rows]), len(first)).astype(np.int64)
         out, at = [], 0
         for r, k in zip(rows, keys, strict=True):
@@ -277,7 +286,7 @@ def score_texts(docs: DataFrame, train: Column | None = None, id_col: str = "doc
         words = [_open(r["words"], np.uint32 if len(zstandard.decompress(r["words"])) == 4 * len(c) else np.uint64).astype(np.int64)
                  for r, c in zip(rows, contexts, strict=True)]
         c, w = np.concatenate(contexts), np.concatenate(words)
-        first, which = _merge(c, w)
+        first, which = _distinct(c * (int(w.max()) + 1) + w)
         counts = np.bincount(which, np.concatenate([_open(r["counts"], np.uint32) for r in rows]), len(first))
         seen = counts > 0
         first = first[seen]

@@ -151,7 +151,7 @@ class PieceEncoder(dict):
     characters divides, so a text's ids are those of its pieces, each with the
     space before it.  At most `limit` pieces are kept."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 600_000):
+    def __init__(self, tokenizer_file: str, limit: int = 200_000):
         from tokenizers import Tokenizer
 
         super().__init__()
