@@ -1,8 +1,8 @@
 """Operators over raw topic rows (key, value, topic, partition, offset,
 timestamp, timestampType).
 
-Record parsing uses Spark's VARIANT type: `try_parse_json` parses each
-value once on the JVM, and `schema_of_variant` tells a JSON string from a
+Record parsing uses Spark's VARIANT type: each value is parsed once on the
+JVM, and `schema_of_variant` tells a JSON string from a
 number, a missing field from a JSON null, and an object from an array,
 which a typed `from_json` cannot."""
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiflux.functions.text import decode_utf8, utf8_length
+from audiflux.sources.json_files import one_object
 from audiflux.functions.time import hour_start
 
 POSITION = ["topic", "partition", "offset"]
@@ -37,10 +38,8 @@ def _is_object(v: Column, path: str) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """The parsed value when `text` is exactly one JSON object, else null
-    (it must start and end with braces: the parser accepts trailing text)."""
-    trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
+    """The parsed value when `text` is exactly one JSON object, else null."""
+    return one_object(text, "variant")
 
 
 def with_parsed(parsed: Column, fn) -> Column:

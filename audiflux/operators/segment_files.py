@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiflux.operators.messages import _present_only, _vtype, parse_object, with_parsed
+from audiflux.operators.messages import _present_only, with_parsed
+from audiflux.sources.json_files import one_object
 
 
 def _clean(line: Column) -> Column:
@@ -23,17 +24,16 @@ def _check(line: Column) -> Column:
     text = _clean(line)
 
     def of(v: Column) -> Column:
-        ids_ok = F.forall(F.try_variant_get(v, "$.visitorIds", "array<variant>"),
-                          lambda x: F.schema_of_variant(x) == "STRING")
-        schema_ok = (F.coalesce(_vtype(v, "$.id"), F.lit("")) == "STRING") & F.coalesce(ids_ok, F.lit(False))
+        ids_ok = F.forall(v["visitorIds"], lambda x: F.schema_of_variant(x) == "STRING")
+        schema_ok = (F.coalesce(F.schema_of_variant(v["id"]), F.lit("")) == "STRING") & F.coalesce(ids_ok, F.lit(False))
         reason = F.when(text == "", "blank").when(v.isNull(), "malformed").when(~schema_ok, "schema")
         return F.struct(
             reason.alias("reason"),
-            F.variant_get(v, "$.id", "string").alias("id"),
-            F.try_variant_get(v, "$.visitorIds", "array<string>").alias("visitorIds"),
+            F.try_variant_get(v["id"], "$", "string").alias("id"),
+            F.transform(v["visitorIds"], lambda x: F.try_variant_get(x, "$", "string")).alias("visitorIds"),
         )
 
-    return with_parsed(parse_object(text), of)
+    return with_parsed(one_object(text, "id:variant,visitorIds:array<variant>"), of)
 
 
 def with_checks(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -54,6 +54,24 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\\r$", "")
 
 
+def one_object(text: Column, kind: str) -> Column:
+    """`text` read as `kind` when it is exactly one JSON object, else null.
+
+    A JSON parser may stop after the first value.  Here the text is read as the
+    first item of a list that ends in a known one: a second object, a comma or
+    any other text behind the object breaks the list or makes it longer."""
+    whole = F.concat(F.lit("["), text, F.lit(',"end"]') if kind == "variant" else F.lit(',{"_end":true}]'))
+    is_object = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+
+    def first(items: Column) -> Column:
+        last = F.get(items, F.lit(1))
+        ended = F.schema_of_variant(last) == "STRING" if kind == "variant" else last["_end"]
+        return F.when((F.size(items) == 2) & ended, F.get(items, F.lit(0)))
+
+    item = kind if kind == "variant" else f"struct<{kind},_end:boolean>"
+    return F.when(is_object, F.get(F.transform(F.array(F.from_json(whole, f"array<{item}>")), first), F.lit(0)))
+
+
 def parse_lines(lines: DataFrame, schema: StructType = SEGMENT, line_col: str = "line") -> DataFrame:
     """Parse text lines with `schema`, keeping the other columns.
 
@@ -61,10 +79,11 @@ def parse_lines(lines: DataFrame, schema: StructType = SEGMENT, line_col: str =
     all-null record."""
     cleaned = clean_line(F.col(line_col))
     kept = [c for c in lines.columns if c != line_col]
+    fields = ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in schema)
     return (
         lines.where(~cleaned.rlike("^\\s*$"))
-        .select(*kept, F.from_json(cleaned, schema, {"mode": "PERMISSIVE"}).alias("_r"))
-        .select(*kept, "_r.*")
+        .select(*kept, one_object(cleaned, fields).alias("_r"))
+        .select(*kept, *[F.col("_r")[name].alias(name) for name in schema.names])
     )
 
 

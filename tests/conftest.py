@@ -21,6 +21,7 @@ def spark():
     s = (
         SparkSession.builder.master("local[*]")
         .appName("audiflux-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
