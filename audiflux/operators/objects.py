@@ -78,9 +78,8 @@ def message_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~F.col("_p.ok"), "not_json")
         .when(F.coalesce(F.col("rid"), F.lit("")) == "", "no_id")
     )
-    tagged = df.withColumn("reason", reason).withColumn(
-        "name", F.concat(percent_encode(decode_utf8("key")), F.lit("/"), percent_encode("rid"), F.lit(".json"))
-    )
+    name = F.concat(percent_encode(decode_utf8("key")), F.lit("/"), percent_encode("rid"), F.lit(".json"))
+    tagged = df.withColumn("name", name).withColumn("reason", F.coalesce(reason, name_problem(F.col("name"))))
     ok = tagged.where(F.col("reason").isNull())
     per = ok.groupBy("name").agg(F.min("text").alias("lo"), F.max("text").alias("hi"))
     stored = per.where(F.col("lo") == F.col("hi")).select(F.col("name").alias("key"), F.col("lo").alias("value"))

@@ -8,7 +8,9 @@ On object stores the content type is set to `application/json`.
 A local file system limits each path component to 255 bytes, which object
 names do not.  Only there, names are laid out reversibly: '%' is written
 as '%25', and a component longer than 240 bytes is cut into pieces, every
-piece but the last ending in '%+'.  `list_objects` undoes the layout."""
+piece but the last ending in '%+'.  Folders end in '%-', so that `a` and
+`a/b` can both exist, and a leading '_' or '.', which Spark would take for a
+hidden file, is written as '%5F' or '%2E'.  `list_objects` undoes the layout."""
 
 from __future__ import annotations
 
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PIECE = 240
+_WRITTEN = [("%+/", ""), ("%-/", "/"), ("%5F", "_"), ("%2E", "."), ("%25", "%")]
 
 
 def _is_local(base_uri: str) -> bool:
@@ -25,7 +28,9 @@ def _is_local(base_uri: str) -> bool:
 def local_name(key: str) -> str:
     """The on-disk relative path of object `key` on a local file system."""
     parts = []
-    for comp in key.replace("%", "%25").split("/"):
+    folders = key.count("/")
+    for n, comp in enumerate(key.replace("%", "%25").split("/")):
+        comp = {"_": "%5F", ".": "%2E"}.get(comp[:1], comp[:1]) + comp[1:]
         raw = comp.encode("utf-8")
         while len(raw) > _PIECE:
             cut = _PIECE
@@ -33,13 +38,15 @@ def local_name(key: str) -> str:
                 cut -= 1
             parts.append(raw[:cut].decode("utf-8") + "%+")
             raw = raw[cut:]
-        parts.append(raw.decode("utf-8"))
+        parts.append(raw.decode("utf-8") + ("%-" if n < folders else ""))
     return "/".join(parts)
 
 
 def object_name(local: str) -> str:
     """Inverse of `local_name`."""
-    return local.replace("%+/", "").replace("%25", "%")
+    for written, meant in _WRITTEN:
+        local = local.replace(written, meant)
+    return local
 
 
 def _filesystem(base_uri: str):
@@ -82,7 +89,8 @@ def list_objects(spark: SparkSession, base_uri: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base_uri)
     rel = F.expr(f"substring(path, {len(prefix) + 1})")
     if _is_local(base_uri):
-        rel = F.replace(F.replace(rel, F.lit("%+/"), F.lit("")), F.lit("%25"), F.lit("%"))
+        for written, meant in _WRITTEN:
+            rel = F.replace(rel, F.lit(written), F.lit(meant))
     return files.select(
         rel.alias("object_key"),
         F.col("length").alias("size"),

@@ -4,12 +4,16 @@ per-micro-batch output for results that Spark's file sinks cannot write
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from audiflux.session import path_exists
+
 
 def with_trigger(writer, trigger_seconds: float | None = None, available_now: bool = False):
     """Set the micro-batch trigger: drain what is available and stop, or run
@@ -21,6 +25,26 @@ def with_trigger(writer, trigger_seconds: float | None = None, available_now: bo
     return writer
 
 
+#: With several stateful operators allowed, Spark drops late rows by the
+#: watermark of the batch before the last one.  A query with a single one can
+#: drop them by the watermark of all data before the batch.
+PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+@contextmanager
+def _session_options(spark: SparkSession, options: dict | None):
+    """Settings for a query that starts inside; it keeps a copy of the session,
+    whose own settings are then put back."""
+    before = {k: spark.conf.get(k, None) for k in options or {}}
+    for k, v in (options or {}).items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def start_stream(
     df: DataFrame,
     sink: str | Callable = "console",
@@ -32,6 +56,7 @@ def start_stream(
     query_name: str | None = None,
     partition_by=None,
     options: dict | None = None,
+    session_options: dict | None = None,
 ) -> StreamingQuery:
     """Start `df` into a sink.
 
@@ -55,45 +80,60 @@ def start_stream(
     if query_name:
         w = w.queryName(query_name)
     w = with_trigger(w, trigger_seconds, available_now)
-    return w.start(path) if path else w.start()
+    with _session_options(df.sparkSession, session_options):
+        return w.start(path) if path else w.start()
 
 
 def batch_writer(path: str, fmt: str = "parquet", partition_by=None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each micro-batch to
-    `path/batch=<id>`, replacing that folder if the batch is retried, so
-    every batch lands exactly once."""
+    `path/query=<first write>-<query id>/batch=<id>`, replacing that folder if
+    the batch is retried, so every batch lands exactly once.  The query id
+    comes from the checkpoint: a query with another checkpoint adds to the
+    same path without touching what is there."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        folder = _query_folder(batch.sparkSession, path.rstrip("/"))
         w = batch.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-        w.format(fmt).save(f"{path.rstrip('/')}/batch={int(batch_id)}")
+        w.format(fmt).save(f"{folder}/batch={int(batch_id)}")
 
     return write
 
 
+def _query_folder(spark: SparkSession, root: str) -> str:
+    """The folder of the query at work: the one it has, or a new one that sorts after all others."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    if path_exists(spark, root):
+        base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for found in files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/query=*-{query}")) or []:
+            return f"{root}/{found.getPath().getName()}"
+    return f"{root}/query={time.time_ns() // 1000:020d}-{query}"
+
+
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Rows written by `batch_writer`, with their `batch` id."""
+    """Rows written by `batch_writer`, with their `query` and `batch`."""
     r = spark.read.format(fmt)
     if schema is not None:
         r = r.schema(schema)
     return r.load(path)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch") -> DataFrame:
+def latest_per_key(updates: DataFrame, keys: list[str], order: tuple[str, ...] = ("query", "batch")) -> DataFrame:
     """The last emitted row per key from an update log (null keys group
     together).  `max_by` combines map-side, so hot keys stay cheap."""
-    cols = [c for c in updates.columns if c not in keys and c != order]
+    cols = [c for c in updates.columns if c not in keys and c not in order]
     return (
         updates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
         .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
     )
 
 
 def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function for update-mode results: each batch's changed
-    rows are kept under `path/batch=<id>`; `latest_per_key` restores the
+    rows are kept in a folder of their own; `latest_per_key` restores the
     current state."""
     return batch_writer(path)
 

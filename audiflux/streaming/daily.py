@@ -11,12 +11,8 @@ State holds one list per open (visitor, day).  Spark's RocksDB state store
 provider (spark.sql.streaming.stateStore.providerClass) keeps that state
 off-heap at scale.
 
-Since Spark 3.4 a stateful operator drops late rows by the watermark of the
-previous micro-batch (eviction uses the current one), so a row whose day
-closed during the batch just before may still be accepted.  This job has a
-single stateful operator; starting it in a session with
-spark.sql.streaming.statefulOperator.allowMultiple=false drops late rows by
-the watermark of all data before the batch instead."""
+The queries start with `PROMPT_WATERMARK`, so that a row whose day closed
+during the batch just before is dropped too."""
 
 from __future__ import annotations
 
@@ -30,7 +26,7 @@ from audiflux.schemas import TIMED_SEGMENT
 from audiflux.session import path_exists
 from audiflux.sinks.csv import WRITE_OPTIONS
 from audiflux.sources.json_files import json_stream_scan
-from audiflux.streaming.common import batch_writer, start_stream
+from audiflux.streaming.common import PROMPT_WATERMARK, batch_writer, start_stream
 
 WINDOW = "1 day"
 DELAY = "10 seconds"
@@ -89,7 +85,7 @@ def invert_segments_daily(
     stream = timed_source(spark, input_path, max_files_per_trigger, **(reader_options or {}))
     out = daily_inversion(stream, size, delay, keep_window)
     return start_stream(out, sink, path, checkpoint, "append", trigger_seconds, available_now,
-                        query_name=None)
+                        session_options=PROMPT_WATERMARK)
 
 
 def daily_visitor_updates(
@@ -106,10 +102,11 @@ def daily_visitor_updates(
 ) -> StreamingQuery:
     """Daily inversion in update mode: after every micro-batch, each changed
     (visitor, day) is written again with its whole current list, under
-    `updates_path/batch=<id>`."""
+    `updates_path`."""
     stream = timed_source(spark, input_path, max_files_per_trigger, **(reader_options or {}))
     out = daily_inversion(stream, size, delay)
-    return start_stream(out, batch_writer(updates_path), None, checkpoint, "update", trigger_seconds, available_now)
+    return start_stream(out, batch_writer(updates_path), None, checkpoint, "update", trigger_seconds, available_now,
+                        session_options=PROMPT_WATERMARK)
 
 
 def daily_visitors_csv(
@@ -135,7 +132,8 @@ def daily_visitors_csv(
         join_ids("segmentIds").alias("segmentIds"),
     )
     return start_stream(days, "csv", output_path, checkpoint, "append", trigger_seconds, available_now,
-                        partition_by="visitorId" if by_visitor else None, options=WRITE_OPTIONS)
+                        partition_by="visitorId" if by_visitor else None, options=WRITE_OPTIONS,
+                        session_options=PROMPT_WATERMARK)
 
 
 def _late_rows_writer(late_path: str, size_us: int, delay_us: int, arrival_col: str | None):
