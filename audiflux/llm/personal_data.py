@@ -106,12 +106,10 @@ def _contexts(reach: int) -> Column:
     return F.transform("found", around)
 
 
-def _document_frequency(texts: DataFrame, terms: DataFrame, few: int = 100_000) -> DataFrame:
-    """(term, texts): in how many distinct texts each of `terms` stands.  Up to
-    `few` terms are sent to the tasks to thin out the words before counting."""
+def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, texts): how many texts each of `terms` stands in.  All words are
+    counted, combined map-side, before the terms are picked out."""
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    if terms.limit(few + 1).count() <= few:
-        words = words.join(F.broadcast(terms), "term", "left_semi")
     return words.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).join(terms, "term", "left_semi")
 
 
