@@ -286,7 +286,8 @@ def score_texts(docs: DataFrame, train: Column | None = None, id_col: str = "doc
         words = [_open(r["words"], np.uint32 if len(zstandard.decompress(r["words"])) == 4 * len(c) else np.uint64).astype(np.int64)
                  for r, c in zip(rows, contexts, strict=True)]
         c, w = np.concatenate(contexts), np.concatenate(words)
-        first, which = _distinct(c * (int(w.max()) + 1) + w)
+        _, context = _distinct(c)  # small numbers sort faster
+        first, which = _distinct(context * (int(w.max()) + 1) + w)
         counts = np.bincount(which, np.concatenate([_open(r["counts"], np.uint32) for r in rows]), len(first))
         seen = counts > 0
         first = first[seen]
