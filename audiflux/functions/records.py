@@ -28,24 +28,14 @@ def build_record(record_id, header, footers) -> Column:
 
 
 def bucket_key(c, n: int = 3, prefix: str = "account_") -> Column:
-    """Route a value to one of `n` keys: `prefix` + value mod n (non-negative).
-
-    Integral values are bucketed directly; others through xxhash64 first.
-    A null value gives a null key."""
+    """Route an integral value to one of `n` keys: `prefix` + value mod n
+    (non-negative).  A null value gives a null key."""
     c = _col(c)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.lit(prefix), F.pmod(c, F.lit(n)).cast("string"))
     )
 
 
-def bucket_key_hashed(c, n: int = 3, prefix: str = "account_") -> Column:
-    """`bucket_key` for non-integral values, through xxhash64."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.lit(prefix), F.pmod(F.xxhash64(c), F.lit(n)).cast("string"))
-    )
-
-
 def encode_json(c) -> Column:
     """Compact JSON text of a struct, writing null fields as null rather
     than dropping them."""

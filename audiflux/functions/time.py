@@ -29,9 +29,3 @@ def hour_start(ts) -> Column:
     """Start of the UTC hour holding an instant, as a TIMESTAMP."""
     us = F.unix_micros(_col(ts))
     return F.timestamp_micros(us - F.pmod(us, F.lit(_HOUR_US)))
-
-
-def floor_to(ts, micros: int) -> Column:
-    """Start of the epoch-aligned bucket of `micros` holding an instant."""
-    us = F.unix_micros(_col(ts))
-    return F.timestamp_micros(us - F.pmod(us, F.lit(micros)))

@@ -67,8 +67,3 @@ def segments_from_visitors(visitors: DataFrame) -> DataFrame:
         .groupBy(F.col("seg").alias("id"))
         .agg(F.sort_array(F.collect_list("visitor")).alias("visitorIds"))
     )
-
-
-def count_by_key(messages: DataFrame, key: str = "key") -> DataFrame:
-    """Running count of messages per key (null and empty keys separate)."""
-    return messages.groupBy(key).count()

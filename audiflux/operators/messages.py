@@ -113,15 +113,15 @@ def failure_reason() -> Column:
     return with_parsed(parse_object(decode_utf8("value")), failure_of)
 
 
-def validate(raw: DataFrame) -> DataFrame:
-    """One row per failing topic row with its first failing reason."""
-    return raw.select(*POSITION, _present_only(failure_reason()).alias("reason"))
+def failing(raw: DataFrame) -> DataFrame:
+    """The topic rows that fail, with their first `reason`."""
+    return raw.select("*", _present_only(failure_reason()).alias("reason"))
 
 
-def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, failing rows with `reason`)."""
-    tagged = raw.withColumn("reason", failure_reason())
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+def without_object(raw: DataFrame) -> DataFrame:
+    """The topic rows whose value is not one JSON object, with a `reason`."""
+    reason = with_parsed(parse_object(decode_utf8("value")), lambda v: F.when(v.isNull(), F.lit("not_json")))
+    return raw.select("*", _present_only(F.when(F.col("value").isNull(), "null_value").otherwise(reason)).alias("reason"))
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
@@ -262,3 +262,13 @@ def compact(raw: DataFrame) -> DataFrame:
         F.max_by(F.struct("value", "partition", "offset"), F.struct("timestamp", "partition")).alias("r")
     )
     return latest.select("topic", "key", "r.value", "r.partition", "r.offset").where(F.col("value").isNotNull())
+
+
+def stranded(raw: DataFrame, main: str, retry: str) -> DataFrame:
+    """(key, value) of messages on topic `retry` and nowhere on `main`, each
+    once, compared byte by byte.  Copies are combined before the shuffle."""
+    return (
+        raw.where(F.col("topic").isin(main, retry))
+        .groupBy("key", "value").agg(F.max(F.col("topic") == main).alias("arrived"))
+        .where(~F.col("arrived")).select("key", "value")
+    )

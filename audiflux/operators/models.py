@@ -26,12 +26,17 @@ def visitor_segment_sets(segments: DataFrame) -> DataFrame:
     return membership_pairs(segments).groupBy("visitorId").agg(F.array_sort(F.collect_set("id")).alias("segs"))
 
 
-def _features(df: DataFrame, col: str, num_features: int) -> DataFrame:
+def _features(df: DataFrame, col: str, num_features: int | None) -> DataFrame:
+    """Hashed segment features; unless given, their number follows that of the
+    segments, so that few of them share a feature at any size."""
+    if num_features is None:
+        segments = df.select(F.explode(col).alias("s")).agg(F.approx_count_distinct("s")).first()[0]
+        num_features = 1 << max(12, (8 * segments).bit_length())
     return HashingTF(inputCol=col, outputCol="features", numFeatures=num_features, binary=True).transform(df)
 
 
 def visitor_clusters(segments: DataFrame, k: int = 8, max_iter: int = 100, tol: float = 1e-6,
-                     seed: int = 42, num_features: int = 1 << 12) -> DataFrame:
+                     seed: int = 42, num_features: int | None = None) -> DataFrame:
     """Cluster visitors by their segment sets with k-means (k-means||
     initialisation), iterating until centres move less than `tol`.
     Returns (visitorId, cluster)."""
@@ -42,7 +47,7 @@ def visitor_clusters(segments: DataFrame, k: int = 8, max_iter: int = 100, tol:
 
 
 def lookalike_scores(segments: DataFrame, target: str = "sg_newsletter_optin", model_path: str | None = None,
-                     num_features: int = 1 << 14, reg: float = 0.01) -> DataFrame:
+                     num_features: int | None = None, reg: float = 0.01) -> DataFrame:
     """Score every visitor for membership of `target` from its other
     segments with logistic regression.  Visitors whose id ends in '0' or '1'
     are held out: never trained on, scored like the rest.  Returns
@@ -58,7 +63,7 @@ def lookalike_scores(segments: DataFrame, target: str = "sg_newsletter_optin", m
     data = (
         _features(others, "segs", num_features)
         .join(labels, "visitorId", "left").fillna(0.0, ["label"])
-        .withColumn("in_test", F.col("visitorId").rlike("[01]$"))
+        .withColumn("in_test", F.col("visitorId").endswith("0") | F.col("visitorId").endswith("1"))
     )
     model = LogisticRegression(regParam=reg, maxIter=100, featuresCol="features", labelCol="label").fit(
         data.where(~F.col("in_test")))
@@ -77,7 +82,8 @@ def segment_embeddings(segments: DataFrame, rank: int = 16, max_iter: int = 10,
     membership matrix) and for visitors (the mean of their segments'
     vectors).  Returns (kind, id, vector).
 
-    ALS needs integer ids: segments get dense ids from `zipWithIndex`;
+    ALS needs integer ids: segments get dense ids from `zipWithIndex`, written
+    down once, since their order may change when they are computed again;
     visitors, which can outnumber the integer range, are hashed to it for
     training only, and their own vectors are folded in from segments."""
     spark = segments.sparkSession
@@ -85,7 +91,7 @@ def segment_embeddings(segments: DataFrame, rank: int = 16, max_iter: int = 10,
     pairs = membership_pairs(segments).select("visitorId", "id").distinct()
     seg_ids = pairs.select("id").distinct()
     indexed = spark.createDataFrame(
-        seg_ids.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))), "id STRING, item INT")
+        seg_ids.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))), "id STRING, item INT").checkpoint()
     ratings = pairs.join(indexed, "id").select(
         F.pmod(F.xxhash64("visitorId"), F.lit(2147483647)).cast("int").alias("user"), "item",
         F.lit(1.0).alias("rating"),

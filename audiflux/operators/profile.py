@@ -80,7 +80,7 @@ def quality_report(segments: DataFrame) -> DataFrame:
         return F.sum(F.when(cond, c).otherwise(0))
 
     def weighted_n(expr):
-        return F.sum(F.coalesce(expr, F.lit(0)) * c)
+        return F.sum(F.when(ids.isNotNull(), expr).otherwise(0) * c)
 
     per_id = distinct_rows.groupBy("id").agg(
         F.sum(c).alias("rows"),

@@ -54,3 +54,23 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = checked.where(F.col("reason").isNull()).select("path", "id", "visitorIds")
     bad = checked.where(F.col("reason").isNotNull()).drop("id", "visitorIds")
     return good, bad
+
+
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """`with_checks` plus `export_day`, the date of the one folder in the
+    line's path named dt=YYYY-MM-DD.  Valid lines without exactly one such
+    folder with a real date get the reason `no_export_day`."""
+    folders = F.filter(F.slice(F.split("path", "/"), 1, F.size(F.split("path", "/")) - 1),
+                       lambda f: f.rlike("^dt=[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"))
+    days = F.filter(F.transform(folders, lambda f: F.try_to_date(F.substring(f, 4, 10), "yyyy-MM-dd")), lambda d: d.isNotNull())
+    return (
+        with_checks(lines)
+        .withColumn("export_day", F.when(F.size(days) == 1, F.get(days, F.lit(0))))
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("export_day").isNull(), "no_export_day")))
+    )
+
+
+def latest_exports(exports: DataFrame) -> DataFrame:
+    """(id, visitorIds) of each segment's rows of its latest `export_day`."""
+    latest = exports.groupBy("id").agg(F.max("export_day").alias("export_day"))
+    return exports.join(latest, ["id", "export_day"]).select("id", "visitorIds")

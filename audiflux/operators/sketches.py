@@ -3,16 +3,14 @@
 Distinct counts use Apache DataSketches HLL sketches (`hll_sketch_agg`),
 which merge map-side and across runs (`hll_union_agg`); below a few
 thousand distinct values a sketch keeps exact coupons, so small counts
-come out exact.  Heavy hitters use Misra-Gries summaries built per Arrow
-batch inside each task and merged by summing, which keeps every estimate
-within N / (k + 1) of the truth for k counters."""
+come out exact.  They skip empty strings, so values enter with a mark in
+front.  Heavy hitters come from a frequent-items sketch (`approx_top_k`)."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiflux.operators.membership import membership_pairs
@@ -21,15 +19,14 @@ DISTINCT_LG_K = 14
 PER_SEGMENT_LG_K = 12
 
 
+def _marked(value: str) -> Column:
+    return F.concat(F.lit("="), F.col(value))
+
+
 def visitor_sketch(segments: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row holding an HLL sketch of the distinct non-null visitors."""
     v = segments.select(F.explode("visitorIds").alias("v"))
-    return v.agg(F.hll_sketch_agg("v", lg_k).alias("sketch"))
-
-
-def merge_sketches(sketches: DataFrame) -> DataFrame:
-    """Union of sketches (e.g. of two halves of the input)."""
-    return sketches.agg(F.hll_union_agg("sketch").alias("sketch"))
+    return v.agg(F.hll_sketch_agg(_marked("v"), lg_k).alias("sketch"))
 
 
 def estimate(sketches: DataFrame, name: str = "visitors") -> DataFrame:
@@ -45,39 +42,27 @@ def approx_segment_reach(segments: DataFrame, lg_k: int = PER_SEGMENT_LG_K) -> D
     """Estimated distinct visitors per non-null segment id (0 when none)."""
     x = segments.where(F.col("id").isNotNull()).select("id", F.explode_outer("visitorIds").alias("v"))
     return x.groupBy("id").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)), F.lit(0)).cast("double").alias("visitors")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_marked("v"), lg_k)), F.lit(0)).cast("double").alias("visitors")
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            vc = pdf["visitorId"].dropna().value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"visitorId": counts.index.astype(object), "c": counts.values.astype("int64"), "n": 0})
-        yield pd.concat([out, pd.DataFrame({"visitorId": [None], "c": [0], "n": [n]})], ignore_index=True)
-
-    return summarize
-
-
 def heavy_visitors(segments: DataFrame, threshold: float = 0.001, error: float = 0.0002) -> DataFrame:
     """Visitors holding at least `threshold` of all memberships (list
     elements under non-null ids), with counts estimated within `error` of
-    the total.  Each task keeps at most ceil(1/error) counters."""
-    k = int(math.ceil(1.0 / error))
-    elems = segments.where(F.col("id").isNotNull()).select(F.explode("visitorIds").alias("visitorId"))
-    summaries = elems.mapInPandas(_misra_gries(k), "visitorId STRING, c LONG, n LONG")
-    merged = summaries.groupBy("visitorId").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n")).scalar()
-    return merged.where(
-        F.col("visitorId").isNotNull() & (F.col("c") >= F.lit(threshold - error) * total)
-    ).select("visitorId", F.col("c").cast("double").alias("memberships"))
+    the total.
+
+    A sketch of m counters errs by at most 3.5 / m of the total.  No more than
+    1 / (threshold - error) visitors can be above the reporting line, and as
+    many are asked for."""
+    counters = 1 << math.ceil(math.log2(3.5 / error))
+    most = math.ceil(1 / (threshold - error)) + 1
+    elements = segments.where(F.col("id").isNotNull()).select(F.explode("visitorIds").alias("v"))
+    found = elements.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(v, {most}, {counters}) FILTER (WHERE v IS NOT NULL)").alias("top"),
+    ).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= F.lit(threshold - error / 2) * F.col("n")).select(
+        F.col("t.item").alias("visitorId"), F.col("t.count").cast("double").alias("memberships"))
 
 
 def segment_size_quantiles(segments: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

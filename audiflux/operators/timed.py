@@ -151,7 +151,9 @@ def sliding_reach(events: DataFrame, length_hours: int = 24, slide_hours: int =
     )
     first = F.ceil((F.col("a") - length + 1) / F.lit(slide)) * slide
     last = F.floor(F.col("b") / F.lit(slide)) * slide
-    starts = runs.select("id", F.explode(F.sequence(first, last, F.lit(slide).cast("long"))).alias("s"))
+    # With a slide longer than the window, a run can lie between two windows.
+    covered = F.when(first <= last, F.sequence(first, F.greatest(first, last), F.lit(slide).cast("long")))
+    starts = runs.select("id", F.explode(covered).alias("s"))
     counted = starts.groupBy("id", "s").agg(F.count(F.lit(1)).alias("visitors"))
     hours_to_ts = F.lit(3_600_000_000)
     return counted.select(

@@ -3,10 +3,15 @@ lists (`visitor_partials`)."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from audiflux.operators import aggregate, changes, profile
+from audiflux.operators import aggregate, audiences, changes, profile
 from audiflux.operators.membership import segment_memberships as _memberships
+from audiflux.session import work_folder
+from audiflux.sinks.tables import replace_table, written
 from audiflux.sources.tables import read_table
 
 
@@ -73,6 +78,52 @@ def visitor_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.list_changes(visitor_partials(spark, tables_dir), segment_lists(spark, tables_dir))
 
 
-def refresh_visitor_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visitor lists after upserting the latest export."""
-    return changes.refresh_lists(visitor_partials(spark, tables_dir), segment_lists(spark, tables_dir))
+def refresh_visitor_lists(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Visitor lists after upserting the latest export, as the new version of
+    the visitor table at `table_root` (by default a new table).  Readers keep
+    the old version until the new one is complete."""
+    fresh = changes.refresh_lists(visitor_partials(spark, tables_dir), segment_lists(spark, tables_dir))
+    return spark.read.parquet(replace_table(fresh, table_root or work_folder(spark, "visitor-lists")))
+
+
+#: Sample definitions: who to win back, who uses the app, and who to win.
+AUDIENCES = {
+    "winback": {"any": ["sg_cart_abandoners_7d", "sg_returning_30d"], "none": ["sg_high_value_buyers"]},
+    "active_app_users": {"all": ["sg_mobile_app_users", "sg_returning_30d"]},
+    "prospects": {"all": ["sg_all_known_visitors"], "none": ["sg_newsletter_optin", "sg_high_value_buyers"]},
+}
+
+
+def build_audiences(spark: SparkSession, tables_dir: str, definitions: Mapping = AUDIENCES) -> DataFrame:
+    """Visitors of each audience definition."""
+    return audiences.build_audiences(segment_lists(spark, tables_dir), definitions)
+
+
+def plan_segment_reach(spark: SparkSession, tables_dir: str, picks: int = 20) -> DataFrame:
+    """The segments that together reach most visitors, in picking order."""
+    return audiences.plan_reach(segment_lists(spark, tables_dir), picks)
+
+
+def clean_segment_lists(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Segments merged under one spelling of their ids and visitors.  Rows
+    whose id is null or blank go to the new folder `quarantine`."""
+    segments = segment_lists(spark, tables_dir)
+    written(segments.where(audiences.clean_id("id").isNull()), quarantine or work_folder(spark, "segments-without-id"))
+    return audiences.clean_segments(segments)
+
+
+def erase_visitors(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None,
+                   segments_root: str | None = None, visitors_root: str | None = None) -> DataFrame:
+    """Segment lists without the visitors that asked to be erased, under any
+    case or padding of their ids.
+
+    Segment and visitor lists each become the new version of a table.  Earlier
+    versions still hold the erased visitors; `sinks.tables.older_versions` names
+    them for deletion.  Without `requests`, visitors with fewer than two
+    segments in `visitor_partials` are erased."""
+    visitors = visitor_partials(spark, tables_dir)
+    if requests is None:
+        requests = visitors.where(F.col("segmentIds").isNull() | (F.size("segmentIds") < 2)).select("id")
+    replace_table(audiences.erase_rows(visitors, requests), visitors_root or work_folder(spark, "visitor-lists"))
+    kept = audiences.erase_from_segments(segment_lists(spark, tables_dir), requests)
+    return spark.read.parquet(replace_table(kept, segments_root or work_folder(spark, "segment-lists")))

@@ -44,9 +44,10 @@ def visitor_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes:
     return timed.activity_sessions(segment_events(spark, tables_dir), gap_minutes)
 
 
-def sliding_segment_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct visitors per segment over 24-hour windows sliding hourly."""
-    return timed.sliding_reach(segment_events(spark, tables_dir))
+def sliding_segment_reach(spark: SparkSession, tables_dir: str, length_hours: int = 24, slide_hours: int = 1) -> DataFrame:
+    """Distinct visitors per segment over sliding windows, by default of 24
+    hours and one for each hour."""
+    return timed.sliding_reach(segment_events(spark, tables_dir), length_hours, slide_hours)
 
 
 def visitor_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiflux.operators import messages
 from audiflux.operators.membership import decode_messages as _decode
-from audiflux.sinks.tables import read_current, replace_table
+from audiflux.session import work_folder
+from audiflux.sinks.messages import message_publish
+from audiflux.sinks.tables import read_current, replace_table, written
 from audiflux.sources.tables import read_table
 
 
@@ -19,14 +21,19 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decode(read_table(spark, tables_dir, "topic_messages", ["key", "value"]))
 
 
-def parse_message_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values that are JSON objects, parsed as records with their position."""
-    return messages.parse_records(topic_messages(spark, tables_dir))
+def parse_message_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Values that are JSON objects, parsed as records with their position.
+    All other rows go to the new folder `quarantine`."""
+    raw = topic_messages(spark, tables_dir)
+    written(messages.without_object(raw), quarantine or work_folder(spark, "messages-without-record"))
+    return messages.parse_records(raw)
 
 
-def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic rows unfit for archiving or parsing, with the first reason."""
-    return messages.validate(topic_messages(spark, tables_dir))
+def validate_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Positions of topic rows unfit for archiving or parsing, with the first
+    reason.  The whole rows go to the new folder `quarantine`."""
+    failing = messages.failing(topic_messages(spark, tables_dir))
+    return written(failing, quarantine or work_folder(spark, "failing-messages")).select(*messages.POSITION, "reason")
 
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,12 +65,12 @@ def message_rate_anomalies(spark: SparkSession, tables_dir: str, factor: float =
 
 def duplicate_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record ids carried by more than one topic position."""
-    return messages.duplicate_record_ids(parse_message_records(spark, tables_dir))
+    return messages.duplicate_record_ids(messages.parse_records(topic_messages(spark, tables_dir)))
 
 
 def upsert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every record id."""
-    return messages.latest_records(parse_message_records(spark, tables_dir))
+    return messages.latest_records(messages.parse_records(topic_messages(spark, tables_dir)))
 
 
 def merge_records_into(spark: SparkSession, table_root: str, records: DataFrame) -> str:
@@ -79,3 +86,20 @@ def merge_records_into(spark: SparkSession, table_root: str, records: DataFrame)
 def compact_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest non-tombstone value per topic and key."""
     return messages.compact(topic_messages(spark, tables_dir))
+
+
+def redrive_retry_messages(spark: SparkSession, tables_dir: str, servers: str | None = None,
+                           main: str = "audience.records", retry: str = "audience.records.retry",
+                           fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Messages of the retry topic that never reached the main topic, after
+    publishing each there once.
+
+    They are written down first, so that a retried run of the publishing sends
+    what was found; delivery is at least once.  With the default format the
+    folder `path`, by default a new one, stands in for the topic."""
+    found = written(messages.stranded(read_table(spark, tables_dir, "topic_messages", ["topic", "key", "value"]), main, retry),
+                    work_folder(spark, "stranded-messages"))
+    if fmt == "parquet":
+        path = path or work_folder(spark, "redriven-messages")
+    message_publish(found, servers, main, fmt, path)
+    return found

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,11 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder, not yet made, that all executors can reach."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm

@@ -42,19 +42,3 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", partition_by
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Read CSV written by `csv_sink` with a declared schema."""
     return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
-
-
-def csv_stream_sink(stream: DataFrame, path: str, checkpoint: str, partition_by=None,
-                    trigger_seconds: float | None = None, query_name: str | None = None, **options):
-    """Append a stream to headerless CSV files, optionally one folder per
-    value of `partition_by` (off by default: per-visitor folders make one
-    small file per visitor and trigger)."""
-    w = (stream.writeStream.format("csv").outputMode("append")
-         .options(**{**WRITE_OPTIONS, **options}).option("checkpointLocation", checkpoint))
-    if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    if trigger_seconds:
-        w = w.trigger(processingTime=f"{trigger_seconds} seconds")
-    if query_name:
-        w = w.queryName(query_name)
-    return w.start(path)

@@ -37,9 +37,9 @@ def message_publish(
     partitions: int = 12,
     options: dict | None = None,
 ) -> None:
-    """Send a table of string (key, value) rows to `topic`."""
+    """Send a table of (key, value) rows, text or bytes, to `topic`."""
     if fmt == "kafka":
-        (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        (messages.select("key", "value")
          .write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).options(**(options or {})).save())
         return
@@ -61,7 +61,7 @@ def message_publish_stream(
 ):
     """Send a stream of (key, value) rows to `topic`; returns the query."""
     if fmt == "kafka":
-        w = (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        w = (messages.select("key", "value")
              .writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
              .option("topic", topic).options(**(options or {})))
     elif fmt == "parquet" and path:

@@ -67,6 +67,20 @@ def point_to(spark: SparkSession, root: str, version_path: str) -> None:
     fc.rename(tmp, final, opts)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to the new folder `path` and read it from there."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def older_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the table's versions other than the current one."""
+    current = current_version(spark, root)
+    fs, pattern, _ = _fs(spark, f"{root.rstrip('/')}/v-*")
+    found = [f"{root.rstrip('/')}/{s.getPath().getName()}" for s in fs.globStatus(pattern) or []]
+    return sorted(p for p in found if p != current)
+
+
 def replace_table(df: DataFrame, root: str, partition_by=None, fmt: str = "parquet") -> str:
     """Write `df` as a new version of the table at `root`, then point the
     table at it.  Returns the version path."""

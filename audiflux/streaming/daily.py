@@ -138,12 +138,13 @@ def daily_visitors_csv(
 
 def _late_rows_writer(late_path: str, size_us: int, delay_us: int, arrival_col: str | None):
     """foreachBatch function reporting the rows a daily window query drops
-    as late.  It keeps a durable log of each batch's largest pair event
-    time.  The watermark in force for a row is the largest pair time that
+    as late.  Each batch leaves the largest pair event time so far, for the
+    next one to read.  The watermark in force for a row is the largest pair time that
     arrived before it, minus the delay: before its micro-batch, or, with an
     arrival column, before its arrival time (files of several arrival times
     can share a micro-batch)."""
     root = late_path.rstrip("/")
+    write_rows = batch_writer(f"{root}/rows")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -155,10 +156,10 @@ def _late_rows_writer(late_path: str, size_us: int, delay_us: int, arrival_col:
     def _write_late(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pairs = batch.where(F.col("timestamp").isNotNull() & (F.size("visitorIds") > 0))
-        prior = None
-        if path_exists(spark, f"{root}/_maxima"):
-            prior = (spark.read.schema("max_us BIGINT, batch BIGINT").parquet(f"{root}/_maxima")
-                     .where(F.col("batch") < batch_id).agg(F.max("max_us")).collect()[0][0])
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+        maxima, prior = f"{root}/_maxima/{query}", None
+        if path_exists(spark, f"{maxima}/{batch_id - 1}"):
+            prior = spark.read.schema("max_us BIGINT").parquet(f"{maxima}/{batch_id - 1}").first().max_us
         us = F.unix_micros("timestamp")
         prior_col = F.lit(prior).cast("long")
         if arrival_col:
@@ -175,10 +176,8 @@ def _late_rows_writer(late_path: str, size_us: int, delay_us: int, arrival_col:
             F.timestamp_micros(wm).alias("watermark"),
             F.size("visitorIds").alias("elements"),
         )
-        late.write.mode("overwrite").parquet(f"{root}/rows/batch={int(batch_id)}")
-        (pairs.agg(F.max(us).alias("max_us"))
-         .where(F.col("max_us").isNotNull())
-         .write.mode("overwrite").parquet(f"{root}/_maxima/batch={int(batch_id)}"))
+        write_rows(late, batch_id)
+        pairs.agg(F.greatest(F.max(us), prior_col).alias("max_us")).write.mode("overwrite").parquet(f"{maxima}/{batch_id}")
 
     return write
 

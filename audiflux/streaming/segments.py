@@ -4,9 +4,13 @@ per-visitor lists."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from audiflux.operators.membership import conform_schema
 from audiflux.operators.segment_files import split_lines
@@ -69,6 +73,18 @@ def land_segment_files(
                         trigger_seconds, available_now)
 
 
+def _first_arrival(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest of a snapshot's copies, unless it was seen before."""
+    first = None
+    for frame in copies:
+        found = frame.sort_values("arrived_at").head(1)
+        if first is None or found["arrived_at"].iloc[0] < first["arrived_at"].iloc[0]:
+            first = found
+    if not state.exists:
+        state.update((True,))
+        yield first
+
+
 def dedupe_segment_events(
     spark: SparkSession,
     input_path: str,
@@ -80,10 +96,12 @@ def dedupe_segment_events(
     reader_options: dict | None = None,
 ) -> StreamingQuery:
     """Append each distinct snapshot (id, visitor list, event time) once,
-    when first seen.  Nothing is dropped for lateness, so the state keeps
-    one key per distinct snapshot for the life of the query."""
+    when first seen, with the earliest arrival of its copies in that
+    micro-batch.  Nothing is dropped for lateness, so the state keeps one key
+    per distinct snapshot for the life of the query."""
     stream = json_stream_scan(spark, input_path, TIMED_ARRIVAL, max_files_per_trigger, **(reader_options or {}))
-    out = stream.where(F.col("timestamp").isNotNull()).dropDuplicates(["id", "visitorIds", "timestamp"])
+    out = stream.where(F.col("timestamp").isNotNull()).groupBy("id", "visitorIds", "timestamp").applyInPandasWithState(
+        _first_arrival, TIMED_ARRIVAL, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout)
     return start_stream(out, "parquet", output_path, checkpoint, "append", trigger_seconds, available_now)
 
 

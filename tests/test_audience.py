@@ -47,3 +47,10 @@ BLOCKS = {
 def test_block_matches_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
     assert_matches_sql(BLOCKS[name](spark, tables), sql_statement(name), tables, f"{name}@{folder}")
+
+
+def test_quality_report_without_ansi_mode(spark, odd_dir):
+    expected = audience.segment_quality_report(spark, odd_dir).collect()
+    relaxed = spark.newSession()
+    relaxed.conf.set("spark.sql.ansi.enabled", "false")
+    assert audience.segment_quality_report(relaxed, odd_dir).collect() == expected

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from audiflux.operators import sketches
 from audiflux.plans import estimates
 from tests.helpers import duck
 
@@ -74,3 +75,9 @@ def test_sample_visitor_lists(spark, data_dir, folder):
     assert all(list(r.segmentIds) == exact[r.visitorId] for r in rows)
     assert sorted(r.visitorId for r in estimates.sample_visitor_lists(spark, tables).collect()) == sorted(
         r.visitorId for r in rows)
+
+
+def test_empty_string_is_a_visitor(spark):
+    segments = spark.createDataFrame([("s", ["", "a", "b", None])], "id STRING, visitorIds ARRAY<STRING>")
+    assert sketches.approx_distinct_visitors(segments).first().visitors == 3
+    assert sketches.approx_segment_reach(segments).first().visitors == 3

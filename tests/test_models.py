@@ -79,7 +79,8 @@ def test_lookalike_scores(spark, data_dir, tmp_dir):
     from audiflux.sinks.tables import current_version
 
     loaded = LogisticRegressionModel.load(current_version(spark, os.path.join(tmp_dir, "model")))
-    assert loaded.numFeatures == 1 << 14
+    segments = {r["id"] for r in pq.read_table(os.path.join(tables, "segment_lists.parquet")).to_pylist()}
+    assert loaded.numFeatures >= 8 * (len(segments) - 2) * 0.9  # an approximate count of the other segments
 
 
 def test_segment_embeddings(spark, data_dir):

@@ -106,3 +106,46 @@ def test_stream_segments_exactly_once_across_restart(spark, tmp_dir):
                  for r in spark.read.parquet(out).collect())
     assert got == sorted([("s1", ("a", None, "a")), ("", ()), ("s2", None), ("s1", ("a", None, "a"))],
                          key=lambda r: (r[0], str(r[1])))
+
+
+def test_first_arrival_of_a_snapshot_is_kept(spark, tmp_dir):
+    """Copies in one micro-batch keep the earliest arrival; later ones add nothing."""
+    watched, out, ck = (os.path.join(tmp_dir, x) for x in ("in", "out", "ck"))
+    os.makedirs(watched)
+
+    def copy(day, visitors=("v", None)):
+        return {"id": "s", "visitorIds": visitors and list(visitors), "timestamp": "2024-03-01T00:00:00Z",
+                "arrived_at": f"2024-03-{day:02d}T00:00:00Z"}
+
+    for step, rows in enumerate([[copy(5), copy(4), copy(6, None), copy(7, ())], [copy(3), copy(8, ("w",))]]):
+        _write_json(os.path.join(watched, f"{step}.json"), rows, 1_700_000_000 + step)
+        segments.dedupe_segment_events(spark, watched, out, ck, available_now=True,
+                                       reader_options={"timestampFormat": TS}).awaitTermination()
+    got = {(None if r.visitorIds is None else tuple(r.visitorIds), r.arrived_at.day)
+           for r in spark.read.parquet(out).collect()}
+    assert got == {(("v", None), 4), (None, 6), ((), 7), (("w",), 8)}
+
+
+def test_late_rows_are_judged_by_all_batches_before(spark, tmp_dir):
+    watched, late, ck = (os.path.join(tmp_dir, x) for x in ("in", "late", "ck"))
+    os.makedirs(watched)
+    for step, day in enumerate([1, 5, 2, 3]):
+        row = {"id": f"s{step}", "visitorIds": ["v"], "timestamp": f"2024-01-{day:02d}T10:00:00Z"}
+        _write_json(os.path.join(watched, f"{step}.json"), [row], 1_700_000_000 + step)
+    for run in range(2):  # a second query with its own checkpoint adds its rows
+        daily.late_segment_events(spark, watched, late, ck + str(run), available_now=True, max_files_per_trigger=1,
+                                  reader_options={"timestampFormat": TS}).awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(f"{late}/rows").collect()) == ["s2", "s2", "s3", "s3"]
+
+
+def test_trigger_interval(spark, tmp_dir):
+    watched, out, ck = (os.path.join(tmp_dir, x) for x in ("in", "out", "ck"))
+    os.makedirs(watched)
+    query = segments.stream_segments(spark, watched, ck, "parquet", out, trigger_seconds=0.5)
+    try:
+        for step in range(2):
+            _write_json(os.path.join(watched, f"{step}.json"), [{"id": f"s{step}", "visitorIds": []}], 1_700_000_000 + step)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == ["s0", "s1"]

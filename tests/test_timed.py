@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from audiflux.operators.timed import sliding_reach
 from audiflux.plans import sql_statement, timed
 from tests.helpers import assert_matches_sql
 
@@ -56,3 +57,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
         assert_matches_sql(df, sql_statement(name), tables, f"{name}@LA")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_windows_with_gaps_between_them(spark):
+    events = spark.sql("""SELECT 's' AS id, array('v') AS visitorIds, timestamp_seconds(3600 * h) AS timestamp
+                          FROM VALUES (0), (3), (5), (11) AS t(h)""")
+    got = sliding_reach(events, length_hours=2, slide_hours=5)
+    starts = [r.s for r in got.selectExpr("unix_seconds(window_start) DIV 3600 AS s").orderBy("s").collect()]
+    assert starts == [0, 5, 10]
