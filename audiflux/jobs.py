@@ -17,6 +17,13 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("audiflux").getOrCreate()
 
 
+def _topic_arguments(p: argparse.ArgumentParser, table: str) -> None:
+    p.add_argument("--tables", required=True, help=f"folder holding {table}.parquet")
+    p.add_argument("--servers", help="broker addresses")
+    p.add_argument("--format", default="kafka", choices=["kafka", "parquet"])
+    p.add_argument("--path", help="with --format parquet: the folder standing in for the topic")
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="audiflux.jobs")
     sub = ap.add_subparsers(dest="job", required=True)
@@ -57,8 +64,38 @@ def main(argv=None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger-seconds", type=float, default=60)
 
+    p = sub.add_parser("rebuild-visitors", help="visitor table from each segment's latest export")
+    p.add_argument("--tables", required=True, help="folder holding segment_lines.parquet")
+    p.add_argument("--output", required=True, help="visitor table, replaced as a whole")
+    p.add_argument("--quarantine", required=True)
+
+    p = sub.add_parser("publish-records", help="send draft records as keyed JSON messages")
+    _topic_arguments(p, "record_drafts")
+    p.add_argument("--topic", required=True)
+
+    p = sub.add_parser("redrive-retry-messages", help="publish what never left the retry topic")
+    _topic_arguments(p, "topic_messages")
+    p.add_argument("--topic", default="audience.records")
+    p.add_argument("--retry-topic", default="audience.records.retry")
+
     a = ap.parse_args(argv)
     spark = _session()
+    if a.job == "rebuild-visitors":
+        from audiflux.plans.segment_files import rebuild_visitors_from_exports
+
+        rebuild_visitors_from_exports(spark, a.tables, a.output, a.quarantine)
+        return
+    if a.job == "publish-records":
+        from audiflux.plans.publishing import publish_records
+        from audiflux.sinks.messages import message_publish
+
+        message_publish(publish_records(spark, a.tables), a.servers, a.topic, a.format, a.path)
+        return
+    if a.job == "redrive-retry-messages":
+        from audiflux.plans.topics import redrive_retry_messages
+
+        redrive_retry_messages(spark, a.tables, a.servers, a.topic, a.retry_topic, a.format, a.path)
+        return
     if a.job == "invert-segments":
         from audiflux.plans.invert import invert_segments_job
 
