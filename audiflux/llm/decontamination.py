@@ -1,16 +1,9 @@
 """Benchmark passages inside documents, found by edit distance over words.
 
-Windows of an item's length are compared with the item.  A random walk over
-the words (CGK embedding) copies each word once or twice into a longer
-sequence, so that texts at a small edit distance get sequences at a small
-Hamming distance.  Locality-sensitive hashing samples positions of these
-sequences; it is repeated with new walks until a window within the distance
-shares a sample with probability `recall`.  Windows that share one are
-verified by their exact edit distance.
-
-Before the walk, windows are dropped that cannot be within the distance: an
-edit spoils at most q runs of q words, so a near copy keeps a known number
-of the item's q-word runs.
+An edit spoils at most q runs of q words, so a near copy keeps a known number
+of the item's q-word runs.  Every stretch of a document that has as many of
+them is compared with the item by its exact edit distance, so no copy within
+the distance is missed, whatever the item's length.
 
 The benchmark is sent to the tasks in blocks of bounded size; each block is
 one pass over the documents."""
@@ -26,12 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiflux.llm.words import mix, slices
+from audiflux.llm.words import slices
 
 _WORD = re.compile(r"\w+")
-#: Sampled positions in one hash, and the share of positions at which the
-#: walks of a near copy and its item still agree.
-_SAMPLED, _AGREE = 4, 0.6
 
 
 def words(text: str | None) -> list[str]:
@@ -61,13 +51,12 @@ def edit_distance(a: list[int], b: list[int]) -> int:
 class BenchmarkIndex:
     """Everything a task needs to know about one block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float):
+    def __init__(self, items: list[tuple[int, str]], similarity: float):
         split = [(i, words(t)) for i, t in items]
         split = [(i, w) for i, w in split if w]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in split for w in ws}), 1)}
         self.items = [(i, [self.vocabulary[w] for w in ws]) for i, ws in split]
         self.edits = [math.floor((1 - similarity) * len(ws) + 1e-9) for _, ws in split]
-        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - _AGREE**_SAMPLED))
         self.q = min((min(3, math.ceil((len(w) - e) / (e + 1))) for (_, w), e in zip(self.items, self.edits, strict=True)), default=1)
         owners = defaultdict(set)
         for n, (_, ws) in enumerate(self.items):
@@ -75,10 +64,6 @@ class BenchmarkIndex:
                 owners[gram].add(n)
         self.grams = np.array(sorted(owners), np.int64)
         self.owners = [sorted(owners[g]) for g in self.grams.tolist()]
-        self.keys = {}
-        for n, (_, ws) in enumerate(self.items):
-            for r, key in enumerate(self._hash(np.array([ws]))[:, 0].tolist()):
-                self.keys.setdefault((len(ws), r, key), []).append(n)
 
     def _grams(self, ids: np.ndarray) -> np.ndarray:
         out = ids[: max(0, len(ids) - self.q + 1)].copy()
@@ -86,25 +71,6 @@ class BenchmarkIndex:
             out = out * (len(self.vocabulary) + 1) + ids[k : len(out) + k]
         return out
 
-    def _hash(self, windows: np.ndarray) -> np.ndarray:
-        """repeats x windows: the hash of each window's sampled walk positions."""
-        count, m = windows.shape
-        steps = 2 * m
-        padded = np.hstack([windows, np.zeros((count, 1), windows.dtype)])
-        rounds = np.arange(self.repeats, dtype=np.uint64)[:, None]
-        rng = np.random.default_rng(m)
-        sampled = np.sort(rng.integers(0, steps, (self.repeats, _SAMPLED)), axis=1)
-        at = np.zeros((self.repeats, count), np.int64)
-        keys = np.zeros((self.repeats, count), np.uint64)
-        rows = np.arange(count)[None, :]
-        for j in range(int(sampled.max()) + 1):
-            word = padded[rows, at].astype(np.uint64)
-            taken = (sampled == j).sum(axis=1)[:, None] > 0
-            keys = np.where(taken, mix(keys * np.uint64(31) + word + np.uint64(1)), keys)
-            stay = mix(word * np.uint64(0x9E3779B97F4A7C15) + rounds * np.uint64(1 << 20) + np.uint64(j)) & np.uint64(1)
-            at = np.minimum(at + stay.astype(np.int64), m)
-        return keys
-
     def find(self, text: str | None) -> list[tuple[int, int, int, int, float]]:
         """(item id, first word, words, edits, similarity) of the best window for each item in the text."""
         get = self.vocabulary.get
@@ -129,23 +95,16 @@ class BenchmarkIndex:
             last = max(1, len(ids) - m + 1)
             starts = np.flatnonzero(held[np.arange(last) + max(1, m - self.q + 1)] - held[:last] >= need)
             best = None
-            for some in np.array_split(starts, len(starts) // 512 + 1):
-                windows = ids[np.minimum(some[:, None] + np.arange(m), len(ids) - 1)]
-                windows[some[:, None] + np.arange(m) >= len(ids)] = 0
-                close = np.zeros(len(some), bool)
-                for r, keys in enumerate(self._hash(windows)):
-                    mine = [k for k in set(keys.tolist()) if n in self.keys.get((m, r, k), ())]
-                    close |= np.isin(keys, np.array(mine, np.uint64))
-                for s in some[close].tolist():
-                    edits = edit_distance(ws, ids[s : s + m].tolist())
-                    if edits <= allowed and (best is None or edits < best[3]):
-                        best = (item, s, min(m, len(ids) - s), edits, 1 - edits / m)
+            for s in starts.tolist():
+                edits = edit_distance(ws, ids[s : s + m].tolist())
+                if edits <= allowed and (best is None or edits < best[3]):
+                    best = (item, s, min(m, len(ids) - s), edits, 1 - edits / m)
             if best:
                 found.append(best)
         return found
 
 
-def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity: float, recall: float, block_chars: int):
+def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity: float, block_chars: int):
     """An index for each block of about `block_chars` characters of items."""
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(
         "item is not null and text is not null").distinct()
@@ -153,12 +112,12 @@ def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity
     blocks = max(1, math.ceil(chars / block_chars))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        yield BenchmarkIndex([(r.item, r.text) for r in own], similarity, recall)
+        yield BenchmarkIndex([(r.item, r.text) for r in own], similarity)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8,
-                       recall: float = 0.99, block_chars: int = 8_000_000) -> DataFrame:
+                       block_chars: int = 8_000_000) -> DataFrame:
     """(id_col, item_col, first_word, n_words, edits, similarity): a row for each
     document and benchmark item of which the document holds a near copy.
 
@@ -168,7 +127,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     out = None
-    for index in _indexes(benchmark, item_col, item_text_col, similarity, recall, block_chars):
+    for index in _indexes(benchmark, item_col, item_text_col, similarity, block_chars):
 
         def run(batches, index=index):
             for batch in slices(batches):
@@ -190,11 +149,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                        item_text_col: str = "text", similarity: float = 0.8, recall: float = 0.99,
+                        item_text_col: str = "text", similarity: float = 0.8,
                         block_chars: int = 8_000_000) -> DataFrame:
     """The rows of `docs` that hold no near copy of a benchmark item, without moving any."""
     place = docs.columns.index(text_col)
-    for index in _indexes(benchmark, item_col, item_text_col, similarity, recall, block_chars):
+    for index in _indexes(benchmark, item_col, item_text_col, similarity, block_chars):
 
         def run(batches, index=index):
             for batch in slices(batches):

@@ -56,6 +56,29 @@ def test_planted_copies(spark):
         assert r.edits == _slow_distance(window, lengths[r.item_id]) <= 0.2 * len(lengths[r.item_id])
 
 
+def _copies(edit):
+    """The share of copies found after `edit` has changed a fifth of the words, by item length."""
+    rng = random.Random(6)
+    shares = {}
+    for m in (50, 100, 200):
+        item = [f"w{rng.randrange(400)}" for _ in range(m)]
+        index = dc.BenchmarkIndex([(1, " ".join(item))], 0.8)
+        around = [f"v{i}" for i in range(30)]
+        found = [index.find(" ".join(around + edit(rng, item, m // 5) + around)) for _ in range(25)]
+        assert all(f[0][3] <= m // 5 for f in found if f)
+        shares[m] = sum(map(bool, found)) / len(found)
+    return shares
+
+
+def _substituted(rng, item, edits):
+    spots = set(rng.sample(range(len(item)), edits))
+    return ["edited" if i in spots else w for i, w in enumerate(item)]
+
+
+def test_substitutions_up_to_the_limit():
+    assert _copies(_substituted) == {50: 1, 100: 1, 200: 1}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b c"), (3, "x a b c"), (3, "x a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "A b, c"), (1, "A b, c"), (2, None), (None, "x a"), (3, "..")], "item_id long, text string")
