@@ -1,9 +1,9 @@
 """Benchmark passages inside documents, found by edit distance over words.
 
 An edit spoils at most q runs of q words, so a near copy keeps a known number
-of the item's q-word runs.  Every stretch of a document that has as many of
-them is compared with the item by its exact edit distance, so no copy within
-the distance is missed, whatever the item's length.
+of the item's q-word runs.  Wherever a document has as many of them within the
+longest possible copy, the words around are searched for the stretch with the
+fewest edits, of any length.  No copy within the distance is missed.
 
 The benchmark is sent to the tasks in blocks of bounded size; each block is
 one pass over the documents."""
@@ -28,24 +28,50 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def edit_distance(a: list[int], b: list[int]) -> int:
-    """Insertions, deletions and substitutions of words that turn `a` into `b`,
-    one bit per word of `a` (Myers)."""
-    if not a:
-        return len(b)
+def _distances(a: list[int], b: list[int], free: bool) -> list[int]:
+    """For each prefix of `b`, the edits between `a` and that prefix or, if
+    `free`, the best ending of it; one bit per word of `a` (Myers)."""
     at: dict[int, int] = defaultdict(int)
     for i, w in enumerate(a):
         at[w] |= 1 << i
     full, top = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    up, down, distance = full, 0, len(a)
+    up, down, distance, out = full, 0, len(a), []
     for w in b:
         same = at.get(w, 0)
         cross = (((same & up) + up) ^ up) | same | down
         right, left = down | (full & ~(cross | up)), up & cross
         distance += bool(right & top) - bool(left & top)
-        right, left = right << 1 | 1, left << 1
+        out.append(distance)
+        right, left = right << 1 | (not free), left << 1
         up, down = full & (left | ~(cross | right)), full & right & cross
-    return distance
+    return out
+
+
+def edit_distance(a: list[int], b: list[int]) -> int:
+    """Insertions, deletions and substitutions of words that turn `a` into `b`."""
+    return _distances(a, b, False)[-1] if a and b else len(a) + len(b)
+
+
+def closest_stretch(item: list[int], text: list[int]) -> tuple[int, int, int]:
+    """(edits, first word, words) of the stretch of `text` with the fewest
+    edits; of equal ones at one place, the one nearest the item's length."""
+    ends = _distances(item, text, True)
+    edits = min(ends)
+    first = ends.index(edits)
+    found = []
+    for end in range(first + 1, min(first + edits + 1, len(ends)) + 1):
+        if ends[end - 1] == edits:
+            back = _distances(item[::-1], text[max(0, end - len(item) - edits) : end][::-1], False)
+            found += [(abs(n - len(item)), end - n, n) for n, d in enumerate(back, 1) if d == edits]
+    return edits, *min(found)[1:]
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches in ascending order, overlapping ones made one."""
+    if not len(starts):
+        return []
+    cuts = np.flatnonzero(starts[1:] > ends[:-1])
+    return list(zip(starts[np.r_[0, cuts + 1]].tolist(), ends[np.r_[cuts, len(ends) - 1]].tolist(), strict=True))
 
 
 class BenchmarkIndex:
@@ -72,7 +98,7 @@ class BenchmarkIndex:
         return out
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int, float]]:
-        """(item id, first word, words, edits, similarity) of the best window for each item in the text."""
+        """(item id, first word, words, edits, similarity) of the closest stretch for each item in the text."""
         get = self.vocabulary.get
         ids = np.array([get(w, 0) for w in words(text)], np.int64)
         grams = self._grams(ids)
@@ -86,19 +112,15 @@ class BenchmarkIndex:
         for n, at in places.items():
             item, ws = self.items[n]
             m, allowed = len(ws), self.edits[n]
-            need = max(1, m - self.q + 1 - self.q * allowed)
-            if len(at) < need:
-                continue
-            held = np.zeros(len(ids) + m + 1, np.int64)
-            held[np.array(at) + 1] = 1
-            held = np.cumsum(held)
-            last = max(1, len(ids) - m + 1)
-            starts = np.flatnonzero(held[np.arange(last) + max(1, m - self.q + 1)] - held[:last] >= need)
+            need, longest = m - self.q + 1 - self.q * allowed, m + allowed
+            at = np.array(at)
+            left, right = at[: max(0, len(at) - need + 1)], at[need - 1 :] + self.q
+            near = right - left <= longest
             best = None
-            for s in starts.tolist():
-                edits = edit_distance(ws, ids[s : s + m].tolist())
+            for start, end in _merged(np.maximum(right[near] - longest, 0), left[near] + longest):
+                edits, s, size = closest_stretch(ws, ids[start:end].tolist())
                 if edits <= allowed and (best is None or edits < best[3]):
-                    best = (item, s, min(m, len(ids) - s), edits, 1 - edits / m)
+                    best = (item, start + s, size, edits, 1 - edits / m)
             if best:
                 found.append(best)
         return found

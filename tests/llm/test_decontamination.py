@@ -79,6 +79,33 @@ def test_substitutions_up_to_the_limit():
     assert _copies(_substituted) == {50: 1, 100: 1, 200: 1}
 
 
+def _deleted(rng, item, edits):
+    spots = set(rng.sample(range(len(item)), edits))
+    return [w for i, w in enumerate(item) if i not in spots]
+
+
+def _inserted(rng, item, edits):
+    out = list(item)
+    for _ in range(edits):
+        out.insert(rng.randrange(1, len(out)), "added")
+    return out
+
+
+def test_missing_and_added_words_up_to_the_limit():
+    assert _copies(_deleted) == {50: 1, 100: 1, 200: 1}
+    assert _copies(_inserted) == {50: 1, 100: 1, 200: 1}
+
+
+def test_closest_stretch():
+    rng = random.Random(3)
+    for _ in range(150):
+        item, text = ([rng.randrange(4) for _ in range(rng.randint(1, 12))] for _ in "ab")
+        edits, start, size = dc.closest_stretch(item, text)
+        every = [_slow_distance(item, text[i:j]) for i in range(len(text)) for j in range(i, len(text) + 1)]
+        if edits < len(item):
+            assert edits == min(every) == _slow_distance(item, text[start : start + size])
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b c"), (3, "x a b c"), (3, "x a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "A b, c"), (1, "A b, c"), (2, None), (None, "x a"), (3, "..")], "item_id long, text string")
