@@ -138,9 +138,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     base = found.select("id", "text_hash", spans.cast("array<struct<start:int,rank:int,end:int>>").alias("spans"))
     if together.isEmpty():
         return base.withColumnRenamed("id", id_col)
-    frequency = _document_frequency(rows.where("text is not null"), together.select("term").distinct())
+    distinct = rows.where("text is not null").select("text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["text_hash"])
+    frequency = _document_frequency(distinct, together.select("term").distinct())
     entities = near.groupBy("entity").agg(F.countDistinct("text_hash").alias("entity_texts"))
-    total = F.lit(float(max(2, found.count())))
+    total = F.lit(float(max(2, found.select("text_hash").distinct().count())))
     information = F.log(total / F.col("entity_texts"))
     mutual = F.log(total * F.col("both") / (F.col("texts") * F.col("entity_texts")))
     telling = together.join(frequency, "term").join(entities, "entity").where(mutual >= disclosure * information).select("entity", "term")

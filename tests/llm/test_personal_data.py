@@ -72,6 +72,14 @@ def test_terms_that_disclose(spark):
         assert clean[i] == text.replace("Quintilla writes from q7@example.org", "   <email>")
 
 
+def test_copies_hide_no_terms(spark):
+    rows = _corpus()
+    rows += [(1000 + i, rows[20][1]) for i in range(600)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    named = {r.doc_id for r in found.collect() if any(s["rank"] == 4 for s in r.spans)}
+    assert named == {i for i, text in rows if "Quintilla" in text}
+
+
 def test_removal_keeps_rows(spark):
     rows = [(1, None), (None, "call +1 (017) 555-7713 é"), (2, "a@b.cd 1.2.3.4"), (2, "a@b.cd 1.2.3.4"), (3, "clean")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
