@@ -72,6 +72,23 @@ def test_terms_that_disclose(spark):
         assert clean[i] == text.replace("Quintilla writes from q7@example.org", "   <email>")
 
 
+def test_disclosing_terms_go_everywhere(spark):
+    far = " ".join(f"filler{chr(97 + i)}" for i in range(20))
+    rows = [(i, text.replace("from q7@", f"from {far} q7@") if i == 40 else text) for i, text in _corpus()]
+    rows += [(1000, f"q7@example.org {far} {far} QUINTILLA, é😀 quintilla"), (1001, "Only Quintilla, no address")]
+    clean = {r.doc_id: r.text for r in pii.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not [i for i, text in clean.items() if "quintilla" in text.lower()]
+    assert clean[1000] == f"<email> {far} {far} , é😀 "
+    assert clean[1001] == "Only , no address"
+
+
+def test_terms_far_from_their_entity(spark):
+    rows = [(i, text.replace("Quintilla", "").replace("wordaa", "")) for i, text in _corpus()]
+    rows = [(i, f"Quintilla {text}" if i % 20 == 0 else text) for i, text in rows]
+    clean = pii.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not [r.doc_id for r in clean if "Quintilla" in r.text]
+
+
 def test_copies_hide_no_terms(spark):
     rows = _corpus()
     rows += [(1000 + i, rows[20][1]) for i in range(600)]
