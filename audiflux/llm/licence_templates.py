@@ -1,5 +1,8 @@
 """Texts of common licences and of the notices that refer to them, as
-(licence, text).  The texts are quoted from the licences."""
+(licence, text).  The texts are quoted from the licences; long ones are in the
+folder `licences`, one file each."""
+
+from pathlib import Path
 
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -47,3 +50,5 @@ MPL was not distributed with this file, You can obtain one at http://mozilla.org
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+
+TEMPLATES += [(f.stem, f.read_text(encoding="utf-8")) for f in sorted((Path(__file__).parent / "licences").glob("*.txt"))]

@@ -2,27 +2,58 @@
 
 import random
 import re
+from functools import cache
 
 from audiflux.llm.licence_scan import scan_licences
 from audiflux.llm.licence_templates import TEMPLATES
 
 
+@cache
 def _words(text):
     return [w for w in re.split(r"[\W_]+", text.lower()) if w]
 
 
+@cache
 def _bigrams(text):
     words = _words(text)
     return frozenset(zip(words, words[1:], strict=False))
 
 
+def _stretches(text, template):
+    """Dense stretches, found with a plain loop."""
+    words, size = _words(text), len(_words(template)) - 1
+    wanted = _bigrams(template)
+    need = len(wanted) * 0.8 / 1.2 - 1e-9
+    if len(wanted & _bigrams(text)) < need:
+        return []
+    out, start, end, hits, total, peak = [], 0, 0, 0, 0.0, 0.0
+    for i, pair in enumerate([*zip(words, words[1:], strict=False), None]):
+        shared = pair in wanted
+        fallen = not shared and (total - 0.8 < 0 or total - 0.8 < peak - len(wanted) * (2 - 2 * 0.8))
+        if pair is None or hits >= size or fallen:
+            if hits >= need:
+                out.append(" ".join(words[start : end + 1]))
+            hits, total, peak = 0, 0.0, 0.0
+        if shared:
+            start = start if hits else i
+            hits, total = hits + 1, total + (2 - 0.8)
+            if total >= peak:
+                peak, end = total, i + 1
+        elif hits:
+            total -= 0.8
+    return out
+
+
 def _expected(rows):
     best = {}
     for d, text in rows:
-        for passage in {*re.split(r"\n", text or ""), *re.split(r"\r?\n\s*\n", text or ""), text or ""}:
+        dense = {p for _, template in TEMPLATES for p in _stretches(text or "", template)}
+        for passage in {*re.split(r"\n", text or ""), *re.split(r"\r?\n\s*\n", text or ""), text or "", *dense}:
             a = _bigrams(passage)
             for name, template in TEMPLATES:
                 b = _bigrams(template)
+                if 3 * min(len(a), len(b)) < 1.99 * max(len(a), len(b)):  # too unlike in size for 0.8
+                    continue
                 dice = 2 * len(a & b) / (len(a) + len(b))
                 x, y = sorted((len(_words(passage)), len(_words(template))))
                 if dice >= 0.8 and y <= 1.5 * x:
@@ -45,3 +76,13 @@ def test_against_all_templates(spark):
     assert got == _expected(rows)
     assert len(got) > 100
     assert scan_licences(docs.limit(0)).collect() == []
+
+
+def test_licences_inside_documents(spark):
+    texts = dict(TEMPLATES[::-1]) | {n: t for n, t in TEMPLATES if len(t) > 400}
+    code = "\n".join(f"value{i} = compute{i}(left{i}, right{i})" for i in range(60))
+    rows = [(n, t.replace(". ", ".\n\n") + "\n\n" + code) for n, t in texts.items() if len(t) > 400]
+    rows += [("notice", "We wrote this tool for our own use and it is released under the MIT License, so take it and share it with others.")]
+    found = {(r.doc_id, r.licence) for r in scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {("notice", "MIT")} | {(n, n) for n, _ in rows[:-1]} <= found
+    assert {"MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= {n for n, _ in rows}
