@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiflux.operators.aggregate import invert_distinct
-from audiflux.operators.segment_files import dated_lines, latest_exports, split_lines, validate_lines
+from audiflux.operators.segment_files import dated_lines, latest_exports, validate_lines
 from audiflux.operators.timed import export_changes
 from audiflux.schemas import SEGMENT
 from audiflux.session import require_checkpoint_dir, work_folder
@@ -45,8 +45,6 @@ def rebuild_visitors_from_exports(spark: SparkSession, tables_dir: str, table_ro
 def segment_export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment and export day (the dt= folder of its file): visitors
     exported, added and removed since the segment's previous export.  Only
-    lines that pass validation count."""
-    lines = read_table(spark, tables_dir, "segment_lines", ["path", "line"])
-    good, _ = split_lines(lines)
-    day = F.to_date(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1))
-    return export_changes(good.select("id", "visitorIds", day.alias("export_day")))
+    valid lines that lie in a single export day count."""
+    lines = dated_lines(read_table(spark, tables_dir, "segment_lines", ["path", "line"]))
+    return export_changes(lines.where(F.col("reason").isNull()).select("id", "visitorIds", "export_day"))

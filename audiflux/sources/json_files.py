@@ -49,6 +49,10 @@ def json_stream_scan_timed(
     return json_stream_scan(spark, path, schema, max_files_per_trigger, **options)
 
 
+#: Spark's parser otherwise takes single quotes and numbers such as NaN, which JSON lacks.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def clean_line(line: Column) -> Column:
     """Drop one leading U+FEFF and one trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\\x{FEFF}", ""), "\\r$", "")
@@ -69,7 +73,7 @@ def one_object(text: Column, kind: str) -> Column:
         return F.when((F.size(items) == 2) & ended, F.get(items, F.lit(0)))
 
     item = kind if kind == "variant" else f"struct<{kind},_end:boolean>"
-    return F.when(is_object, F.get(F.transform(F.array(F.from_json(whole, f"array<{item}>")), first), F.lit(0)))
+    return F.when(is_object, F.get(F.transform(F.array(F.from_json(whole, f"array<{item}>", STRICT)), first), F.lit(0)))
 
 
 def parse_lines(lines: DataFrame, schema: StructType = SEGMENT, line_col: str = "line") -> DataFrame:

@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from audiflux.operators.messages import parse_records, validate
+from audiflux.operators.messages import failing, parse_records
 from audiflux.operators.segment_files import validate_lines, with_checks
 from audiflux.sources.json_files import parse_lines
 
 GOOD = '{"id": "s", "visitorIds": ["a", "b"]}'
-# made up: objects with something behind or before them
-BAD = [GOOD + GOOD, GOOD + ",", GOOD + "] x}", GOOD + ',{"id": "t"}', GOOD + "]", "[" + GOOD + "]", '"x"', "7", GOOD + " {}", GOOD[:-1], ',' + GOOD]
+# made up: text that only a lenient parser accepts, and objects with something behind or before them
+BAD = ["{'id': 's', 'visitorIds': ['a']}", '{"id": "s", "visitorIds": ["a"], "n": NaN}', '{"id": "s", "visitorIds": ["a"], "n": -Infinity}', GOOD + GOOD, GOOD + ",", GOOD + "] x}", GOOD + ',{"id": "t"}', GOOD + "]", "[" + GOOD + "]", '"x"', "7", GOOD + " {}", GOOD[:-1], ',' + GOOD]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -26,12 +26,12 @@ def test_segment_lines(spark, ansi):
 
 def test_message_values(spark):
     good = '{"id": "r", "body": {"header": "h", "footers": ["f"]}}'
-    values = [good, good + good, good + ",", good + "] x}", good + ',"end"', "[]"]
+    values = [good, good + good, good + ",", good + "] x}", good + ',"end"', "[]", "{'id': 'r'}", '{"id": "r", "n": NaN}']
     raw = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "offset long, v string").select(
         F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"),
         F.lit("k").cast("binary").alias("key"), F.col("v").cast("binary").alias("value"))
     assert [(r.offset, r.record_id, r.footers) for r in parse_records(raw).collect()] == [(0, "r", ["f"])]
-    assert {(r.offset, r.reason) for r in validate(raw).collect()} == {(n, "not_json") for n in range(1, len(values))}
+    assert {(r.offset, r.reason) for r in failing(raw).collect()} == {(n, "not_json") for n in range(1, len(values))}
 
 
 def test_line_over_128_mib(spark):

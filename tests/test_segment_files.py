@@ -121,3 +121,12 @@ def test_segment_export_changes(spark, data_dir, folder):
     got = [(r.id, r.export_day.isoformat(), r.visitors, r.added, r.removed)
            for r in segment_export_changes(spark, tables).collect()]
     assert_same_rows(got, expected, "export changes")
+
+
+def test_export_changes_skip_lines_without_an_export_day(spark, tmp_dir):
+    line = '{"id": "s", "visitorIds": ["v"]}'
+    rows = [("x/a.jsonl", line), ("dt=2025-13-40/a.jsonl", line), ("dt=2025-03-04/a.jsonl", line)]
+    spark.createDataFrame(rows, "path STRING, line STRING").write.parquet(f"{tmp_dir}/segment_lines.parquet")
+    from audiflux.plans.segment_files import segment_export_changes
+
+    assert [str(r.export_day) for r in segment_export_changes(spark, tmp_dir).collect()] == ["2025-03-04"]
