@@ -64,6 +64,16 @@ def main(argv=None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger-seconds", type=float, default=60)
 
+    p = sub.add_parser("stream-membership-changes", help="publish who entered or left each segment")
+    p.add_argument("--input", required=True)
+    p.add_argument("--topic", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--servers", help="broker addresses")
+    p.add_argument("--format", default="kafka", choices=["kafka", "parquet"])
+    p.add_argument("--path", help="with --format parquet: the folder standing in for the topic")
+    p.add_argument("--trigger-seconds", type=float, default=60)
+    p.add_argument("--once", action="store_true", help="stop when the files present are done")
+
     p = sub.add_parser("rebuild-visitors", help="visitor table from each segment's latest export")
     p.add_argument("--tables", required=True, help="folder holding segment_lines.parquet")
     p.add_argument("--output", required=True, help="visitor table, replaced as a whole")
@@ -114,6 +124,11 @@ def main(argv=None) -> None:
 
         q = archive_messages(spark, a.servers, a.topics.split(","), a.output, a.checkpoint, a.starting_offsets,
                              a.trigger_seconds)
+    elif a.job == "stream-membership-changes":
+        from audiflux.streaming.changes import stream_membership_changes
+
+        q = stream_membership_changes(spark, a.input, a.servers, a.topic, a.checkpoint, trigger_seconds=a.trigger_seconds,
+                                      available_now=a.once, fmt=a.format, path=a.path)
     else:
         from audiflux.streaming.segments import land_segment_files
 

@@ -42,6 +42,14 @@ VISITOR = StructType([
     StructField("segmentIds", IDS, True),
 ])
 
+# A visitor who entered or left a segment with the snapshot of that time.
+MEMBERSHIP_CHANGE = StructType([
+    StructField("id", StringType(), True),
+    StructField("visitorId", StringType(), True),
+    StructField("timestamp", TimestampType(), True),
+    StructField("change", StringType(), True),
+])
+
 # The columns a message topic source yields.
 RAW_MESSAGE = StructType([
     StructField("key", BinaryType(), True),

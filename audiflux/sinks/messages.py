@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiflux.schemas import RAW_MESSAGE
+from audiflux.streaming.common import batch_writer, start_stream
 
 
 def _as_topic_rows(messages: DataFrame, topic: str, partitions: int) -> DataFrame:
@@ -57,18 +58,17 @@ def message_publish_stream(
     path: str | None = None,
     partitions: int = 12,
     trigger_seconds: float | None = None,
+    available_now: bool = False,
     options: dict | None = None,
 ):
-    """Send a stream of (key, value) rows to `topic`; returns the query."""
+    """Send a stream of (key, value) rows to `topic`; returns the query.  In
+    the Parquet stand-in each micro-batch has a folder of its own, replaced if
+    the batch is retried, and offsets count anew in each."""
     if fmt == "kafka":
-        w = (messages.select("key", "value")
-             .writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-             .option("topic", topic).options(**(options or {})))
-    elif fmt == "parquet" and path:
-        w = _as_topic_rows(messages, topic, partitions).writeStream.format("parquet").option("path", path)
-    else:
+        return start_stream(messages.select("key", "value"), "kafka", None, checkpoint, "append", trigger_seconds, available_now,
+                            options={"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})})
+    if fmt != "parquet" or not path:
         raise ValueError("fmt must be 'kafka', or 'parquet' with a path")
-    w = w.option("checkpointLocation", checkpoint)
-    if trigger_seconds:
-        w = w.trigger(processingTime=f"{trigger_seconds} seconds")
-    return w.start()
+    append = batch_writer(path)
+    return start_stream(messages, lambda batch, batch_id: append(_as_topic_rows(batch, topic, partitions), batch_id),
+                        None, checkpoint, "append", trigger_seconds, available_now)
