@@ -92,7 +92,7 @@ def batch_writer(path: str, fmt: str = "parquet", partition_by=None) -> Callable
     same path without touching what is there."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = _query_folder(batch.sparkSession, path.rstrip("/"))
+        folder = query_folder(batch.sparkSession, path.rstrip("/"))
         w = batch.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
@@ -101,7 +101,7 @@ def batch_writer(path: str, fmt: str = "parquet", partition_by=None) -> Callable
     return write
 
 
-def _query_folder(spark: SparkSession, root: str) -> str:
+def query_folder(spark: SparkSession, root: str) -> str:
     """The folder of the query at work: the one it has, or a new one that sorts after all others."""
     query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
     if path_exists(spark, root):
@@ -120,10 +120,12 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return r.load(path)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order: tuple[str, ...] = ("query", "batch")) -> DataFrame:
+def latest_per_key(updates: DataFrame, keys: list[str], order: tuple[str, ...] = ("query", "batch"),
+                   keep_order: bool = False) -> DataFrame:
     """The last emitted row per key from an update log (null keys group
-    together).  `max_by` combines map-side, so hot keys stay cheap."""
-    cols = [c for c in updates.columns if c not in keys and c not in order]
+    together), with the columns of `order` if `keep_order`.  `max_by` combines
+    map-side, so hot keys stay cheap."""
+    cols = [c for c in updates.columns if c not in keys and (keep_order or c not in order)]
     return (
         updates.groupBy(*keys)
         .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
@@ -131,13 +133,6 @@ def latest_per_key(updates: DataFrame, keys: list[str], order: tuple[str, ...] =
     )
 
 
-def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function for update-mode results: each batch's changed
-    rows are kept in a folder of their own; `latest_per_key` restores the
-    current state."""
-    return batch_writer(path)
-
-
 def console_sink(stream: DataFrame, trigger_seconds: float | None = 1, checkpoint: str | None = None,
                  output_mode: str = "append") -> StreamingQuery:
     """Print a preview of each micro-batch."""
@@ -148,8 +143,8 @@ __all__ = [
     "batch_writer",
     "console_sink",
     "latest_per_key",
+    "query_folder",
     "read_batches",
     "start_stream",
-    "update_log_sink",
     "with_trigger",
 ]

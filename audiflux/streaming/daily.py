@@ -27,9 +27,11 @@ from audiflux.session import path_exists
 from audiflux.sinks.csv import WRITE_OPTIONS
 from audiflux.sources.json_files import json_stream_scan
 from audiflux.streaming.common import PROMPT_WATERMARK, batch_writer, start_stream
+from audiflux.streaming.latest import latest_rows_writer
 
 WINDOW = "1 day"
 DELAY = "10 seconds"
+DAY_KEYS = ["visitorId", "window_start"]
 
 
 def watermark_late_data(stream: DataFrame, time_col: str = "timestamp", delay: str = DELAY) -> DataFrame:
@@ -102,10 +104,11 @@ def daily_visitor_updates(
 ) -> StreamingQuery:
     """Daily inversion in update mode: after every micro-batch, each changed
     (visitor, day) is written again with its whole current list, under
-    `updates_path`."""
+    `updates_path`.  These files are kept; `read_latest` finds the current lists."""
     stream = timed_source(spark, input_path, max_files_per_trigger, **(reader_options or {}))
     out = daily_inversion(stream, size, delay)
-    return start_stream(out, batch_writer(updates_path), None, checkpoint, "update", trigger_seconds, available_now,
+    sink = latest_rows_writer(updates_path, DAY_KEYS, keep_batches=True)
+    return start_stream(out, sink, None, checkpoint, "update", trigger_seconds, available_now,
                         session_options=PROMPT_WATERMARK)
 
 

@@ -17,6 +17,7 @@ from audiflux.operators.segment_files import split_lines
 from audiflux.schemas import SEGMENT, TIMED_ARRIVAL, TIMED_SEGMENT
 from audiflux.sources.json_files import json_stream_scan, read_json_lines_stream
 from audiflux.streaming.common import batch_writer, start_stream
+from audiflux.streaming.latest import latest_rows_writer
 
 
 def stream_segments(
@@ -125,7 +126,8 @@ def stream_visitor_lists(
     reader_options: dict | None = None,
 ) -> StreamingQuery:
     """Keep running per-visitor segment sets, never evicted; each
-    micro-batch's changed lists are written under `updates_path/batch=<id>`."""
+    micro-batch's changed lists go to `updates_path`, where `read_latest`
+    finds the current ones."""
     stream = json_stream_scan(spark, input_path, TIMED_SEGMENT, max_files_per_trigger, **(reader_options or {}))
-    return start_stream(running_visitor_lists(stream), batch_writer(updates_path), None, checkpoint, "update",
-                        trigger_seconds, available_now)
+    return start_stream(running_visitor_lists(stream), latest_rows_writer(updates_path, ["visitorId"]), None, checkpoint,
+                        "update", trigger_seconds, available_now)

@@ -20,9 +20,14 @@ from audiflux.operators.messages import parse_object, parse_records, with_parsed
 from audiflux.sinks.tables import replace_table
 from audiflux.sources.messages import message_stream_scan
 from audiflux.streaming.common import batch_writer, start_stream
+from audiflux.streaming.latest import latest_rows_writer
 
 ARCHIVE_SCHEMA = "value STRING, key STRING"
 
+#: What identifies a row of the running counts, for `read_latest`.
+COUNT_KEYS = ["key"]
+WINDOW_KEYS = ["key", "window_start"]
+
 
 def archive_messages(
     spark: SparkSession,
@@ -89,10 +94,11 @@ def count_by_key(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running message count per decoded key, kept for the life of the
-    query; each micro-batch's updated counts go to `updates_path`."""
+    query; each micro-batch's updated counts go to `updates_path`,
+    where `read_latest` finds the current ones."""
     raw = message_stream_scan(spark, servers, topics, starting_offsets, fmt, source_path, max_files_per_trigger)
     counts = raw.groupBy(decode_utf8("key").alias("key")).count()
-    return start_stream(counts, batch_writer(updates_path), None, checkpoint, "update", trigger_seconds, available_now)
+    return start_stream(counts, latest_rows_writer(updates_path, COUNT_KEYS), None, checkpoint, "update", trigger_seconds, available_now)
 
 
 def messages_per_key_window(
@@ -122,7 +128,8 @@ def messages_per_key_window(
     )
     out = agg.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "messages", "bytes")
-    return start_stream(out, batch_writer(updates_path), None, checkpoint, "update", trigger_seconds, available_now)
+    return start_stream(out, latest_rows_writer(updates_path, WINDOW_KEYS), None, checkpoint, "update", trigger_seconds,
+                        available_now)
 
 
 def _records_writer(table_path: str, quarantine_path: str):

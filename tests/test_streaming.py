@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from audiflux.schemas import RAW_MESSAGE
 from audiflux.streaming import daily, segments, topics
-from audiflux.streaming.common import latest_per_key, read_batches
+from audiflux.streaming.latest import read_latest
 
 TS = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
@@ -48,7 +48,7 @@ def test_daily_watermark_timeline(spark, tmp_dir):
     got = sorted((r.visitorId, r.window_start.date().isoformat(), tuple(r.segmentIds))
                  for r in spark.read.parquet(out).collect())
     assert got == [("v1", "2024-01-01", ("s1", "s3")), ("v2", "2024-01-01", ("s1",))]
-    last = latest_per_key(read_batches(spark, upd), ["visitorId", "window_start"]).collect()
+    last = read_latest(spark, upd, ["visitorId", "window_start"]).collect()
     got_upd = sorted((r.visitorId, r.window_start.date().isoformat(), tuple(r.segmentIds)) for r in last)
     assert got_upd == [("v1", "2024-01-01", ("s1", "s3")), ("v1", "2024-01-02", ("s2",)),
                        ("v2", "2024-01-01", ("s1",)), ("v2", "2024-01-02", ("s4",))]
@@ -89,7 +89,7 @@ def test_keyed_archive_layout_and_restart(spark, tmp_dir):
     counts = os.path.join(tmp_dir, "counts")
     topics.count_by_key(spark, None, ["t"], counts, os.path.join(tmp_dir, "ck2"), fmt="parquet", source_path=src,
                         starting_offsets="earliest", available_now=True).awaitTermination()
-    got = {r.key: r["count"] for r in latest_per_key(read_batches(spark, counts), ["key"]).collect()}
+    got = {r.key: r["count"] for r in read_latest(spark, counts, ["key"]).collect()}
     assert got == {"account_0": 2, "account_1": 1, None: 1, "": 1, "a/b=c": 1, "007": 1}
 
 
