@@ -3,10 +3,9 @@ objects made from segments and messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiflux.functions.records import encode_json
 from audiflux.functions.text import decode_utf8, percent_encode
 from audiflux.operators.messages import _vtype, parse_object, with_parsed
 
@@ -45,20 +44,33 @@ def resolve_objects(rows: DataFrame, key: str = "object_key", body: str = "body"
     return stored, rejected
 
 
-def segment_objects(segments: DataFrame, prefix: str = "segments/") -> DataFrame:
-    """One object per non-null segment id: its distinct non-null visitors,
-    sorted, as {"id", "visitorIds"}, named prefix + percent-encoded id + '.json'."""
-    per = (
-        segments.where(F.col("id").isNotNull())
-        .select("id", F.explode_outer("visitorIds").alias("v"))
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set("v")).alias("visitorIds"))
-    )
-    return per.select(
-        F.concat(F.lit(prefix), percent_encode("id"), F.lit(".json")).alias("key"),
-        encode_json(F.struct("id", "visitorIds")).alias("value"),
+def segment_object_parts(segments: DataFrame, prefix: str = "segments/", part_size: int = 50_000) -> DataFrame:
+    """(key, part, value): the pieces, in order, of one JSON object per non-null
+    segment id, {"id", "visitorIds"} with its distinct non-null visitors, sorted,
+    named prefix + percent-encoded id + '.json'.
+
+    Visitors are sorted across the cluster by (segment, visitor) and cut into
+    parts of at most `part_size`, so no task holds the list of a large segment."""
+    named = segments.where(F.col("id").isNotNull())
+    visitors = named.select("id", F.explode("visitorIds").alias("v")).where(F.col("v").isNotNull()).distinct()
+    ordered = visitors.repartitionByRange("id", "v").sortWithinPartitions("id", "v")
+    parts = (
+        ordered.withColumn("part", F.floor(F.monotonically_increasing_id() / part_size))
+        .groupBy("id", "part").agg(F.sort_array(F.collect_list("v")).alias("vs"))
+        .withColumn("first", F.row_number().over(Window.partitionBy("id").orderBy("part")) == 1)
     )
 
+    def items(values: Column) -> Column:
+        return F.regexp_replace(F.to_json(values), r"^\[|\]$", "")
+
+    ends = named.select("id").distinct().select("id", F.explode(F.array(
+        F.struct(F.lit(-1).cast("long").alias("part"),
+                 F.concat(F.lit('{"id":'), items(F.array("id")), F.lit(',"visitorIds":[')).alias("value")),
+        F.struct(F.lit(2**63 - 1).alias("part"), F.lit("]}").alias("value")))).alias("e")).select("id", "e.*")
+    body = parts.select("id", "part", F.concat(F.when(F.col("first"), "").otherwise(","), items(F.col("vs"))).alias("value"))
+    name = F.concat(F.lit(prefix), percent_encode("id"), F.lit(".json"))
+    return ends.unionByName(body).select(name.alias("key"), "part", "value")
+
 
 def message_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(objects named encoded-key/encoded-id.json holding the message text,

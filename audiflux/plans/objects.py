@@ -22,7 +22,8 @@ def store_objects(spark: SparkSession, tables_dir: str, base_uri: str, quarantin
 
 def store_segment_objects(spark: SparkSession, tables_dir: str, base_uri: str) -> DataFrame:
     """Store one JSON object of distinct visitors per segment."""
-    object_sink(ops.segment_objects(read_table(spark, tables_dir, "segment_lists", ["id", "visitorIds"])), base_uri)
+    parts = ops.segment_object_parts(read_table(spark, tables_dir, "segment_lists", ["id", "visitorIds"]))
+    object_sink(parts, base_uri, part_col="part")
     return list_objects(spark, base_uri).select("object_key", "body")
 
 

@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from audiflux.operators.objects import segment_object_parts
 from audiflux.plans import objects, sql_statement
-from audiflux.sinks.objects import local_name, object_name
+from audiflux.schemas import SEGMENT
+from audiflux.sinks.objects import list_objects, local_name, object_name, object_sink
 from audiflux.sinks.tables import read_current
 from tests import record_rules as R
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, norm, rows_of
@@ -76,3 +78,23 @@ def test_local_layout_round_trips(parts):
     local = local_name(key)
     assert all(len(c.encode("utf-8")) <= 255 for c in local.split("/"))
     assert object_name(local) == key
+
+
+def test_large_segments_are_written_in_parts(spark, tmp_dir):
+    rows = [("big", [f"v{n:03d}" for n in range(99, -1, -1)] + ["v007", None]), ("big", ["v100", 'q"[x]']), ("e", []), ("n", None),
+            ("[odd]", ["[", "]"]), (None, ["z"])]
+    parts = segment_object_parts(spark.createDataFrame(rows, SEGMENT), part_size=7)
+    lists = parts.where("part >= 0 AND value <> ']}'").selectExpr("size(from_json('[' || ltrim(',', value) || ']', 'array<string>')) AS n")
+    assert lists.agg({"n": "max"}).first()[0] <= 7
+    object_sink(parts, f"{tmp_dir}/o", part_col="part")
+    got = {k: json.loads(b) for k, _, b in rows_of(list_objects(spark, f"{tmp_dir}/o"))}
+    big = sorted([f"v{n:03d}" for n in range(101)] + ['q"[x]'])
+    want = {"big": big, "e": [], "n": [], "[odd]": ["[", "]"]}
+    assert got == {f"segments/{_pe(i)}.json": {"id": i, "visitorIds": vs} for i, vs in want.items()}
+
+
+def test_removed_objects_are_not_listed(spark, tmp_dir):
+    object_sink(spark.createDataFrame([("_x", "1"), (".y", "2"), ("z", "3")], "key STRING, value STRING"), f"{tmp_dir}/o")
+    os.remove(f"{tmp_dir}/o/z")
+    object_sink(spark.createDataFrame([("_x", "4")], "key STRING, value STRING"), f"{tmp_dir}/o")
+    assert sorted(rows_of(list_objects(spark, f"{tmp_dir}/o"))) == [(".y", 1, "2"), ("_x", 1, "4")]
