@@ -1,159 +1,170 @@
-"""Exact segment-pair statistics without emitting every pair of segments
-that share a busy visitor.
+"""Exact statistics of segment pairs, found through their rarer visitors.
 
-Visitors are split by degree (the number of segments holding them).
-Light visitors (degree <= `heavy_degree`) are self-joined, which emits at
-most heavy_degree rows per membership.  Heavy visitors, at most
-memberships / heavy_degree of them, enter as each segment's small sorted
-array of heavy members; segments with the same array form a class, and
-only pairs of classes are enumerated.  Then
-
-    shared(a, b) = light(a, b) + |heavy(a) & heavy(b)|
-
-is exact for every pair with a light overlap, and pairs that share only
-heavy visitors are expanded from class pairs only when every expanded pair
-belongs in the result (overlap and containment), or only for the few
-smallest ids a top-k can still use (co-occurrence)."""
+Pairs are found where segments meet at a visitor, so a busy visitor would bring
+together every pair of the segments that hold it.  Each segment's most common
+visitors are therefore left out of the search, as many as a wanted pair can
+spare: of n shared visitors, at least one lies outside any n - 1.  They are
+looked up afterwards, for the pairs found.  The segments of a busy visitor that
+is still needed are cut into blocks, and every two blocks meet in a group of
+their own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from audiflux.operators.membership import membership_pairs
-from audiflux.session import require_checkpoint_dir
-
-HEAVY_DEGREE = 1000
-SALTS = 64
-
-
-class PairBasis:
-    """The shared pieces of all pair statistics over one segment table."""
-
-    def __init__(self, segments: DataFrame, heavy_degree: int = HEAVY_DEGREE):
-        # The distinct memberships, the light pairs and the heavy sets feed
-        # several branches; each is written once to the session's checkpoint
-        # folder instead of being recomputed from the exports per branch.
-        require_checkpoint_dir(segments.sparkSession)
-        s = membership_pairs(segments, visitor="v", segment="seg").distinct().checkpoint()
-        # At most memberships / heavy_degree visitors are heavy; semi and anti
-        # joins against that set let adaptive execution broadcast it when it
-        # is small, instead of shuffling memberships by the skewed visitor key.
-        heavy_v = s.groupBy("v").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > heavy_degree).select("v")
-        self.sizes = s.groupBy("seg").agg(F.count(F.lit(1)).alias("n"))
-        light = s.join(heavy_v, "v", "left_anti")
-        heavy = s.join(heavy_v, "v", "left_semi")
-        # Heavy members per segment: a sorted array, at most |heavy visitors| long.
-        self.heavy_sets = heavy.groupBy("seg").agg(F.array_sort(F.collect_set("v")).alias("h")).checkpoint()
-        a, b = light.alias("a"), light.alias("b")
-        self.light_pairs = (
-            a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.seg") < F.col("b.seg")))
-            .groupBy(F.col("a.seg").alias("a"), F.col("b.seg").alias("b"))
-            .agg(F.count(F.lit(1)).alias("light"))
-            .checkpoint()
-        )
-        classes = self.heavy_sets.select("h").distinct()
-        x1 = classes.select(F.col("h").alias("h1"), F.explode("h").alias("v"))
-        x2 = classes.select(F.col("h").alias("h2"), F.explode("h").alias("v"))
-        self.class_pairs = (
-            x1.join(x2, "v").select("h1", "h2").distinct()
-            .withColumn("k", F.size(F.array_intersect("h1", "h2")))
-        )
-
-    def with_heavy(self, pairs: DataFrame) -> DataFrame:
-        """Exact shared counts for light pairs (a < b)."""
-        ha = self.heavy_sets.select(F.col("seg").alias("a"), F.col("h").alias("ha"))
-        hb = self.heavy_sets.select(F.col("seg").alias("b"), F.col("h").alias("hb"))
-        empty = F.array().cast("array<string>")
-        return (
-            pairs.join(ha, "a", "left").join(hb, "b", "left")
-            .select("a", "b", (F.col("light") + F.size(F.array_intersect(
-                F.coalesce("ha", empty), F.coalesce("hb", empty)))).alias("shared"))
-        )
-
-    def heavy_only_pairs(self, cond) -> DataFrame:
-        """(a, b, shared) with a < b for segment pairs with no light
-        overlap whose classes satisfy `cond(class_pairs)`."""
-        cp = self.class_pairs.where(cond)
-        ma = self.heavy_sets.select(F.col("seg").alias("a"), F.col("h").alias("h1"))
-        mb = self.heavy_sets.select(F.col("seg").alias("b"), F.col("h").alias("h2"))
-        pairs = cp.join(ma, "h1").join(mb, "h2").where(F.col("a") < F.col("b"))
-        return pairs.join(self.light_pairs.select("a", "b"), ["a", "b"], "left_anti").select(
-            "a", "b", F.col("k").alias("shared"))
-
-
-def segment_overlap(segments: DataFrame, min_shared: int = 5, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+from audiflux.session import work_folder
+from audiflux.sinks.tables import written
+
+#: Most segments of one visitor that meet in one group.
+BLOCK = 2000
+#: Visitors held by at most so many segments give the first estimate of a segment's best partners.
+RARE = 50
+#: Most common visitors of a segment that are looked up rather than searched.
+LOOKED_UP = 8
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """`df` written once to shared storage, for several later steps."""
+    return written(df, work_folder(df.sparkSession, "segment-pairs"))
+
+
+def _memberships(segments: DataFrame) -> DataFrame:
+    """Distinct (v, seg) with `degree`, the number of segments that hold v;
+    written once, since every step below reads it."""
+    held = membership_pairs(segments, visitor="v", segment="seg").distinct()
+    return _saved(held.join(held.groupBy("v").agg(F.count(F.lit(1)).alias("degree")), "v"))
+
+
+def _sizes(members: DataFrame, segment: str, size: str) -> DataFrame:
+    return members.groupBy(F.col("seg").alias(segment)).agg(F.count(F.lit(1)).alias(size))
+
+
+def _meetings(left: DataFrame, right: DataFrame, block: int) -> DataFrame:
+    """(a, b) for each visitor that segment a has in `left` and b in `right`."""
+    blocks = F.ceil(F.col("degree") / block).cast("int")
+
+    def cut(rows: DataFrame, segment: str, own: str, other: str) -> DataFrame:
+        return rows.select("v", F.col("seg").alias(segment), F.pmod(F.xxhash64("seg"), blocks).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other))
+
+    return cut(left, "a", "i", "j").join(cut(right, "b", "j", "i"), ["v", "i", "j"]).select("a", "b")
+
+
+def _counted(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def _look_up(pairs: DataFrame, visitors: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b, 1) for each of a's `visitors` that b has in `members`."""
+    return (
+        pairs.select("a", "b").join(visitors.select(F.col("seg").alias("a"), "v"), "a")
+        .join(members.select(F.col("seg").alias("b"), "v"), ["b", "v"])
+        .select("a", "b", F.lit(1).cast("long").alias("shared"))
+    )
+
+
+def _top_k(df: DataFrame, group: str, order, k: int) -> DataFrame:
+    """The first `k` rows per `group` by `order`, with their rank.  Spark keeps
+    only `k` rows per group of each task before it shuffles."""
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("rank") <= k)
+
+
+def _most_common(members: DataFrame, k: int) -> DataFrame:
+    """Each segment's `k` visitors held by most segments, with their rank."""
+    return _top_k(members, "seg", [F.desc("degree"), F.desc("v")], k)
+
+
+def segment_overlap(segments: DataFrame, min_shared: int = 5, block: int = BLOCK) -> DataFrame:
     """Pairs of segments sharing at least `min_shared` distinct visitors,
     with the shared count and Jaccard similarity."""
-    pb = PairBasis(segments, heavy_degree)
-    lit = pb.with_heavy(pb.light_pairs).where(F.col("shared") >= min_shared)
-    heavy_only = pb.heavy_only_pairs(F.col("k") >= min_shared)
-    both = lit.unionByName(heavy_only)
-    na = pb.sizes.select(F.col("seg").alias("a"), F.col("n").alias("na"))
-    nb = pb.sizes.select(F.col("seg").alias("b"), F.col("n").alias("nb"))
-    return both.join(na, "a").join(nb, "b").select(
-        F.col("a").alias("seg_a"),
-        F.col("b").alias("seg_b"),
-        F.col("shared").cast("long").alias("shared"),
-        (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"),
+    members = _memberships(segments)
+    sizes = _sizes(members, "seg", "n").where(F.col("n") >= min_shared)
+    members = members.join(sizes, "seg", "left_semi")
+    common = _saved(_most_common(members, min_shared - 1).drop("rank"))
+    searched = members.join(common, ["seg", "v"], "left_anti")
+    found = _saved(_counted(_meetings(searched, searched, block).where(F.col("a") < F.col("b"))))
+
+    visitor = F.struct("degree", "v")
+    lists = sizes.join(common.groupBy("seg").agg(F.collect_list(visitor).alias("c")), "seg", "left").select(
+        "seg", "n", F.coalesce("c", F.array().cast("array<struct<degree:bigint,v:string>>")).alias("c"))
+    la, lb = (lists.select(F.col("seg").alias(s), F.col("n").alias(f"n{s}"), F.col("c").alias(f"c{s}")) for s in "ab")
+
+    def open_in(other: str, own: str):
+        """Common visitors of one segment that the other may hold as a rarer one."""
+        return F.transform(F.filter(f"c{own}", lambda x: x < F.array_min(f"c{other}")),
+                           lambda x: F.struct(F.col(other).alias("seg"), x["v"].alias("v")))
+
+    pairs = (
+        found.join(la, "a").join(lb, "b")
+        .withColumn("shared", F.col("shared") + F.size(F.array_intersect("ca", "cb")))
+        .withColumn("open", F.concat(open_in("b", "a"), open_in("a", "b")))
+        .where(F.col("shared") + F.size("open") >= min_shared)
+        .select("a", "b", "na", "nb", "shared", F.explode_outer("open").alias("o"))
+        .select("a", "b", "na", "nb", "shared", "o.seg", "o.v")
+    )
+    shared = (
+        pairs.join(searched.select("seg", "v", F.lit(1).alias("held")), ["seg", "v"], "left")
+        .groupBy("a", "b", "na", "nb", "shared").agg(F.count("held").alias("held"))
+        .withColumn("shared", F.col("shared") + F.col("held")).where(F.col("shared") >= min_shared)
     )
+    return shared.select(F.col("a").alias("seg_a"), F.col("b").alias("seg_b"), "shared",
+                         (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"))
 
 
-def segment_containment(segments: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+def segment_containment(segments: DataFrame, block: int = BLOCK) -> DataFrame:
     """Ordered pairs (sub, super) of distinct segments where every visitor
-    of the non-empty sub is also in super.  A sub with a light visitor can
-    only sit inside segments it shares a light visitor with; a sub made of
-    heavy visitors only sits inside every segment whose heavy set contains
-    its own."""
-    pb = PairBasis(segments, heavy_degree)
-    lit = pb.with_heavy(pb.light_pairs)
-    both_ways = lit.unionByName(lit.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
-    na = pb.sizes.select(F.col("seg").alias("a"), F.col("n").alias("na"))
-    nb = pb.sizes.select(F.col("seg").alias("b"), F.col("n").alias("nb"))
-    from_light = both_ways.join(na, "a").where(F.col("shared") == F.col("na")).join(nb, "b")
-    heavy_only_sub = pb.heavy_sets.join(pb.sizes, "seg").where(F.size("h") == F.col("n"))
-    cp = pb.class_pairs.where(F.col("k") == F.size("h1"))
-    subs = heavy_only_sub.select(F.col("seg").alias("a"), F.col("h").alias("h1"), F.col("n").alias("na"))
-    sups = pb.heavy_sets.select(F.col("seg").alias("b"), F.col("h").alias("h2")).join(nb, "b")
-    from_heavy = cp.join(subs, "h1").join(sups, "h2").where(F.col("a") != F.col("b"))
-    cols = [F.col("a").alias("sub_id"), F.col("b").alias("super_id"),
-            F.col("na").cast("long").alias("sub_visitors"), F.col("nb").cast("long").alias("super_visitors")]
-    return from_light.select(*cols).unionByName(from_heavy.select(*cols))
-
-
-def _top_k(df: DataFrame, group: str, order, k: int, salts: int = SALTS) -> DataFrame:
-    """The first `k` rows per `group` by `order`, in two rounds (per group
-    and salt, then per group) so no task sorts a whole large group."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
-    w1 = Window.partitionBy(group, "_salt").orderBy(*order)
-    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(group).orderBy(*order)
-    return first.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
-
-
-def segment_cooccurrence_top(segments: DataFrame, k: int = 5, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
-    """For each segment, the `k` other segments sharing the most visitors
-    (ties by id).  Partners with a light overlap come with exact counts;
-    partners sharing only heavy visitors are, within a class pair, all
-    tied, so only the k + 1 smallest ids of each class can matter."""
-    pb = PairBasis(segments, heavy_degree)
-    lit = pb.with_heavy(pb.light_pairs)
-    exact = lit.unionByName(lit.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
-    members = pb.heavy_sets.select(F.col("seg").alias("b"), F.col("h").alias("h2"))
-    smallest = _top_k(members, "h2", [F.col("b")], k + 1).drop("rank")
-    per_class = (
-        pb.class_pairs.join(smallest, "h2")
-        .select(F.col("h1"), F.col("b"), F.col("k").alias("shared"))
-    )
-    best = _top_k(per_class, "h1", [F.desc("shared"), F.col("b")], k + 1).drop("rank")
-    tied = (
-        pb.heavy_sets.select(F.col("seg").alias("a"), F.col("h").alias("h1"))
-        .join(best, "h1").where(F.col("a") != F.col("b")).select("a", "b", "shared")
+    of the non-empty sub is also in super.
+
+    A super holds the sub's rarest visitor, so only the segments of that one are
+    compared: first by size and by 256 bits that the visitors set, then in full."""
+    members = _memberships(segments)
+    bit = F.pmod(F.xxhash64("v"), F.lit(256)).cast("int")
+    bits = [F.bit_or(F.when(F.floor(bit / 64) == w, F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)).otherwise(0)).alias(f"bits{w}")
+            for w in range(4)]
+    rarest = F.min(F.struct("degree", "v")).alias("rarest")
+    sketches = _saved(members.groupBy("seg").agg(F.count(F.lit(1)).alias("n"), rarest, *bits))
+    subs = sketches.select("seg", "rarest.v", "rarest.degree")
+    sub, sup = sketches.alias("sub"), sketches.alias("sup")
+    fits = F.col("sub.n") <= F.col("sup.n")
+    for w in range(4):
+        fits &= F.col(f"sub.bits{w}").bitwiseAND(F.bitwise_not(f"sup.bits{w}")) == 0
+    likely = _saved(
+        _meetings(subs, members, block).where(F.col("a") != F.col("b"))
+        .join(sub, F.col("a") == F.col("sub.seg")).join(sup, F.col("b") == F.col("sup.seg")).where(fits)
+        .select("a", "b", F.col("sub.n").alias("na"), F.col("sup.n").alias("nb"))
     )
-    cand = exact.unionByName(tied).groupBy("a", "b").agg(F.max("shared").alias("shared"))
-    top = _top_k(cand, "a", [F.desc("shared"), F.col("b")], k)
-    return top.select(
-        F.col("a").alias("id"), F.col("rank").cast("int").alias("rank"),
-        F.col("b").alias("other_id"), F.col("shared").cast("long").alias("shared"),
+    shared = _look_up(likely, members, members).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return likely.join(shared, ["a", "b"]).where(F.col("shared") == F.col("na")).select(
+        F.col("a").alias("sub_id"), F.col("b").alias("super_id"), F.col("na").alias("sub_visitors"), F.col("nb").alias("super_visitors"))
+
+
+def segment_cooccurrence_top(segments: DataFrame, k: int = 5, block: int = BLOCK, rare: int = RARE) -> DataFrame:
+    """For each segment, the `k` other segments sharing the most visitors
+    (ties by id).
+
+    Rare visitors alone show at least how many visitors the k-th best partner
+    shares, hence how many common visitors the search can leave out; one always
+    can be.  Partners that share only that one tie, so the smallest ids among its
+    segments suffice."""
+    members = _memberships(segments)
+    uncommon = members.where(F.col("degree") <= rare)
+    sure = _top_k(_counted(_meetings(uncommon, uncommon, block).where(F.col("a") != F.col("b"))), "a", [F.desc("shared"), F.col("b")], k)
+    spared = sure.where(F.col("rank") == k).select(
+        F.col("a").alias("seg"), F.least(F.greatest(F.col("shared") - 1, F.lit(1)), F.lit(LOOKED_UP)).alias("spared"))
+    common = _saved(
+        _most_common(members, LOOKED_UP).join(spared, "seg", "left")
+        .where(F.col("rank") <= F.coalesce("spared", F.lit(1))).select("seg", "v", "rank")
     )
+    searched = members.join(common, ["seg", "v"], "left_anti")
+    found = _saved(_counted(_meetings(searched, members, block).where(F.col("a") != F.col("b"))))
+    first = _top_k(members.select("v", F.col("seg").alias("b")), "v", [F.col("b")], k + 1).drop("rank")
+    tied = common.where(F.col("rank") == 1).select(F.col("seg").alias("a"), "v").join(first, "v").where(F.col("a") != F.col("b"))
+    bar = _top_k(found, "a", [F.desc("shared"), F.col("b")], k).where(F.col("rank") == k).select("a", F.col("shared").alias("bar"))
+    hopeful = found.join(bar, "a", "left").where(F.col("shared") + LOOKED_UP >= F.coalesce("bar", F.lit(0))).select("a", "b", "shared")
+    pairs = _saved(hopeful.unionByName(tied.select("a", "b", F.lit(0).cast("long").alias("shared")))
+                   .groupBy("a", "b").agg(F.max("shared").alias("shared")))
+    exact = pairs.unionByName(_look_up(pairs, common, members)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return _top_k(exact, "a", [F.desc("shared"), F.col("b")], k).select(
+        F.col("a").alias("id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("other_id"), "shared")

@@ -9,21 +9,21 @@ from audiflux.plans.audience import segment_lists
 
 
 def segment_overlap(spark: SparkSession, tables_dir: str, min_shared: int = 5,
-                    heavy_degree: int = pairs.HEAVY_DEGREE) -> DataFrame:
+                    block: int = pairs.BLOCK) -> DataFrame:
     """Segment pairs sharing at least `min_shared` visitors."""
-    return pairs.segment_overlap(segment_lists(spark, tables_dir), min_shared, heavy_degree)
+    return pairs.segment_overlap(segment_lists(spark, tables_dir), min_shared, block)
 
 
 def segment_cooccurrence_top5(spark: SparkSession, tables_dir: str,
-                              heavy_degree: int = pairs.HEAVY_DEGREE) -> DataFrame:
+                              block: int = pairs.BLOCK) -> DataFrame:
     """Each segment's five most overlapping other segments."""
-    return pairs.segment_cooccurrence_top(segment_lists(spark, tables_dir), 5, heavy_degree)
+    return pairs.segment_cooccurrence_top(segment_lists(spark, tables_dir), 5, block)
 
 
 def segment_containment(spark: SparkSession, tables_dir: str,
-                        heavy_degree: int = pairs.HEAVY_DEGREE) -> DataFrame:
+                        block: int = pairs.BLOCK) -> DataFrame:
     """Segments whose visitors all sit inside another segment."""
-    return pairs.segment_containment(segment_lists(spark, tables_dir), heavy_degree)
+    return pairs.segment_containment(segment_lists(spark, tables_dir), block)
 
 
 def similar_segments_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
-"""Segment-pair jobs against their SQL statements, with the default degree
-split and with a tiny one that routes the busy visitors through the
-heavy-visitor path."""
+"""Segment-pair jobs against their SQL statements, with the default block
+size and with a tiny one that cuts the segments of most visitors into blocks."""
 
 import os
 
@@ -14,8 +13,8 @@ JOBS = ["segment_overlap", "segment_cooccurrence_top5", "segment_containment"]
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("heavy_degree", [1000, 3])
-def test_pairs_match_sql(spark, data_dir, name, folder, heavy_degree):
+@pytest.mark.parametrize("block", [2000, 3])
+def test_pairs_match_sql(spark, data_dir, name, folder, block):
     tables = os.path.join(data_dir, folder)
-    df = getattr(pairs, name)(spark, tables, heavy_degree=heavy_degree)
-    assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}/{heavy_degree}")
+    df = getattr(pairs, name)(spark, tables, block=block)
+    assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}/{block}")

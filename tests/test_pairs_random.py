@@ -1,7 +1,8 @@
 """The segment-pair operators against brute force on random small tables,
-with a degree cap of 1 or 2 so that most visitors take the heavy-visitor
-path and many segments share heavy classes and tie."""
+with blocks of 1 or 2 segments and many ties, and on a table where all visitors
+are busy."""
 
+import random
 from collections import defaultdict
 from itertools import permutations
 
@@ -44,3 +45,21 @@ def test_pairs_match_brute_force(spark, rows, cap):
         ranked = sorted(((-n, b) for (x, b), n in shared.items() if x == a and n > 0))[:3]
         want_top += [(a, i + 1, b, -n) for i, (n, b) in enumerate(ranked)]
     assert sorted(tuple(r) for r in segment_cooccurrence_top(df, 3, cap).collect()) == sorted(want_top)
+
+
+def test_thousands_of_busy_visitors(spark):
+    """Every segment holds a good part of 3,000 visitors, each held by many segments."""
+    draw = random.Random(5)
+    rows = [(f"s{i:03d}", [f"v{n}" for n in range(3000) if draw.random() < (0.6 if n < 40 else share)])
+            for i, share in enumerate([0.002] * 30 + [0.05] * 40 + [0.5] * 30)]
+    rows += [("inner", rows[-1][1][:500]), ("twin", rows[-1][1])]
+    df = spark.createDataFrame(rows, SEGMENT)
+    sets = _sets(rows)
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in permutations(sets, 2)}
+    assert {tuple(r)[:3] for r in segment_overlap(df, 5, 16).collect()} == {(a, b, n) for (a, b), n in shared.items() if a < b and n >= 5}
+    assert {(r.sub_id, r.super_id) for r in segment_containment(df, 16).collect()} == {p for p, n in shared.items() if n == len(sets[p[0]])}
+    for rare in (30, 50):
+        got = {(r.id, r.rank): (r.other_id, r.shared) for r in segment_cooccurrence_top(df, 5, 16, rare).collect()}
+        want = {(a, i + 1): (b, -n) for a in sets
+                for i, (n, b) in enumerate(sorted((-shared[a, b], b) for b in sets if b != a and shared[a, b])[:5])}
+        assert got == want
