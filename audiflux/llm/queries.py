@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiflux.llm import (
+    collocations,
     decontamination,
     language_id,
     licence_scan,
@@ -114,3 +115,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scores = ngram_scores.score_texts(docs, ~held_out)
     return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's most strongly connected phrases of two and three words."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents", ["lang", "text"]))
