@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiflux.llm import (
+    chat_format,
     collocations,
+    conversation_repair,
     decontamination,
     language_id,
     licence_scan,
@@ -22,6 +24,7 @@ from audiflux.llm import (
     top_neighbours,
 )
 from audiflux.llm import personal_data as pii
+from audiflux.llm.conversations import joined
 from audiflux.session import require_checkpoint_dir
 from audiflux.sources.tables import read_table
 
@@ -120,3 +123,24 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's most strongly connected phrases of two and three words."""
     return collocations.collocations(read_table(spark, tables_dir, "documents", ["lang", "text"]))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """All conversations as formatted text, described by what can be read back from
+    it: their turns, and the texts that a model is to learn."""
+    read = chat_format.read_conversations(chat_format.format_conversations(conversations))
+    learned = F.array_join("learned", "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(joined("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def repaired_conversations(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, the cheapest edits that mend it, and a
+    checksum of the mended text."""
+    repaired = conversation_repair.repair_conversations(rows, conversations)
+    text = joined("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]), "\n")
+    return repaired.withColumn("repaired_sha256", F.sha2(text, 256)).drop("turns")
