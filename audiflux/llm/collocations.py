@@ -14,6 +14,7 @@ exactly the nodes on unbranched paths."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +22,77 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiflux.llm.words import slices, utf8
+from audiflux.llm.words import mix, slices, utf8
 from audiflux.session import work_folder
 from audiflux.sinks.tables import written
 
+TEXTS = 2048  # texts whose phrases are combined before they are shuffled
+SLOTS = 1 << 16
+SAMPLE = 5000
+
 _END, _NEXT_TEXT = b"\xff", b"\xfe"  # bytes that UTF-8 never uses
 _CLEAN = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + _END * 10)
 
 
-def _starts(max_words: int):
-    """A function from batches of (lang, text) to (lang, words, phrase), one row for each word."""
+def _starts(max_words: int, hot: np.ndarray):
+    """A function from batches of (lang, text) to (slot, lang, words, phrase, count):
+    the phrases that the words start, combined within a few thousand texts.
+
+    An edge has the slot of its first node, a checksum, so that the node's flow can
+    be summed where its edges meet.  Edges of a slot marked `hot` are spread over
+    many others by their last word; their slots are negative."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS):
             text = _NEXT_TEXT.join(t.translate(_CLEAN) for t in utf8(batch["text"])) + _NEXT_TEXT
             spaced = text.replace(_END, b" \xff ").replace(_NEXT_TEXT, b" \xfe ")
-            words = pa.array([w for w in spaced.split(b" ") if w], pa.binary())
-            next_text = pc.equal(words, _NEXT_TEXT).to_numpy(zero_copy_only=False)
-            border = np.flatnonzero(next_text | pc.equal(words, _END).to_numpy(zero_copy_only=False))
-            at = np.arange(len(words))
+            words = pa.array([w for w in spaced.split(b" ") if w], pa.binary()).dictionary_encode()
+            known, code = words.dictionary, words.indices.to_numpy()
+            checksum = np.array([crc32(w) for w in known.to_pylist()], np.uint64)
+            next_text = code == known.index(_NEXT_TEXT).as_py()
+            border = np.flatnonzero(next_text | (code == known.index(_END).as_py()))
+            at = np.arange(len(code))
             length = np.minimum(border[np.searchsorted(border, at)] - at, max_words)
-            langs = batch["lang"].take(pa.array(np.cumsum(next_text) - next_text))
+            langs = batch["lang"].dictionary_encode()
+            lang = langs.indices.to_numpy()[np.cumsum(next_text)[:-1].clip(max=len(batch) - 1)]
             for n in range(1, max_words + 1):
                 first = np.flatnonzero(length == n)
-                phrase = pc.binary_join_element_wise(*[words.take(pa.array(first + k)) for k in range(n)], b" ")
+                if not len(first):
+                    continue
+                key = lang[first].astype(np.int64)
+                for k in range(n):
+                    if (int(key.max()) + 1) * len(known) >= 1 << 63:
+                        key = np.unique(key, return_inverse=True)[1]
+                    key = key * len(known) + code[first + k]
+                _, one, count = np.unique(key, return_index=True, return_counts=True)
+                first = first[one]
+                node = np.zeros(len(first), np.uint64)
+                for k in range(min(n, max_words - 1)):
+                    node = mix(node + checksum[code[first + k]])
+                slot = (node % np.uint64(SLOTS)).astype(np.int32)
+                spread = (mix(checksum[code[first + n - 1]]) % np.uint64(SLOTS)).astype(np.int32) if n == max_words else 0
+                slot = np.where(hot[slot], -1 - (slot + spread) % SLOTS, slot)
+                phrase = pc.binary_join_element_wise(*[known.take(pa.array(code[first + k])) for k in range(n)], b" ")
                 yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(first)), pa.array(np.full(len(first), n, np.int32)), phrase.cast(pa.string())],
-                    ["lang", "words", "phrase"])
+                    [pa.array(slot, pa.int32()), langs.dictionary.take(pa.array(lang[first])), pa.array(np.full(len(first), n, np.int32)),
+                     phrase.cast(pa.string()), pa.array(count.astype(np.int64))], ["slot", "lang", "words", "phrase", "count"])
 
     return run
 
 
+_STARTS = "slot INT, lang STRING, words INT, phrase STRING, count LONG"
+
+
+def _hot_slots(texts: DataFrame, max_words: int) -> np.ndarray:
+    """Which slots hold over a thousandth of the phrases, by a sample of at most
+    `SAMPLE` texts.  This decides where rows are counted, not what is counted."""
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(499)) == 0).limit(SAMPLE)
+    rows = sample.mapInArrow(_starts(max_words, np.zeros(SLOTS, bool)), _STARTS).groupBy("slot").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    hot = np.zeros(SLOTS, bool)
+    hot[rows["slot"][rows["n"] > max(rows["n"].sum() / 1000, 20)]] = True
+    return hot
+
+
 def _part(words: Column) -> Column:
     """The first `words` words of a phrase, or the last ones if negative."""
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), words)
@@ -64,13 +105,17 @@ def phrase_counts(texts: DataFrame, max_words: int = 3, min_count: int = 10) ->
 
     Letters A-Z are lower-cased; phrases do not cross `. , ; : ! ?` or line ends."""
     known = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text") != "")
-    key = ["lang", "words", "phrase"]
-    counts = known.mapInArrow(_starts(max_words), "lang STRING, words INT, phrase STRING").groupBy(*key).agg(
-        F.count(F.lit(1)).alias("count"))
+    key = ["slot", "lang", "words", "phrase"]
+    starts = known.mapInArrow(_starts(max_words, _hot_slots(known, max_words)), _STARTS)
+    counts = starts.repartition("slot").groupBy(*key).agg(F.sum("count").alias("count"))
     for k in range(max_words - 1, -1, -1):
+        # The edges of a node are in one slot, unless it is hot: then other parts of its count may be elsewhere.
+        rare = (F.col("count") < min_count) & (F.col("slot") >= 0) if k >= max_words - 2 else F.col("count") < min_count
+        if k < max_words - 1:
+            key = ["lang", "words", "phrase"]
         itself = F.struct(*key, "count")
-        node = F.struct("lang", F.lit(k).alias("words"), _part(F.lit(k)).alias("phrase"), "count")
-        rows = F.when(F.col("words") != k + 1, F.array(itself)).when(F.col("count") < min_count, F.array(node)).otherwise(F.array(node, itself))
+        node = F.struct(*[{"words": F.lit(k).alias("words"), "phrase": _part(F.lit(k)).alias("phrase")}.get(c, F.col(c)) for c in key], "count")
+        rows = F.when(F.col("words") != k + 1, F.array(itself)).when(rare, F.array(node)).otherwise(F.array(node, itself))
         counts = counts.select(F.explode(rows).alias("r")).select("r.*").groupBy(*key).agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("words") == 0))
 

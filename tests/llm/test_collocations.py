@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from audiflux.llm import collocations as module
 from audiflux.llm.collocations import collocations
 
 
@@ -36,8 +38,12 @@ def _expected(rows, max_words, min_count, merge, top):
     return sorted(out)
 
 
+@pytest.mark.parametrize("hot", [False, True])
 @pytest.mark.parametrize("max_words,merge,top", [(3, 50, 2000), (3, 100, 3), (4, 60, 40), (2, 50, 2000)])
-def test_matches_plain_counts(spark, max_words, merge, top):
+def test_matches_plain_counts(spark, monkeypatch, max_words, merge, top, hot):
+    if hot:  # half of the slots count as hot, and texts are combined a few at a time
+        monkeypatch.setattr(module, "_hot_slots", lambda *_: np.arange(module.SLOTS) % 2 == 0)
+        monkeypatch.setattr(module, "TEXTS", 7)
     draw = random.Random(max_words)
     words = ["a", "B", "c", "Äb", "new", "York", "new York city", "x y", "\x00", "in the end", ".", ", ", "\n", "\t", " "]
     rows = [(draw.choice(["en", "de", None, "und"]), " ".join(draw.choices(words, k=draw.choice([0, 1, 3, 40])))) for _ in range(200)]
