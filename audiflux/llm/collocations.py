@@ -27,7 +27,7 @@ from audiflux.session import work_folder
 from audiflux.sinks.tables import written
 
 TEXTS = 2048  # texts whose phrases are combined before they are shuffled
-SLOTS = 1 << 16
+SLOTS = 1 << 13
 SAMPLE = 5000
 
 _END, _NEXT_TEXT = b"\xff", b"\xfe"  # bytes that UTF-8 never uses
@@ -35,12 +35,14 @@ _CLEAN = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\n\x0b\x0c\r", bytes(r
 
 
 def _starts(max_words: int, hot: np.ndarray):
-    """A function from batches of (lang, text) to (slot, lang, words, phrase, count):
-    the phrases that the words start, combined within a few thousand texts.
+    """A function from batches of (lang, text) to the phrases that the words start,
+    combined within a few thousand texts: (slot, depth, lang, words, phrases), one
+    phrase a line, with a tab and its count if above 1.
 
-    An edge has the slot of its first node, a checksum, so that the node's flow can
-    be summed where its edges meet.  Edges of a slot marked `hot` are spread over
-    many others by their last word; their slots are negative."""
+    A phrase has the slot of its first word, a checksum, so all counts of phrases
+    that begin with one word meet in one place.  Where `hot[1]` marks that slot, the
+    first two words choose it, and so on.  Phrases of fewer than `depth` words may
+    then have parts of their count in several slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, TEXTS):
@@ -54,7 +56,7 @@ def _starts(max_words: int, hot: np.ndarray):
             at = np.arange(len(code))
             length = np.minimum(border[np.searchsorted(border, at)] - at, max_words)
             langs = batch["lang"].dictionary_encode()
-            lang = langs.indices.to_numpy()[np.cumsum(next_text)[:-1].clip(max=len(batch) - 1)]
+            lang = langs.indices.to_numpy()[np.cumsum(next_text) - next_text]
             for n in range(1, max_words + 1):
                 first = np.flatnonzero(length == n)
                 if not len(first):
@@ -66,30 +68,46 @@ def _starts(max_words: int, hot: np.ndarray):
                     key = key * len(known) + code[first + k]
                 _, one, count = np.unique(key, return_index=True, return_counts=True)
                 first = first[one]
-                node = np.zeros(len(first), np.uint64)
-                for k in range(min(n, max_words - 1)):
-                    node = mix(node + checksum[code[first + k]])
-                slot = (node % np.uint64(SLOTS)).astype(np.int32)
-                spread = (mix(checksum[code[first + n - 1]]) % np.uint64(SLOTS)).astype(np.int32) if n == max_words else 0
-                slot = np.where(hot[slot], -1 - (slot + spread) % SLOTS, slot)
-                phrase = pc.binary_join_element_wise(*[known.take(pa.array(code[first + k])) for k in range(n)], b" ")
+                slot, depth = _slots([checksum[code[first + k]] for k in range(n)], hot)
+                order = np.lexsort((depth, slot, lang[first]))
+                first, count, slot, depth = first[order], count[order], slot[order], depth[order]
+                phrase = pc.binary_join_element_wise(*[known.take(pa.array(code[first + k])) for k in range(n)], b" ").cast(pa.string())
+                line = pc.if_else(pa.array(count > 1), pc.binary_join_element_wise(phrase, pa.array(count).cast(pa.string()), "\t"), phrase)
+                group = np.flatnonzero(np.diff(lang[first], prepend=-1) | np.diff(slot, prepend=-1) | np.diff(depth, prepend=-1))
+                lines = pa.ListArray.from_arrays(pa.array(np.append(group, len(first)), pa.int32()), line)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot, pa.int32()), langs.dictionary.take(pa.array(lang[first])), pa.array(np.full(len(first), n, np.int32)),
-                     phrase.cast(pa.string()), pa.array(count.astype(np.int64))], ["slot", "lang", "words", "phrase", "count"])
+                    [pa.array(slot[group], pa.int32()), pa.array(depth[group], pa.int32()), langs.dictionary.take(pa.array(lang[first[group]])),
+                     pa.array(np.full(len(group), n, np.int32)), pc.binary_join(lines, "\n")], ["slot", "depth", "lang", "words", "phrases"])
 
     return run
 
 
-_STARTS = "slot INT, lang STRING, words INT, phrase STRING, count LONG"
+def _slots(checksums: list[np.ndarray], hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(slot, depth) of phrases, from the checksums of their words."""
+    choice = mix(checksums[0])
+    depth = np.ones(len(choice), np.int64)
+    for d in range(1, len(hot)):
+        deeper = (depth == d) & hot[d][(choice % np.uint64(SLOTS)).astype(np.int64)]
+        depth[deeper] += 1
+        if d < len(checksums):
+            choice = np.where(deeper, mix(choice + checksums[d]), choice)
+    return (choice % np.uint64(SLOTS)).astype(np.int64), depth
+
+
+_STARTS = "slot INT, depth INT, lang STRING, words INT, phrases STRING"
 
 
 def _hot_slots(texts: DataFrame, max_words: int) -> np.ndarray:
-    """Which slots hold over a thousandth of the phrases, by a sample of at most
-    `SAMPLE` texts.  This decides where rows are counted, not what is counted."""
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(499)) == 0).limit(SAMPLE)
-    rows = sample.mapInArrow(_starts(max_words, np.zeros(SLOTS, bool)), _STARTS).groupBy("slot").agg(F.count(F.lit(1)).alias("n")).toPandas()
-    hot = np.zeros(SLOTS, bool)
-    hot[rows["slot"][rows["n"] > max(rows["n"].sum() / 1000, 20)]] = True
+    """For each depth, which slots hold over a thousandth of the phrases, by a
+    sample of at most `SAMPLE` texts.  This decides where phrases are counted, not
+    which."""
+    sample = written(texts.where(F.pmod(F.xxhash64("text"), F.lit(499)) == 0).limit(SAMPLE), work_folder(texts.sparkSession, "phrase-sample"))
+    hot = np.zeros((max_words, SLOTS), bool)
+    for depth in range(1, max_words):
+        size = F.size(F.split("phrases", "\n"))
+        found = sample.mapInArrow(_starts(max_words, hot), _STARTS).groupBy("slot", "depth").agg(F.sum(size).alias("n")).toPandas()
+        busy = found[(found["depth"] == depth) & (found["n"] > max(found["n"].sum() / 1000, 100))]
+        hot[depth, busy["slot"]] = True
     return hot
 
 
@@ -105,18 +123,21 @@ def phrase_counts(texts: DataFrame, max_words: int = 3, min_count: int = 10) ->
 
     Letters A-Z are lower-cased; phrases do not cross `. , ; : ! ?` or line ends."""
     known = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text") != "")
-    key = ["slot", "lang", "words", "phrase"]
-    starts = known.mapInArrow(_starts(max_words, _hot_slots(known, max_words)), _STARTS)
-    counts = starts.repartition("slot").groupBy(*key).agg(F.sum("count").alias("count"))
+    starts = known.mapInArrow(_starts(max_words, _hot_slots(known, max_words)), _STARTS).repartition("slot")
+    line, tab = F.col("line"), F.lit("\t")
+    counts = starts.select("slot", "depth", "lang", "words", F.explode(F.split("phrases", "\n")).alias("line")).select(
+        "slot", "depth", "lang", "words", F.substring_index(line, "\t", 1).alias("phrase"),
+        F.when(F.contains(line, tab), F.substring_index(line, "\t", -1).cast("long")).otherwise(1).alias("count"))
+    place = ["slot", "depth", "lang"]
+    counts = counts.groupBy(*place, "words", "phrase").agg(F.sum("count").alias("count"))
     for k in range(max_words - 1, -1, -1):
-        # The edges of a node are in one slot, unless it is hot: then other parts of its count may be elsewhere.
-        rare = (F.col("count") < min_count) & (F.col("slot") >= 0) if k >= max_words - 2 else F.col("count") < min_count
-        if k < max_words - 1:
-            key = ["lang", "words", "phrase"]
-        itself = F.struct(*key, "count")
-        node = F.struct(*[{"words": F.lit(k).alias("words"), "phrase": _part(F.lit(k)).alias("phrase")}.get(c, F.col(c)) for c in key], "count")
+        itself = F.struct("words", "phrase", "count")
+        node = F.struct(F.lit(k).alias("words"), _part(F.lit(k)).alias("phrase"), "count")
+        rare = (F.col("count") < min_count) & (F.col("words") >= F.col("depth"))
         rows = F.when(F.col("words") != k + 1, F.array(itself)).when(rare, F.array(node)).otherwise(F.array(node, itself))
-        counts = counts.select(F.explode(rows).alias("r")).select("r.*").groupBy(*key).agg(F.sum("count").alias("count"))
+        counts = counts.select(*place, F.explode(rows).alias("r")).select(*place, "r.*").groupBy(*place, "words", "phrase").agg(
+            F.sum("count").alias("count"))
+    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("words") == 0))
 
 

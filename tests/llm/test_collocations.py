@@ -41,8 +41,8 @@ def _expected(rows, max_words, min_count, merge, top):
 @pytest.mark.parametrize("hot", [False, True])
 @pytest.mark.parametrize("max_words,merge,top", [(3, 50, 2000), (3, 100, 3), (4, 60, 40), (2, 50, 2000)])
 def test_matches_plain_counts(spark, monkeypatch, max_words, merge, top, hot):
-    if hot:  # half of the slots count as hot, and texts are combined a few at a time
-        monkeypatch.setattr(module, "_hot_slots", lambda *_: np.arange(module.SLOTS) % 2 == 0)
+    if hot:  # most slots count as hot, and texts are combined a few at a time
+        monkeypatch.setattr(module, "_hot_slots", lambda _, n: np.arange(n * module.SLOTS).reshape(n, -1) % 3 > 0)
         monkeypatch.setattr(module, "TEXTS", 7)
     draw = random.Random(max_words)
     words = ["a", "B", "c", "Äb", "new", "York", "new York city", "x y", "\x00", "in the end", ".", ", ", "\n", "\t", " "]
