@@ -29,6 +29,7 @@ from audiflux.sinks.tables import written
 TEXTS = 2048  # texts whose phrases are combined before they are shuffled
 SLOTS = 1 << 13
 SAMPLE = 5000
+SHARES = 64
 
 _END, _NEXT_TEXT = b"\xff", b"\xfe"  # bytes that UTF-8 never uses
 _CLEAN = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + _END * 10)
@@ -170,8 +171,11 @@ def collocations(texts: DataFrame, max_words: int = 3, min_count: int = 10, merg
     )
     score = F.expr("(1000000BD * CAST(a AS DECIMAL(15)) * CAST(a AS DECIMAL(15))) div (CAST(l AS DECIMAL(18)) * CAST(r AS DECIMAL(18)))")
     weakest = parts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(order))
+    ranked = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    # In shares first, so that no task sorts all phrases of a language.
+    for share in ([F.pmod(F.xxhash64("phrase"), F.lit(SHARES))], []):
+        order = Window.partitionBy("lang", *share).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     total = counts.where(F.col("words") == 0).select("lang", F.col("count").alias("n"))
-    return ranked.where(F.col("rank") <= top).join(total, "lang").select(
+    return ranked.join(total, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
