@@ -12,7 +12,7 @@ own and report them; files of failed attempts are never listed."""
 
 from __future__ import annotations
 
-import re
+import os
 import uuid
 import zlib
 
@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from audiflux.llm.words import slices
 from audiflux.session import require_checkpoint_dir
 
+READERS = 10_000  # most tasks that read files back
 _BLOCK = 512  # bits between two running counts
-_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class WaveletMatrix:
@@ -144,76 +145,8 @@ def read_file(uri: str) -> tuple[pa.Table, WaveletMatrix]:
     )
 
 
-class PieceEncoder(dict):
-    """Encodes texts with a byte-level tokenizer, each distinct piece once.
-
-    The tokenizer never joins what a single space between two other
-    characters divides, so a text's ids are those of its pieces, each with the
-    space before it.  At most `limit` pieces are kept."""
-
-    def __init__(self, tokenizer_file: str, limit: int = 200_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self.clear()
-        self.new: list[str] = []
-        self.joined = np.zeros(0, bool)  # pieces that begin or end with white space, or are empty
-        self.starts, self.lengths, self.ids = (np.zeros(0, np.int64) for _ in range(3))
-        self.used = 0
-
-    def __missing__(self, piece: str) -> int:
-        self.new.append(piece)
-        self[piece] = at = len(self)
-        return at
-
-    def _learn(self) -> None:
-        """The first piece of a text is kept with a space before it; it alone has one."""
-        texts = [p[1:] if p[:1] == " " else " " + p for p in self.new]
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        lengths = np.array([len(f) for f in found], np.int64)
-        need = len(self)
-        if need > len(self.starts):
-            grow = max(need, 2 * len(self.starts)) - len(self.starts)
-            self.starts, self.lengths = np.pad(self.starts, (0, grow)), np.pad(self.lengths, (0, grow))
-            self.joined = np.pad(self.joined, (0, grow))
-        own = slice(need - len(found), need)
-        self.starts[own], self.lengths[own] = self.used + np.cumsum(lengths) - lengths, lengths
-        self.joined[own] = [p[:1] != " " and (not p or p[0].isspace() or p[-1].isspace()) for p in self.new]
-        total = self.used + int(lengths.sum())
-        if total > len(self.ids):
-            self.ids = np.pad(self.ids, (0, max(total, 2 * len(self.ids)) - len(self.ids)))
-        self.ids[self.used : total] = [i for f in found for i in f]
-        self.used, self.new = total, []
-
-    def _places(self, pieces: list[str]) -> np.ndarray:
-        pieces[0] = " " + pieces[0]
-        places = np.array([self[p] for p in pieces], np.int64)
-        if self.new:
-            self._learn()
-        return places
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) > self.limit:
-            self._forget()
-        places = self._places(text.split(" "))
-        if self.joined[places].any() or self._first_ends_in_space(text):
-            places = self._places(_INNER_SPACE.split(text))
-        lengths = self.lengths[places]
-        ends = np.cumsum(lengths)
-        return self.ids[np.repeat(self.starts[places] - ends + lengths, lengths) + np.arange(ends[-1])]
-
-    @staticmethod
-    def _first_ends_in_space(text: str) -> bool:
-        cut = text.find(" ")
-        return cut > 0 and text[cut - 1].isspace()
-
-
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id", text_col: str = "text",
-                 end_id: int = 0, file_tokens: int = 4_000_000) -> DataFrame:
+                 end_id: int = 0, file_tokens: int = 2_000_000) -> DataFrame:
     """Encode every text, append `end_id`, and write the ids in ascending order
     of `id_col`.  Returns the list of files: (start, path), where start is the
     number of ids in all files before.
@@ -224,7 +157,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
     require_checkpoint_dir(docs.sparkSession)
 
     def run(batches):
-        encoder, part, number = PieceEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
+        tokenizer, part, number = Tokenizer.from_file(tokenizer_file), TaskContext.get().partitionId(), 0
         names, lengths, ids, total = [], [], [], 0
 
         def flush():
@@ -233,9 +167,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
                        np.concatenate(ids))
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "path": path, "n": total}])
 
-        for batch in slices(batches):
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found = np.append(encoder.encode(text), end_id).astype(np.uint32) if text else np.array([end_id], np.uint32)
+        for batch in slices(batches, 32):
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for name, encoding in zip(batch.column(0).to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                found = np.array([*encoding.ids, end_id], np.uint32)
                 names.append(name)
                 lengths.append(len(found))
                 ids.append(found)
@@ -278,6 +213,6 @@ def read_documents(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     "id": documents["id"], "start": start + begins, "n_tokens": documents["n_tokens"], "crc": pa.array(sums, pa.int64()),
                 }).to_batches()
 
-    spread = files.repartition(F.col("path"))
-    out = spread.mapInArrow(run, "id long, start long, n_tokens long, crc long")
+    tasks = min(max(files.count(), 1), READERS)  # a given number, since the list alone would fit in one task
+    out = files.repartition(tasks).mapInArrow(run, "id long, start long, n_tokens long, crc long")
     return out.withColumnsRenamed({"id": id_col, "crc": "ids_crc32"})
