@@ -1,9 +1,16 @@
 """Benchmark passages inside documents, found by edit distance over words.
 
-An edit spoils at most q runs of q words, so a near copy keeps a known number
-of the item's q-word runs.  Wherever a document has as many of them within the
-longest possible copy, the words around are searched for the stretch with the
-fewest edits, of any length.  No copy within the distance is missed.
+A random walk over a window of words (CGK embedding) copies each word once or
+twice into a longer sequence, so that windows at a small edit distance get
+sequences at a small Hamming distance.  Locality-sensitive hashing samples
+positions of these sequences and is repeated with new walks, until a window
+within the distance shares a sample with probability `recall`.  The walks of long
+texts drift apart, so a long item is divided into segments that are hashed one by
+one; a copy has to share a sample with any of them.  Around such a window, the
+words are searched for the stretch with the fewest edits, of any length.
+
+Hashed are only the windows that can lie in a copy: an edit spoils at most q runs
+of q words, so a copy keeps a known number of the item's q-word runs.
 
 The benchmark is sent to the tasks in blocks of bounded size; each block is
 one pass over the documents."""
@@ -19,9 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiflux.llm.words import slices
+from audiflux.llm.words import mix, slices
 
 _WORD = re.compile(r"\w+")
+#: Most words of a segment, sampled positions in one hash, and the share of
+#: positions at which the walks of a segment and of its near copy still agree.
+_SEGMENT, _SAMPLED, _AGREE = 32, 2, 0.5
 
 
 def words(text: str | None) -> list[str]:
@@ -77,47 +87,85 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 class BenchmarkIndex:
     """Everything a task needs to know about one block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float):
+    def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float = 0.999):
         split = [(i, words(t)) for i, t in items]
         split = [(i, w) for i, w in split if w]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in split for w in ws}), 1)}
         self.items = [(i, [self.vocabulary[w] for w in ws]) for i, ws in split]
         self.edits = [math.floor((1 - similarity) * len(ws) + 1e-9) for _, ws in split]
-        self.q = min((min(3, math.ceil((len(w) - e) / (e + 1))) for (_, w), e in zip(self.items, self.edits, strict=True)), default=1)
-        owners = defaultdict(set)
-        for n, (_, ws) in enumerate(self.items):
-            for gram in self._grams(np.array(ws, np.int64)).tolist():
-                owners[gram].add(n)
-        self.grams = np.array(sorted(owners), np.int64)
-        self.owners = [sorted(owners[g]) for g in self.grams.tolist()]
-
-    def _grams(self, ids: np.ndarray) -> np.ndarray:
-        out = ids[: max(0, len(ids) - self.q + 1)].copy()
-        for k in range(1, self.q):
+        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - _AGREE**_SAMPLED))
+        self.hashes = [self._hash(self._segments(np.array(ws))) for _, ws in self.items]
+        self.q = [min(3, math.ceil((len(w) - e) / (e + 1))) for (_, w), e in zip(self.items, self.edits, strict=True)]
+        self.runs = {}
+        for q in sorted(set(self.q)):
+            owners = defaultdict(set)
+            for n, (_, ws) in enumerate(self.items):
+                if self.q[n] == q:
+                    for run in self._grams(np.array(ws, np.int64), q).tolist():
+                        owners[run].add(n)
+            self.runs[q] = np.array(sorted(owners), np.int64), [sorted(owners[run]) for run in sorted(owners)]
+
+    def _grams(self, ids: np.ndarray, q: int) -> np.ndarray:
+        out = ids[: max(0, len(ids) - q + 1)].copy()
+        for k in range(1, q):
             out = out * (len(self.vocabulary) + 1) + ids[k : len(out) + k]
         return out
 
+    @staticmethod
+    def _segments(ids: np.ndarray) -> np.ndarray:
+        size = min(len(ids), _SEGMENT)
+        starts = np.append(np.arange(0, len(ids) - size, size), len(ids) - size)
+        return ids[starts[:, None] + np.arange(size)]
+
+    def _hash(self, windows: np.ndarray) -> np.ndarray:
+        """repeats x windows: the hash of each window's sampled walk positions."""
+        count, m = windows.shape
+        padded = np.hstack([windows, np.zeros((count, 1), windows.dtype)]).astype(np.uint64)
+        repeat = np.arange(self.repeats, dtype=np.uint64)[:, None]
+        sampled = np.random.default_rng(m).integers(0, 2 * m, (self.repeats, _SAMPLED))
+        at = np.zeros((self.repeats, count), np.int64)
+        keys = np.zeros((self.repeats, count), np.uint64)
+        for j in range(int(sampled.max()) + 1):
+            word = padded[np.arange(count), at]
+            taken = (sampled == j).any(axis=1)
+            keys[taken] = mix(keys[taken] * np.uint64(31) + word[taken] + np.uint64(1))
+            step = mix(word * np.uint64(0x9E3779B97F4A7C15) + repeat * np.uint64(1 << 20) + np.uint64(j)) & np.uint64(1)
+            at = np.minimum(at + step.astype(np.int64), m)
+        return keys
+
+    def _shares_sample(self, n: int, ids: np.ndarray) -> bool:
+        """Whether a window of `ids` and a segment of item `n` have a hash in common."""
+        size = min(len(self.items[n][1]), _SEGMENT)
+        windows = np.lib.stride_tricks.sliding_window_view(np.append(ids, np.zeros(size - 1, np.int64)), size)
+        return any(
+            np.isin(keys, own).any()
+            for some in np.array_split(windows, len(windows) // 512 + 1)
+            for keys, own in zip(self._hash(some), self.hashes[n], strict=True)
+        )
+
     def find(self, text: str | None) -> list[tuple[int, int, int, int, float]]:
         """(item id, first word, words, edits, similarity) of the closest stretch for each item in the text."""
         get = self.vocabulary.get
         ids = np.array([get(w, 0) for w in words(text)], np.int64)
-        grams = self._grams(ids)
-        spot = np.minimum(np.searchsorted(self.grams, grams), max(0, len(self.grams) - 1))
-        hits = np.flatnonzero(self.grams[spot] == grams) if len(self.grams) and len(grams) else []
         places = defaultdict(list)
-        for p in hits:
-            for n in self.owners[spot[p]]:
-                places[n].append(p)
+        for q, (runs, owners) in self.runs.items():
+            grams = self._grams(ids, q)
+            spot = np.minimum(np.searchsorted(runs, grams), len(runs) - 1)
+            for p in np.flatnonzero(runs[spot] == grams):
+                for n in owners[spot[p]]:
+                    places[n].append(p)
         found = []
         for n, at in places.items():
             item, ws = self.items[n]
-            m, allowed = len(ws), self.edits[n]
-            need, longest = m - self.q + 1 - self.q * allowed, m + allowed
+            m, allowed, q = len(ws), self.edits[n], self.q[n]
+            need, longest = m - q + 1 - q * allowed, m + allowed
             at = np.array(at)
-            left, right = at[: max(0, len(at) - need + 1)], at[need - 1 :] + self.q
+            left, right = at[: max(0, len(at) - need + 1)], at[need - 1 :] + q
             near = right - left <= longest
             best = None
             for start, end in _merged(np.maximum(right[near] - longest, 0), left[near] + longest):
+                if not self._shares_sample(n, ids[start:end]):
+                    continue
                 edits, s, size = closest_stretch(ws, ids[start:end].tolist())
                 if edits <= allowed and (best is None or edits < best[3]):
                     best = (item, start + s, size, edits, 1 - edits / m)
@@ -126,7 +174,7 @@ class BenchmarkIndex:
         return found
 
 
-def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity: float, block_chars: int):
+def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity: float, recall: float, block_chars: int):
     """An index for each block of about `block_chars` characters of items."""
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(
         "item is not null and text is not null").distinct()
@@ -134,12 +182,12 @@ def _indexes(benchmark: DataFrame, item_col: str, item_text_col: str, similarity
     blocks = max(1, math.ceil(chars / block_chars))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        yield BenchmarkIndex([(r.item, r.text) for r in own], similarity)
+        yield BenchmarkIndex([(r.item, r.text) for r in own], similarity, recall)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8,
-                       block_chars: int = 8_000_000) -> DataFrame:
+                       recall: float = 0.999, block_chars: int = 8_000_000) -> DataFrame:
     """(id_col, item_col, first_word, n_words, edits, similarity): a row for each
     document and benchmark item of which the document holds a near copy.
 
@@ -149,7 +197,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     out = None
-    for index in _indexes(benchmark, item_col, item_text_col, similarity, block_chars):
+    for index in _indexes(benchmark, item_col, item_text_col, similarity, recall, block_chars):
 
         def run(batches, index=index):
             for batch in slices(batches):
@@ -172,10 +220,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                         item_text_col: str = "text", similarity: float = 0.8,
-                        block_chars: int = 8_000_000) -> DataFrame:
+                        recall: float = 0.999, block_chars: int = 8_000_000) -> DataFrame:
     """The rows of `docs` that hold no near copy of a benchmark item, without moving any."""
     place = docs.columns.index(text_col)
-    for index in _indexes(benchmark, item_col, item_text_col, similarity, block_chars):
+    for index in _indexes(benchmark, item_col, item_text_col, similarity, recall, block_chars):
 
         def run(batches, index=index):
             for batch in slices(batches):

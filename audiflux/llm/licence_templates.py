@@ -2,7 +2,7 @@
 (licence, text).  The texts are quoted from the licences; long ones are in the
 folder `licences`, one file each."""
 
-from pathlib import Path
+from importlib.resources import files
 
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -51,4 +51,5 @@ MPL was not distributed with this file, You can obtain one at http://mozilla.org
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
-TEMPLATES += [(f.stem, f.read_text(encoding="utf-8")) for f in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+# Read as a resource, so that they are found in a zip of the package too.
+TEMPLATES += sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files(__package__).joinpath("licences").iterdir())

@@ -127,11 +127,17 @@ def _places(text: Column, terms: Column) -> Column:
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda done: done["out"])
 
 
-def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, texts): how many texts each of `terms` stands in.  All words are
-    counted, combined map-side, before the terms are picked out."""
-    words = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-    return words.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).join(terms, "term", "left_semi")
+def _sent(terms: DataFrame) -> DataFrame | None:
+    """`terms` written once, to be sent to every task if there are few; None if there are none."""
+    terms = terms.distinct().checkpoint()
+    count = terms.count()
+    return None if count == 0 else F.broadcast(terms) if count <= _SENT else terms
+
+
+def _document_frequency(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, texts): in how many different texts each of `terms` stands."""
+    words = rows.where("text is not null").select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
+    return words.join(terms, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
 
 
 def _disclosing_terms(rows: DataFrame, found: DataFrame, disclosure: float, support: int) -> DataFrame | None:
@@ -153,15 +159,16 @@ def _disclosing_terms(rows: DataFrame, found: DataFrame, disclosure: float, supp
         .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
         .where(F.col("contexts") >= support).checkpoint()
     )
-    distinct = rows.where("text is not null").select("text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["text_hash"])
-    frequency = _document_frequency(distinct, together.select("term").distinct())
     total = F.lit(float(max(2, found.select("text_hash").distinct().count())))
     information = F.log(total / F.col("entity_texts"))
     mutual = F.log(total * F.col("both") / (F.col("texts") * F.col("entity_texts")))
-    telling = together.join(frequency, "term").join(entities, "entity").where(mutual >= disclosure * information)
-    telling = telling.select("term").distinct().checkpoint()
-    count = telling.count()
-    return None if count == 0 else F.broadcast(telling) if count <= _SENT else telling
+    # The texts with entities, a few of all, bound a term's frequency from below: common words drop out here.
+    seen = marked.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    possible = together.join(seen, "term").join(entities, "entity").where(mutual >= disclosure * information).drop("texts").checkpoint()
+    terms = _sent(possible.select("term"))
+    if terms is None:
+        return None
+    return _sent(possible.join(_document_frequency(rows, terms), "term").where(mutual >= disclosure * information).select("term"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60,
@@ -225,9 +232,10 @@ def sanitise(text: Column, spans: Column) -> Column:
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """`docs` with the same rows and columns, its texts sanitised."""
-    found = find_personal_data(docs, id_col, text_col, **options).where(F.size("spans") > 0)
-    found = found.distinct().select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    text = F.col(text_col)
-    joined = docs.join(found, docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(text) == found["_hash"]), "left")
-    clean = F.when(F.col("_spans").isNotNull(), sanitise(text, F.col("_spans"))).otherwise(text)
-    return joined.withColumn(text_col, clean).select(*docs.columns)
+    found = find_personal_data(docs, id_col, text_col, **options).where(F.size("spans") > 0).distinct()
+    found = found.select(F.struct(F.col(id_col).alias("id"), F.col("text_hash").alias("hash"), "spans").alias("personal"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    text, spans = F.col(f"doc.`{text_col}`"), F.col("personal.spans")
+    joined = rows.join(found, F.col(f"doc.`{id_col}`").eqNullSafe(F.col("personal.id")) & (F.xxhash64(text) == F.col("personal.hash")), "left")
+    clean = F.when(spans.isNotNull(), sanitise(text, spans)).otherwise(text)
+    return joined.select(*[clean.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -1,9 +1,15 @@
 """Licence scan against the Dice coefficient of every passage and template."""
 
+import os
 import random
 import re
+import subprocess
+import sys
+import zipfile
 from functools import cache
+from pathlib import Path
 
+from audiflux.llm import licence_templates
 from audiflux.llm.licence_scan import scan_licences
 from audiflux.llm.licence_templates import TEMPLATES
 
@@ -86,3 +92,14 @@ def test_licences_inside_documents(spark):
     found = {(r.doc_id, r.licence) for r in scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
     assert {("notice", "MIT")} | {(n, n) for n, _ in rows[:-1]} <= found
     assert {"MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= {n for n, _ in rows}
+
+
+def test_templates_are_complete_in_a_zip(tmp_dir):
+    package = Path(licence_templates.__file__).parents[2]
+    with zipfile.ZipFile(f"{tmp_dir}/library.zip", "w") as z:
+        for f in (package / "audiflux").rglob("*"):
+            if f.suffix in (".py", ".txt"):
+                z.write(f, f.relative_to(package))
+    code = "from audiflux.llm.licence_templates import TEMPLATES; print(len(TEMPLATES))"
+    done = subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": f"{tmp_dir}/library.zip"}, cwd=tmp_dir, capture_output=True, text=True, check=True)
+    assert int(done.stdout) == len(licence_templates.TEMPLATES) >= 28

@@ -103,3 +103,11 @@ def test_removal_keeps_rows(spark):
     got = sorted(map(tuple, pii.remove_personal_data(docs).collect()), key=str)
     assert got == sorted([(1, None), (None, "call <phone> é"), (2, "<email> <ip>"), (2, "<email> <ip>"), (3, "clean")], key=str)
     assert pii.remove_personal_data(docs.limit(0)).collect() == []
+
+
+def test_columns_of_any_name(spark):
+    names = ["id", "text", "doc", "personal", "_id", "_hash", "spans", "a.b"]
+    docs = spark.createDataFrame([(1, "to a@b.cd", *"uvwxyz"), (2, None, *"uvwxyz")], "id long, " + ", ".join(f"`{n}` string" for n in names[1:]))
+    clean = pii.remove_personal_data(docs, "id")
+    assert clean.columns == names
+    assert sorted(map(tuple, clean.collect())) == [(1, "to <email>", *"uvwxyz"), (2, None, *"uvwxyz")]
