@@ -34,7 +34,7 @@ PATTERNS = {
 }
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 _TERM = r"\p{L}[\p{L}\p{N}'-]{2,}+"
-#: Up to so many disclosing terms are sent to every task; more are joined by a shuffle.
+#: Up to so many disclosing terms, or texts that hold some, are sent to every task; more are joined by a shuffle.
 _SENT = 200_000
 
 
@@ -127,17 +127,18 @@ def _places(text: Column, terms: Column) -> Column:
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda done: done["out"])
 
 
-def _sent(terms: DataFrame) -> DataFrame | None:
-    """`terms` written once, to be sent to every task if there are few; None if there are none."""
-    terms = terms.distinct().checkpoint()
-    count = terms.count()
-    return None if count == 0 else F.broadcast(terms) if count <= _SENT else terms
+def _sent(rows: DataFrame) -> DataFrame | None:
+    """`rows` written once, to be sent to every task if there are few; None if there are none."""
+    rows = rows.checkpoint()
+    count = rows.count()
+    return None if count == 0 else F.broadcast(rows) if count <= _SENT else rows
 
 
-def _document_frequency(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, texts): in how many different texts each of `terms` stands."""
-    words = rows.where("text is not null").select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
-    return words.join(terms, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, texts): how many texts each of `terms` stands in.  All words are
+    counted, combined map-side, before the terms are picked out."""
+    words = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+    return words.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).join(terms, "term", "left_semi")
 
 
 def _disclosing_terms(rows: DataFrame, found: DataFrame, disclosure: float, support: int) -> DataFrame | None:
@@ -159,16 +160,13 @@ def _disclosing_terms(rows: DataFrame, found: DataFrame, disclosure: float, supp
         .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.countDistinct("context").alias("contexts"))
         .where(F.col("contexts") >= support).checkpoint()
     )
+    distinct = rows.where("text is not null").select("text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["text_hash"])
+    frequency = _document_frequency(distinct, together.select("term").distinct())
     total = F.lit(float(max(2, found.select("text_hash").distinct().count())))
     information = F.log(total / F.col("entity_texts"))
     mutual = F.log(total * F.col("both") / (F.col("texts") * F.col("entity_texts")))
-    # The texts with entities, a few of all, bound a term's frequency from below: common words drop out here.
-    seen = marked.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    possible = together.join(seen, "term").join(entities, "entity").where(mutual >= disclosure * information).drop("texts").checkpoint()
-    terms = _sent(possible.select("term"))
-    if terms is None:
-        return None
-    return _sent(possible.join(_document_frequency(rows, terms), "term").where(mutual >= disclosure * information).select("term"))
+    telling = together.join(frequency, "term").join(entities, "entity").where(mutual >= disclosure * information)
+    return _sent(telling.select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60,
@@ -192,10 +190,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     if telling is None:
         return base.withColumnRenamed("id", id_col)
     hashed = rows.where("text is not null").withColumn("text_hash", F.xxhash64("text"))
-    held = (
+    held = _sent(
         hashed.select("id", "text_hash", F.explode(_terms(F.col("text"))).alias("term")).join(telling, "term", "left_semi")
         .groupBy("id", "text_hash").agg(F.collect_set("term").alias("held")).withColumnsRenamed({"id": "i", "text_hash": "h"})
     )
+    if held is None:
+        return base.withColumnRenamed("id", id_col)
     placed = (
         hashed.join(held, hashed["id"].eqNullSafe(held["i"]) & (hashed["text_hash"] == held["h"]))
         .select("i", "h", _places(F.col("text"), F.col("held")).alias("places")).dropDuplicates(["i", "h"])
