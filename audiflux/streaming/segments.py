@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from audiflux.functions.records import encode_json
 from audiflux.operators.membership import conform_schema
 from audiflux.operators.segment_files import split_lines
 from audiflux.schemas import SEGMENT, TIMED_ARRIVAL, TIMED_SEGMENT
@@ -83,7 +84,7 @@ def _first_arrival(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState
             first = found
     if not state.exists:
         state.update((True,))
-        yield first
+        yield first.drop(columns="snapshot")
 
 
 def dedupe_segment_events(
@@ -98,10 +99,11 @@ def dedupe_segment_events(
 ) -> StreamingQuery:
     """Append each distinct snapshot (id, visitor list, event time) once,
     when first seen, with the earliest arrival of its copies in that
-    micro-batch.  Nothing is dropped for lateness, so the state keeps one key
-    per distinct snapshot for the life of the query."""
+    micro-batch.  Nothing is dropped for lateness, so the state keeps a 128-bit
+    hash of every distinct snapshot for the life of the query."""
     stream = json_stream_scan(spark, input_path, TIMED_ARRIVAL, max_files_per_trigger, **(reader_options or {}))
-    out = stream.where(F.col("timestamp").isNotNull()).groupBy("id", "visitorIds", "timestamp").applyInPandasWithState(
+    snapshot = F.md5(encode_json(F.struct("id", "visitorIds", F.unix_micros("timestamp"))).cast("binary"))
+    out = stream.where(F.col("timestamp").isNotNull()).withColumn("snapshot", snapshot).groupBy("snapshot").applyInPandasWithState(
         _first_arrival, TIMED_ARRIVAL, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout)
     return start_stream(out, "parquet", output_path, checkpoint, "append", trigger_seconds, available_now)
 
