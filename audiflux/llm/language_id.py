@@ -6,7 +6,8 @@ by the geometric mean of the two texts' own numbers.  Landmark texts of each
 language stand for the training set (Nystroem): kernel ridge regression is
 solved on the landmarks, one language against the rest.  Scoring is two
 matrix products per batch: presence bits by landmarks, and the normalised
-kernels by the languages' weights.
+kernels by the languages' weights.  Only the `columns` n-grams that most training
+texts hold count; equal margins go to the first language by name.
 
 Fitting uses a bounded sample: at most `per_language` texts of each language
 and `max_chars` characters each, picked by a hash of the document id.  All
@@ -112,10 +113,12 @@ def fit(texts: list[bytes], labels: list[str], landmarks_per_language: int = 32,
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           per_language: int = 300, max_chars: int = 20_000, **options) -> LanguageModel | None:
-    """Fit on a bounded sample of the labelled rows of `docs`; None if there
-    are none.  Rows without an id, a label or letters teach nothing."""
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        (F.length("text") <= max_chars) & F.col("text").rlike(r"\p{L}") & F.col("id").isNotNull() & F.col("lang").isNotNull()
+    """Fit on a bounded sample of the labelled rows of `docs`: `per_language` rows of
+    each language, of long texts the first `max_chars` characters.  None if there are
+    none.  Rows without an id, a label or letters teach nothing."""
+    shortened = F.substring(text_col, 1, max_chars).alias("text")
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), shortened).where(
+        F.col("text").rlike(r"\p{L}") & F.col("id").isNotNull() & F.col("lang").isNotNull()
     )
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = labelled.select("id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)

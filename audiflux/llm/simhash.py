@@ -92,23 +92,28 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _links_in_long_postings(members: DataFrame, max_bits: int) -> DataFrame:
+    """Two fingerprints are within `max_bits` bits if some code is within half of
+    them, rounded down, of the one and within the rest of the other.  All that are
+    near a code are linked to the smallest of those within the lower half."""
+    half = max_bits // 2
     masks = [0]
-    for k in range(1, max_bits - max_bits // 2 + 1):
+    for k in range(1, max_bits - half + 1):
         masks += [sum(1 << b for b in c) for c in combinations(range(64), k)]
-    near = np.array(masks, np.uint64)
+    near, close = np.array(masks, np.uint64), np.array([m.bit_count() <= half for m in masks])
 
     def run(batches):
         for batch in slices(batches, 64):
             fps = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             codes = (fps[:, None] ^ near[None, :]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(fps.view(np.int64), len(near))), pa.array(codes.ravel())], ["fp", "code"]
-            )
-
-    codes = members.select("fp").distinct().mapInArrow(run, "fp long, code long")
-    # a shared code means at most twice the half distance, so an odd limit is verified once more
-    least = codes.groupBy("code").agg(F.min("fp").alias("a"), F.max("fp").alias("z")).where("a != z")
-    return codes.join(least, "code").where(f"fp != a and bit_count(fp ^ a) <= {max_bits}").select("a", F.col("fp").alias("b"))
+                [pa.array(np.repeat(fps.view(np.int64), len(near))), pa.array(codes.ravel()), pa.array(np.tile(close, len(fps)))],
+                ["fp", "code", "close"])
+
+    codes = members.select("fp").distinct().mapInArrow(run, "fp long, code long, close boolean")
+    least = codes.groupBy("code").agg(
+        F.min(F.when(F.col("close"), F.col("fp"))).alias("a"), F.min("fp").alias("first"), F.max("fp").alias("last")
+    ).where("a is not null and first != last")
+    return codes.join(least, "code").where("fp != a").select("a", F.col("fp").alias("b"))
 
 
 def links(classes: DataFrame, max_bits: int = 4, posting_limit: int = 2000) -> DataFrame:

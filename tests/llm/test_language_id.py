@@ -49,3 +49,9 @@ def test_held_out_documents(spark, data_dir):
     held = [r for r in got if r.held_out and r.lang]
     assert len(got) == 1000 and len(held) > 200
     assert sum(r.lang_pred == r.lang for r in held) >= 0.98 * len(held)
+
+
+def test_long_texts_teach(spark):
+    rows = [(i, word * 9000, word) for i, word in enumerate(["karo mi ", "tesul en "] * 10)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["karo mi ", "tesul en "]

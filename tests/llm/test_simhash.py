@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 
 from audiflux.llm import simhash
@@ -68,3 +69,30 @@ def test_against_all_pairs(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("max_bits", [1, 2, 3, 4])
+def test_links_do_not_depend_on_the_posting_limit(spark, max_bits):
+    rng = random.Random(max_bits)
+    fps = set()
+    for _ in range(8):
+        fp = rng.getrandbits(63)
+        for _ in range(25):  # a chain that drifts a few bits at a time
+            fp ^= sum({1 << rng.randrange(63) for _ in range(rng.randint(1, max_bits + 1))})
+            fps.add(fp)
+    near = {(a, b) for a in fps for b in fps if a < b and (a ^ b).bit_count() <= max_bits}
+    classes = spark.createDataFrame([(f,) for f in fps], "fp long")
+    for limit in (1, 2000):
+        found = {tuple(sorted(r)) for r in simhash.links(classes, max_bits, limit).collect()}
+        assert found <= near and _groups(fps, found) == _groups(fps, near)
+
+
+def _groups(nodes, pairs):
+    label = {n: n for n in nodes}
+    for a, b in pairs:
+        old, new = label[a], label[b]
+        label = {n: new if x == old else x for n, x in label.items()}
+    groups = {}
+    for n, x in label.items():
+        groups.setdefault(x, set()).add(n)
+    return sorted(map(sorted, groups.values()))
