@@ -26,7 +26,7 @@ from audiflux.llm.words import mix, slices, utf8
 from audiflux.session import work_folder
 from audiflux.sinks.tables import written
 
-TEXTS = 2048  # texts whose phrases are combined before they are shuffled
+TEXTS = 512  # texts whose phrases are combined before they are shuffled
 SLOTS = 1 << 13
 SAMPLE = 5000
 SHARES = 64
@@ -37,7 +37,7 @@ _CLEAN = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\n\x0b\x0c\r", bytes(r
 
 def _starts(max_words: int, hot: np.ndarray):
     """A function from batches of (lang, text) to the phrases that the words start,
-    combined within a few thousand texts: (slot, depth, lang, words, phrases), one
+    combined within a few hundred texts: (slot, depth, lang, words, phrases), one
     phrase a line, with a tab and its count if above 1.
 
     A phrase has the slot of its first word, a checksum, so all counts of phrases
