@@ -21,6 +21,58 @@ def timed_pairs(events: DataFrame, keep_null_visitor: bool = False, keep_null_id
     return pairs if keep_null_visitor else pairs.where(F.col("visitorId").isNotNull())
 
 
+def next_moments(times: DataFrame, key: str) -> DataFrame:
+    """(key, timestamp, next): each distinct time of a key with the key's next
+    later one, null for the last.
+
+    Times are ordered within a day, and days by their first time, so a key
+    with a large share of all rows is still spread over as many tasks as days."""
+    moments = times.select(key, "timestamp").distinct().withColumn("day", utc_day("timestamp"))
+    days = moments.groupBy(key, "day").agg(F.min("timestamp").alias("first"))
+    after = days.select(key, "day", F.lead("first").over(Window.partitionBy(key).orderBy("day")).alias("after"))
+    within = F.lead("timestamp").over(Window.partitionBy(key, "day").orderBy("timestamp"))
+    return (
+        moments.withColumn("within", within).join(after, [key, "day"])
+        .select(key, "timestamp", F.coalesce("within", "after").alias("next"))
+    )
+
+
+def membership_periods(events: DataFrame) -> DataFrame:
+    """(id, visitorId, valid_from, valid_to): when each visitor was in each
+    segment.  A snapshot holds from its time until the segment's next one.
+
+    Each presence is marked at its own snapshot and, as previous, at the next
+    one.  Where only one of the marks stands, the visitor enters or leaves;
+    only these changes are put in order, not all snapshots."""
+    rows = events.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    held = timed_pairs(rows).distinct().join(next_moments(rows, "id"), ["id", "timestamp"])
+    marks = held.select("id", "visitorId", F.explode(F.array(
+        F.struct("timestamp", F.lit(1).alias("cur"), F.lit(0).alias("prev")),
+        F.struct(F.col("next").alias("timestamp"), F.lit(0).alias("cur"), F.lit(1).alias("prev")))).alias("m"))
+    changes = (
+        marks.select("id", "visitorId", "m.*").where(F.col("timestamp").isNotNull())
+        .groupBy("id", "visitorId", "timestamp").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
+        .where(F.col("cur") != F.col("prev"))
+    )
+    until = F.lead("timestamp").over(Window.partitionBy("id", "visitorId").orderBy("timestamp"))
+    return (
+        changes.withColumn("valid_to", until).where(F.col("cur") == 1)
+        .select("id", "visitorId", F.col("timestamp").alias("valid_from"), "valid_to")
+    )
+
+
+def segment_journeys(events: DataFrame) -> DataFrame:
+    """(from_id, to_id, visitors, mean_hours): steps of visitors from the
+    segments they enter at one moment to those they enter at their next one.
+    A visitor enters a segment once, when first seen there."""
+    entries = timed_pairs(events, keep_null_id=False).groupBy("visitorId", "id").agg(F.min("timestamp").alias("timestamp"))
+    left = entries.join(next_moments(entries, "visitorId").where(F.col("next").isNotNull()), ["visitorId", "timestamp"])
+    hours = (F.unix_micros("next") - F.unix_micros("timestamp")) / F.lit(3_600_000_000)
+    steps = left.select("visitorId", F.col("id").alias("from_id"), "next", hours.alias("hours")).join(
+        entries.select("visitorId", F.col("id").alias("to_id"), F.col("timestamp").alias("next")), ["visitorId", "next"])
+    return steps.groupBy("from_id", "to_id").agg(F.count(F.lit(1)).alias("visitors"), F.avg("hours").alias("mean_hours"))
+
+
 def daily_reach(events: DataFrame) -> DataFrame:
     """Per (segment, UTC day): snapshots seen and distinct visitors."""
     x = (

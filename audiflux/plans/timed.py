@@ -53,3 +53,13 @@ def sliding_segment_reach(spark: SparkSession, tables_dir: str, length_hours: in
 def visitor_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last day each visitor was seen in each segment."""
     return timed.visitor_segment_history(segment_events(spark, tables_dir))
+
+
+def build_membership_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who was in which segment, from when until when, over all snapshots."""
+    return timed.membership_periods(segment_events(spark, tables_dir))
+
+
+def segment_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which segments visitors enter next, how many do and how soon."""
+    return timed.segment_journeys(segment_events(spark, tables_dir))

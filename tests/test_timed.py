@@ -1,12 +1,14 @@
 """Batch jobs over timed snapshots against their SQL statements."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from audiflux.operators.timed import sliding_reach
+from audiflux.operators.timed import membership_periods, segment_journeys, sliding_reach
 from audiflux.plans import sql_statement, timed
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 
 JOBS = [
     "daily_segment_reach",
@@ -15,6 +17,8 @@ JOBS = [
     "segment_daily_churn",
     "visitor_activity_sessions",
     "sliding_segment_reach",
+    "build_membership_periods",
+    "segment_journeys",
 ]
 
 
@@ -65,3 +69,30 @@ def test_windows_with_gaps_between_them(spark):
     got = sliding_reach(events, length_hours=2, slide_hours=5)
     starts = [r.s for r in got.selectExpr("unix_seconds(window_start) DIV 3600 AS s").orderBy("s").collect()]
     assert starts == [0, 5, 10]
+
+
+def _events(spark, rows):
+    """Snapshots (id, visitors, hour) on days from 2025-03-03 on."""
+    start = dt.datetime(2025, 3, 3)
+    times = [(i, vs, None if h is None else start + dt.timedelta(hours=h)) for i, vs, h in rows]
+    return spark.createDataFrame(times, "id STRING, visitorIds ARRAY<STRING>, timestamp TIMESTAMP")
+
+
+def _hours(df, *columns):
+    micros = [F.expr(f"(unix_micros({c}) - unix_micros(TIMESTAMP '2025-03-03 00:00:00')) / 3600000000").alias(c) for c in columns]
+    return df.select(*[c for c in df.columns if c not in columns], *micros)
+
+
+def test_periods_end_where_a_snapshot_lacks_the_visitor(spark):
+    events = _events(spark, [
+        ("s", ["a", None], 0), ("s", ["b", "b"], 0), ("s", ["a"], 30), ("s", None, 60), ("s", ["a"], 61), ("s", ["a"], 61),
+        ("t", ["a"], 5), (None, ["a"], 6), ("t", ["c"], None)])
+    assert_same_rows(rows_of(_hours(membership_periods(events), "valid_from", "valid_to")),
+                     [("s", "a", 0, 60), ("s", "a", 61, None), ("s", "b", 0, 30), ("t", "a", 5, None)])
+
+
+def test_journeys_join_consecutive_moments_of_entry(spark):
+    events = _events(spark, [
+        ("s", ["a", "b"], 0), ("t", ["a"], 0), ("u", ["a"], 50), ("s", ["a"], 51), ("u", ["b"], 2), ("w", ["a"], 52), ("w", ["c"], 1)])
+    assert_same_rows(rows_of(segment_journeys(events)),
+                     [("s", "u", 2, 26.0), ("t", "u", 1, 50.0), ("u", "w", 1, 2.0)])
