@@ -9,6 +9,7 @@ the submitting environment (master, memory, checkpoint folder)."""
 from __future__ import annotations
 
 import argparse
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -88,8 +89,32 @@ def main(argv=None) -> None:
     p.add_argument("--topic", default="audience.records")
     p.add_argument("--retry-topic", default="audience.records.retry")
 
+    p = sub.add_parser("sync-segment-objects", help="store the new and changed segments of an export as objects")
+    p.add_argument("--input", required=True, help="folder of segment export files")
+    p.add_argument("--base", required=True, help="location of the objects")
+
+    p = sub.add_parser("export-partner-audiences", help="segments with a partner's pseudonyms as CSV")
+    p.add_argument("--input", required=True, help="folder of segment export files")
+    p.add_argument("--output", required=True)
+    p.add_argument("--secret-file", required=True, help="file holding the partner's secret, which command lines would show")
+    p.add_argument("--smallest", type=int, default=20)
+
     a = ap.parse_args(argv)
     spark = _session()
+    if a.job == "sync-segment-objects":
+        from audiflux.plans.objects import sync_segment_objects
+        from audiflux.plans.segment_files import scan_segment_files
+
+        sync_segment_objects(spark, scan_segment_files(spark, a.input), a.base)
+        return
+    if a.job == "export-partner-audiences":
+        from audiflux.operators.audiences import pseudonymous_audiences
+        from audiflux.plans.segment_files import scan_segment_files
+        from audiflux.sinks.csv import csv_sink
+
+        secret = Path(a.secret_file).read_text().strip()
+        csv_sink(pseudonymous_audiences(scan_segment_files(spark, a.input), secret, a.smallest), a.output)
+        return
     if a.job == "rebuild-visitors":
         from audiflux.plans.segment_files import rebuild_visitors_from_exports
 

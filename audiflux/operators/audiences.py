@@ -1,13 +1,16 @@
 """Audiences from segment lists: built by definition, chosen for reach,
-brought to one spelling, and with visitors erased on request."""
+brought to one spelling, handed out under pseudonyms, and with visitors
+found or erased on request."""
 
 from __future__ import annotations
 
+import hmac
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,3 +124,38 @@ def erase_from_segments(segments: DataFrame, requests: DataFrame, id_col: str =
 def erase_rows(visitors: DataFrame, requests: DataFrame, id_col: str = "id") -> DataFrame:
     """Visitor lists without the rows of requested visitors."""
     return visitors.join(requested_ids(requests, id_col), clean_id("id") == F.col("asked"), "left_anti")
+
+
+def visitor_entries(pairs: DataFrame, requests: DataFrame, id_col: str = "id") -> DataFrame:
+    """(visitorId, source, segmentId, entries): how often each requested visitor
+    stands in `pairs` (source, visitor, segmentId), under any case or padding.
+
+    Only pairs of requested visitors are counted; they are combined before the
+    shuffle, so a visitor found in many lists reaches it once per segment and task."""
+    return (
+        pairs.join(requested_ids(requests, id_col), clean_id("visitor") == F.col("asked"))
+        .groupBy(F.col("asked").alias("visitorId"), "source", "segmentId").agg(F.count(F.lit(1)).alias("entries"))
+    )
+
+
+def pseudonymous_audiences(segments: DataFrame, secret: str, smallest: int = 20) -> DataFrame:
+    """(id, pseudonym): the distinct visitors of each cleaned segment that has at
+    least `smallest` of them, each as HMAC-SHA-256 of the cleaned id under `secret`.
+
+    The secret reaches the tasks inside the function, not as a value of the
+    query, since Spark logs query plans."""
+    if not secret:
+        raise ValueError("a secret is needed to make pseudonyms")
+    key = secret.encode()
+    members = (
+        segments.select(clean_id("id").alias("id"), F.explode("visitorIds").alias("v")).select("id", clean_id("v").alias("v"))
+        .where(F.col("id").isNotNull() & F.col("v").isNotNull()).distinct()
+    )
+    large = members.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= smallest).select("id")
+
+    def replace_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [hmac.digest(key, v.encode(), "sha256").hex() for v in batch["v"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.string())], ["id", "pseudonym"])
+
+    return members.join(large, "id").select("id", "v").mapInArrow(replace_visitors, "id STRING, pseudonym STRING")

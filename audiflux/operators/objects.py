@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from audiflux.functions.text import decode_utf8, percent_encode
 from audiflux.operators.messages import _vtype, parse_object, with_parsed
+from audiflux.schemas import SEGMENT
+from audiflux.sources.json_files import one_object
 
 
 def name_problem(key: Column) -> Column:
@@ -44,6 +46,45 @@ def resolve_objects(rows: DataFrame, key: str = "object_key", body: str = "body"
     return stored, rejected
 
 
+def object_members(puts: DataFrame) -> DataFrame:
+    """(visitor, segmentId) of each string in the array 'visitors' of object
+    bodies; the segment is null unless it is a string."""
+    def strings(v: Column) -> Column:
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+    members = with_parsed(one_object(F.col("body"), "segment:variant,visitors:array<variant>"), lambda v: F.struct(
+        strings(v["segment"]).alias("segmentId"), F.transform(v["visitors"], strings).alias("visitors")))
+    return (
+        puts.select(members.alias("m")).select(F.explode("m.visitors").alias("visitor"), "m.segmentId")
+        .where(F.col("visitor").isNotNull())
+    )
+
+
+def segment_object_name(prefix: str = "segments/") -> Column:
+    """The object name of segment `id`."""
+    return F.concat(F.lit(prefix), percent_encode("id"), F.lit(".json"))
+
+
+def object_changes(stored: DataFrame, segments: DataFrame, prefix: str = "segments/") -> DataFrame:
+    """(object_key, status) of every object in the store or in the export
+    `segments`: 'new', 'changed', 'same', or 'kept' if only the store has it.
+    An exported segment whose stored object can't be read is 'changed'.
+
+    Lists are compared visitor by visitor across the cluster.  A null visitor
+    stands for the object itself, so empty lists take part."""
+    old = stored.select("object_key", F.from_json("body", SEGMENT)["visitorIds"].alias("vs")).select(
+        "object_key", F.explode_outer("vs").alias("v"), F.lit(1).alias("old"), F.lit(0).alias("new"),
+        F.col("vs").isNull().cast("int").alias("unread"))
+    new = segments.where(F.col("id").isNotNull()).select(segment_object_name(prefix).alias("object_key"), "visitorIds").select(
+        "object_key", F.explode_outer("visitorIds").alias("v"), F.lit(0).alias("old"), F.lit(1).alias("new"), F.lit(0).alias("unread"))
+    sides = old.unionByName(new).groupBy("object_key", "v").agg(*[F.max(c).alias(c) for c in ("old", "new", "unread")])
+    differs = (F.col("v").isNotNull() & (F.col("old") != F.col("new"))) | (F.col("unread") == 1)
+    status = (
+        F.when(F.max("new") == 0, "kept").when(F.max("old") == 0, "new").when(F.max(differs), "changed").otherwise("same")
+    )
+    return sides.groupBy("object_key").agg(status.alias("status"))
+
+
 def segment_object_parts(segments: DataFrame, prefix: str = "segments/", part_size: int = 50_000) -> DataFrame:
     """(key, part, value): the pieces, in order, of one JSON object per non-null
     segment id, {"id", "visitorIds"} with its distinct non-null visitors, sorted,
@@ -68,8 +109,7 @@ def segment_object_parts(segments: DataFrame, prefix: str = "segments/", part_si
                  F.concat(F.lit('{"id":'), items(F.array("id")), F.lit(',"visitorIds":[')).alias("value")),
         F.struct(F.lit(2**63 - 1).alias("part"), F.lit("]}").alias("value")))).alias("e")).select("id", "e.*")
     body = parts.select("id", "part", F.concat(F.when(F.col("first"), "").otherwise(","), items(F.col("vs"))).alias("value"))
-    name = F.concat(F.lit(prefix), percent_encode("id"), F.lit(".json"))
-    return ends.unionByName(body).select(name.alias("key"), "part", "value")
+    return ends.unionByName(body).select(segment_object_name(prefix).alias("key"), "part", "value")
 
 
 def message_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

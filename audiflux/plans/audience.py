@@ -4,12 +4,15 @@ lists (`visitor_partials`)."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiflux.operators import aggregate, audiences, changes, profile
 from audiflux.operators.membership import segment_memberships as _memberships
+from audiflux.operators.objects import object_members
+from audiflux.operators.segment_files import with_checks
 from audiflux.session import work_folder
 from audiflux.sinks.tables import replace_table, written
 from audiflux.sources.tables import read_table
@@ -112,6 +115,11 @@ def clean_segment_lists(spark: SparkSession, tables_dir: str, quarantine: str |
     return audiences.clean_segments(segments)
 
 
+def _barely_known(visitors: DataFrame) -> DataFrame:
+    """Ids of visitor lists with fewer than two segments."""
+    return visitors.where(F.col("segmentIds").isNull() | (F.size("segmentIds") < 2)).select("id")
+
+
 def erase_visitors(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None,
                    segments_root: str | None = None, visitors_root: str | None = None) -> DataFrame:
     """Segment lists without the visitors that asked to be erased, under any
@@ -123,7 +131,32 @@ def erase_visitors(spark: SparkSession, tables_dir: str, requests: DataFrame | N
     segments in `visitor_partials` are erased."""
     visitors = visitor_partials(spark, tables_dir)
     if requests is None:
-        requests = visitors.where(F.col("segmentIds").isNull() | (F.size("segmentIds") < 2)).select("id")
+        requests = _barely_known(visitors)
     replace_table(audiences.erase_rows(visitors, requests), visitors_root or work_folder(spark, "visitor-lists"))
     kept = audiences.erase_from_segments(segment_lists(spark, tables_dir), requests)
     return spark.read.parquet(replace_table(kept, segments_root or work_folder(spark, "segment-lists")))
+
+
+def answer_access_requests(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Every segment that requested visitors are held under, in every table, with
+    the number of entries.  `requests` is a table with a column `id`; without it,
+    visitors with fewer than two segments in `visitor_partials` are looked up."""
+    visitors = visitor_partials(spark, tables_dir)
+    lines = with_checks(read_table(spark, tables_dir, "segment_lines", ["line"])).where(F.col("reason").isNull())
+    events = read_table(spark, tables_dir, "segment_events", ["id", "visitorIds"])
+    lists = {"segment_lists": segment_lists(spark, tables_dir), "segment_events": events, "segment_lines": lines}
+    found = [df.select(F.lit(source).alias("source"), F.explode("visitorIds").alias("visitor"), F.col("id").alias("segmentId"))
+             for source, df in lists.items()]
+    found.append(visitors.select(F.lit("visitor_partials").alias("source"), F.col("id").alias("visitor"),
+                                 F.explode_outer("segmentIds").alias("segmentId")))
+    stored = object_members(read_table(spark, tables_dir, "object_puts", ["body"]))
+    found.append(stored.select(F.lit("object_puts").alias("source"), "visitor", "segmentId"))
+    return audiences.visitor_entries(reduce(DataFrame.unionByName, found), _barely_known(visitors) if requests is None else requests)
+
+
+def export_partner_audiences(spark: SparkSession, tables_dir: str, secret: str = "partner-secret",
+                             smallest: int = 20) -> DataFrame:
+    """Segments for a partner, with a pseudonym for each visitor and without
+    audiences of fewer than `smallest`.  The default secret is for trials only:
+    with it, anyone can make the same pseudonyms."""
+    return audiences.pseudonymous_audiences(segment_lists(spark, tables_dir), secret, smallest)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiflux.operators import messages
 from audiflux.operators.membership import decode_messages as _decode
+from audiflux.operators.payload_fields import payload_fields
 from audiflux.session import work_folder
 from audiflux.sinks.messages import message_publish
 from audiflux.sinks.tables import read_current, replace_table, written
@@ -103,3 +107,11 @@ def redrive_retry_messages(spark: SparkSession, tables_dir: str, servers: str |
         path = path or work_folder(spark, "redriven-messages")
     message_publish(found, servers, main, fmt, path)
     return found
+
+
+def discover_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and types that message values and raw export lines really hold."""
+    texts = {"topic_messages": "value", "segment_lines": "line"}
+    return payload_fields(reduce(DataFrame.unionByName, [
+        read_table(spark, tables_dir, source, [column]).select(F.lit(source).alias("source"), F.col(column).cast("binary").alias("value"))
+        for source, column in texts.items()]))

@@ -98,3 +98,24 @@ def test_removed_objects_are_not_listed(spark, tmp_dir):
     os.remove(f"{tmp_dir}/o/z")
     object_sink(spark.createDataFrame([("_x", "4")], "key STRING, value STRING"), f"{tmp_dir}/o")
     assert sorted(rows_of(list_objects(spark, f"{tmp_dir}/o"))) == [(".y", 1, "2"), ("_x", 1, "4")]
+
+
+def test_sync_writes_only_what_changed(spark, tmp_dir):
+    base = f"{tmp_dir}/o"
+    old = spark.createDataFrame([("same", ["b", "a"]), ("_more", ["a"]), ("less", ["a", "b"]), ("gone", ["a"]), ("empty", []),
+                                 ("torn", []), (".gone", None)], SEGMENT)
+    assert {r.status for r in objects.sync_segment_objects(spark, old, base).collect()} == {"new"}
+    with open(f"{base}/segments%-/torn.json", "w") as half_written:
+        half_written.write('{"id":"to')
+    times = {name: os.stat(f"{base}/segments%-/{name}.json").st_mtime_ns for name in ("same", "gone", "empty", "less")}
+    export = spark.createDataFrame([("same", ["a", "b", "a"]), ("same", None), ("_more", ["a", "b", None]), ("less", ["a"]), ("empty", None),
+                                    ("torn", []), ("fresh", ["c"]), ("Same", []), (None, ["a"])], SEGMENT)
+    want = {"same": ("same", ["a", "b"]), "_more": ("changed", ["a", "b"]), "less": ("changed", ["a"]), "gone": ("kept", ["a"]),
+            "empty": ("same", []), "torn": ("changed", []), ".gone": ("kept", []), "fresh": ("new", ["c"]), "Same": ("new", [])}
+
+    def synced():
+        return {r.object_key: (r.status, r.visitorIds) for r in objects.sync_segment_objects(spark, export, base).collect()}
+
+    assert synced() == {f"segments/{i}.json": w for i, w in want.items()}
+    assert [n for n, t in times.items() if os.stat(f"{base}/segments%-/{n}.json").st_mtime_ns != t] == ["less"]
+    assert synced() == {f"segments/{i}.json": ("kept" if w[0] == "kept" else "same", w[1]) for i, w in want.items()}
