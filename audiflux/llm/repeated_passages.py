@@ -13,7 +13,8 @@ these places with the smallest name, the name standing for the words from
 one zone's edge to the other around it.  Documents that share a window share
 its anchor's name.
 
-Spark finds the names that occur in several documents.  If all places with
+Spark sorts all names across the cluster and goes on with those that occur in
+several documents, which are few.  If all places with
 such a name agree on the whole text of the windows they anchor, the smallest
 document keeps it and the others lose it.  Where they disagree, at the ends of
 passages and at edits, one document for each different text is looked up
@@ -126,6 +127,29 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
     return names[chosen[first]].view(np.int64), spans.hash(first, last + window).view(np.int64), first, last
 
 
+def _in_several(batches):
+    """The rows of (name, id) order whose name has several ids.  A name at the
+    edge of a batch may go on in the next one, so it is kept."""
+    for batch in batches:
+        if batch.num_rows:
+            name, i = batch["name"].to_numpy(), batch["id"].to_numpy()
+            heads = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+            times = np.diff(heads, append=len(name))
+            several = i[heads] != i[heads + times - 1]
+            several[[0, -1]] = True
+            yield batch.filter(pa.array(np.repeat(several, times)))
+
+
+def _join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """`rows` joined with `counted`, which has one row and the number of rows, n,
+    for each key.  A key with over a thousandth of all `total` rows is sent to
+    where its rows are: there are under a thousand of them."""
+    often = F.col("n") * 1000 > total
+    hot = F.broadcast(counted.where(often).drop("n"))
+    rest = rows.join(hot.select(*keys), keys, "left_anti").join(counted.where(~often).drop("n"), keys)
+    return rows.join(hot, keys).unionByName(rest)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
     """(id_col, kept, n_words, n_removed): a row for each row of `docs`.
 
@@ -162,19 +186,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     schema = "name long, whole long, id long, row long, windows long"
-    texts.mapInArrow(joined, schema).write.parquet(folder)  # used twice; ids take little room in columns
-    found = spark.read.schema(schema).parquet(folder)
+    texts.mapInArrow(joined, schema).write.parquet(f"{folder}/all")  # read twice: to find the ranges, and to sort
+    ordered = spark.read.schema(schema).parquet(f"{folder}/all").repartitionByRange("name", "id").sortWithinPartitions("name", "id")
+    ordered.mapInArrow(_in_several, schema).write.parquet(f"{folder}/several")
+    found = spark.read.schema(schema).parquet(f"{folder}/several")
+    total = found.count()
     names = (
         found.groupBy("name")
-        .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("whole").alias("a"), F.max("whole").alias("z"))
-        .where("least < most").select("name", "least", (F.col("a") != F.col("z")).alias("differ"))
+        .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("whole").alias("a"), F.max("whole").alias("z"), F.count("id").alias("n"))
+        .where("least < most").select("name", "least", (F.col("a") != F.col("z")).alias("differ"), "n").checkpoint()
     )
-    shared = found.join(names, "name").where("differ or id > least").checkpoint()
+    shared = _join_counted(found, names, ["name"], total).where("differ or id > least").checkpoint()
     agreed = shared.where(~F.col("differ")).select("id", "row", "windows")
 
     differing = shared.where("differ").select("name", "whole", "id", "row", "windows")
-    least = differing.groupBy("name", "whole").agg(F.min("id").alias("least"))
-    judged = differing.join(least, ["name", "whole"]).checkpoint()
+    least = differing.groupBy("name", "whole").agg(F.min("id").alias("least"), F.count("id").alias("n")).checkpoint()
+    judged = _join_counted(differing, least, ["name", "whole"], total).checkpoint()
     copies = judged.where("id > least").select("id", "row", "windows")
     single = judged.where("id = least").groupBy("id", "row").agg(F.collect_set(F.struct("windows", "name")).alias("open"))
 
