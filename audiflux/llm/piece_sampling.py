@@ -14,10 +14,14 @@ frequencies fall about so.  A large sharpness tends to one segmentation.
 Spaces become the mark that pieces carry for them, and one is put in front.
 Characters without a piece, and a mark that stands in the text itself, are
 spelled in byte pieces, so decoding returns every text exactly.  Pieces do
-not reach across a space nor across each 48th character without one."""
+not reach across a space."""
 
 from __future__ import annotations
 
+import math
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +30,8 @@ from pyspark.sql import functions as F
 from audiflux.llm.words import mix, slices
 
 _MARK = "▁"
-_BLOCK = 48
+_TOGETHER = 48  # as many characters and pieces of all parts are worked on at once; few parts have more
+_STEP = 0x9E3779B97F4A7C15
 
 
 class PieceTable:
@@ -100,10 +105,10 @@ class Lattices(dict):
 
     All lattices share the same arrays: the edges that end at character n start
     at `first[n]`, likely ones first, and `upto` holds their cumulated shares.
-    So edges are drawn for any number of places at once.  At most about `limit`
-    lattices are kept."""
+    So edges are drawn for any number of places at once.  Lattices of about
+    `limit` characters are kept."""
 
-    def __init__(self, table: PieceTable, limit: int = 200_000):
+    def __init__(self, table: PieceTable, limit: int = 2_000_000):
         super().__init__()
         self.table, self.limit = table, limit
         self._forget()
@@ -122,7 +127,7 @@ class Lattices(dict):
 
     def places(self, parts: list[str]) -> np.ndarray:
         """The last character of each part's lattice."""
-        if len(self) > self.limit:
+        if self.size["first"] > self.limit:
             self._forget()
         at = np.array([self[p] for p in parts], np.int64)
         if self.new:
@@ -130,28 +135,31 @@ class Lattices(dict):
         return self.last[at]
 
     def _learn(self) -> None:
-        """A part follows a space, unless it starts with two spaces: then it continues a part."""
-        texts = [p[2:] if p[:2] == "  " else _MARK + p for p in self.new]
+        texts = [_MARK + p for p in self.new]
         lengths = np.array([len(t) for t in texts], np.int64)
         stops = np.cumsum(lengths)
         chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         first = np.repeat(stops - lengths, lengths)
         place = np.arange(len(chars)) - first
-        space = np.zeros(len(chars), bool)
-        space[(stops - lengths)[[p[:2] != "  " for p in self.new]]] = True
-        plain = (chars == ord(_MARK)) & ~space  # a mark of the text itself is spelled in bytes
+        plain = (chars == ord(_MARK)) & (place > 0)  # a mark of the text itself is spelled in bytes
         start, end, piece = self.table.edges(np.where(plain, (1 << 21) - 1, chars), np.repeat(stops, lengths))
         order = np.lexsort((start, end, place[end]))
         start, end, piece = start[order], end[order], piece[order]
         weight = self.table.weights[np.minimum(piece, self.table.size)]
         total, share = np.zeros(len(chars)), np.zeros(len(end))
-        steps = np.searchsorted(place[end], np.arange(lengths.max() + 1))
+        steps = np.searchsorted(place[end], np.arange(min(lengths.max(), _TOGETHER) + 1))
         for a, z in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
             before = np.where(place[start[a:z]] > 0, total[start[a:z] - 1], 1.0)
             share[a:z] = before * weight[a:z]
             heads = np.flatnonzero(np.diff(end[a:z], prepend=-1))
             total[end[a + heads]] = np.add.reduceat(share[a:z], heads)
-        share /= total[end]
+        late = steps[-1]
+        share[:late] /= total[end[:late]]
+        if late < len(end):
+            by_end = late + np.lexsort((start[late:], end[late:]))
+            before = np.where(place[start[by_end]] > 0, start[by_end] - 1, -1)
+            known = np.log(total, out=np.zeros(len(chars)), where=total > 0)
+            share[by_end] = _shares_in_turn(before, end[by_end], np.log(weight[by_end]), known)
         order = np.lexsort((-share, end))
         start, end, piece, share = start[order], end[order], piece[order], share[order]
         upto = np.cumsum(share)
@@ -185,34 +193,74 @@ class Lattices(dict):
         return edge
 
 
-def _parts(text: str) -> list[str]:
-    parts = text.split(" ")
-    if len(text) > _BLOCK and max(map(len, parts)) > _BLOCK:
-        parts = [("  " if i else "") + p[i : i + _BLOCK] for p in parts for i in range(0, len(p) or 1, _BLOCK)]
-    return parts
+    def draw_rest(self, at: int, state: np.ndarray, drawn: int) -> np.ndarray:
+        """The pieces from the character `at` back to its lattice's start, of
+        which `drawn` lie behind it already."""
+        found = []
+        while at >= 0:
+            for chance in _chances(state, np.arange(drawn, drawn + 1000, dtype=np.uint64)):
+                edge = self.first[at]
+                while self.upto[edge] <= chance:
+                    edge += 1
+                found.append(self.out[edge])
+                at = self.back[edge]
+                if at < 0:
+                    break
+            drawn += 1000
+        return np.array(found, np.int64)
+
+
+def _shares_in_turn(before: np.ndarray, end: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The share of each edge in the weight that reaches its end.  Edges are
+    ordered by `end`, and start behind the character `before`, or at the start
+    of a part if it is negative.  Weights and totals are logarithms, since long
+    products leave the range of numbers; missing totals are filled in."""
+    share = np.zeros(len(end))
+    heads = np.flatnonzero(np.diff(end, prepend=-1))
+    bounds = [*heads[::20_000].tolist(), len(end)]
+    for a, z in zip(bounds[:-1], bounds[1:], strict=True):
+        low = max(int(before[a:z].min()), 0)
+        totals = total[low : end[z - 1] + 1].tolist()
+        reach, edges = [], zip((before[a:z] - low).tolist(), (end[a:z] - low).tolist(), weight[a:z].tolist(), strict=True)
+        for stop, group in groupby(edges, itemgetter(1)):
+            values = [w + (totals[b] if b >= 0 else 0.0) for b, _, w in group]
+            top = max(values)
+            totals[stop] = top + math.log(sum([math.exp(v - top) for v in values]))
+            reach += values
+        total[low : end[z - 1] + 1] = totals
+        share[a:z] = np.exp(np.array(reach) - total[end[a:z]])
+    return share
+
+
+def _chances(state: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to below 1 for the given steps of random states."""
+    return (mix(state + (step + np.uint64(1)) * np.uint64(_STEP)) >> np.uint64(12)).astype(np.float64) * 2.0**-52
 
 
 def sample(texts: list[str], keys: np.ndarray, lattices: Lattices, seed: int = 0) -> list[np.ndarray]:
     """The ids of one sampled segmentation for each text."""
-    parts = [_parts(t) if t else [] for t in texts]
+    parts = [t.split(" ") if t else [] for t in texts]
     counts = np.array([len(p) for p in parts], np.int64)
     at = lattices.places([p for ps in parts for p in ps])
     place = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
     state = mix(np.repeat(mix(keys.view(np.uint64) + np.uint64(seed)), counts) + place.view(np.uint64))
     active, steps = np.arange(len(at)), []
     drawn = np.zeros(len(at), np.int64)
-    while len(active):
-        state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        edge = lattices.draw(at, (state >> np.uint64(12)).astype(np.float64) * 2.0**-52)
+    while len(active) and len(steps) < _TOGETHER:
+        edge = lattices.draw(at, _chances(state, np.array([len(steps)], np.uint64)))
         steps.append((active, lattices.out[edge]))
         drawn[active] += 1
         at = lattices.back[edge]
         more = at >= 0
         active, at, state = active[more], at[more], state[more]
+    rests = [lattices.draw_rest(a, state[k : k + 1], len(steps)) for k, a in enumerate(at.tolist())] if len(active) else []
+    drawn[active] += np.array([len(x) for x in rests], np.int64)
     ends = np.cumsum(drawn)
     found = np.zeros(ends[-1] if len(ends) else 0, np.int64)
     for k, (which, pieces) in enumerate(steps):
         found[ends[which] - 1 - k] = pieces
+    for which, pieces in zip(active.tolist(), rests, strict=True):
+        found[ends[which] - drawn[which] : ends[which] - len(steps)] = pieces[::-1]
     cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
     found, cuts = _spell(found, cuts, lattices.table)
     return [found[a:z] for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]

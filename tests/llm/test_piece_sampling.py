@@ -51,3 +51,26 @@ def test_segmentations_are_drawn_by_weight():
     for ids, weight in expected.items():
         share = weight / sum(expected.values())
         assert abs(counts[ids] / draws - share) < 5 * (share / draws) ** 0.5 + 1e-4
+
+
+def test_pieces_are_drawn_by_weight_anywhere_in_a_long_run():
+    """After 200 characters that can only be spelled one by one, "than" is cut as in a short run."""
+    table = ps.PieceTable(MODEL, sharpness=0.3)
+    draws, odd = 20_000, "\u16a0"
+    shares = []
+    for before in (1, 200):
+        found = ps.sample([odd * before + "than" + odd * 60] * draws, np.arange(draws), ps.Lattices(table))
+        edge = 1 + 3 * before
+        assert all(table.decode(f) == odd * before + "than" + odd * 60 for f in found[:50])
+        shares.append(Counter(tuple(f[edge : len(f) - 180].tolist()) for f in found))
+    assert len(shares[0]) > 3
+    for ids in shares[0] | shares[1]:
+        a, b = shares[0][ids] / draws, shares[1][ids] / draws
+        assert abs(a - b) < 5 * (2 * max(a, b) / draws) ** 0.5 + 1e-4
+
+
+def test_long_runs_without_spaces(spark):
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choices(["\u6f22", "the", "ing", "x", "\u2581", "\n"], k=n))) for i, n in enumerate([47, 48, 49, 50, 500, 100_000])]
+    got = ps.decode(ps.encode(spark.createDataFrame(rows, "doc_id long, text string"), MODEL), MODEL)
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == rows
