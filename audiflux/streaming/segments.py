@@ -4,20 +4,17 @@ per-visitor lists."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from audiflux.functions.records import encode_json
 from audiflux.operators.membership import conform_schema
 from audiflux.operators.segment_files import split_lines
 from audiflux.schemas import SEGMENT, TIMED_ARRIVAL, TIMED_SEGMENT
+from audiflux.session import path_exists
 from audiflux.sources.json_files import json_stream_scan, read_json_lines_stream
-from audiflux.streaming.common import batch_writer, start_stream
+from audiflux.streaming.common import batch_writer, query_folder, start_stream
 from audiflux.streaming.latest import latest_rows_writer
 
 
@@ -75,16 +72,26 @@ def land_segment_files(
                         trigger_seconds, available_now)
 
 
-def _first_arrival(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest of a snapshot's copies, unless it was seen before."""
-    first = None
-    for frame in copies:
-        found = frame.sort_values("arrived_at").head(1)
-        if first is None or found["arrived_at"].iloc[0] < first["arrived_at"].iloc[0]:
-            first = found
-    if not state.exists:
-        state.update((True,))
-        yield first.drop(columns="snapshot")
+def _first_arrivals_writer(path: str):
+    """Writes the earliest of each snapshot's copies, unless an earlier
+    micro-batch of the query has written that snapshot."""
+    write_new = batch_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        snapshot = F.unhex(F.md5(encode_json(F.struct("id", "visitorIds", F.unix_micros("timestamp"))).cast("binary")))
+        arrival = F.struct(F.col("arrived_at").isNull(), "arrived_at")
+        first = (
+            batch.where(F.col("timestamp").isNotNull()).withColumn("snapshot", snapshot)
+            .groupBy("snapshot").agg(F.min_by(F.struct(*TIMED_ARRIVAL.names), arrival).alias("r")).select("r.*", "snapshot")
+        )
+        written = query_folder(spark, path.rstrip("/"))
+        if path_exists(spark, written):
+            seen = spark.read.schema("snapshot BINARY, batch LONG").parquet(written).where(F.col("batch") < batch_id)
+            first = first.join(seen, "snapshot", "left_anti")
+        write_new(first, batch_id)
+
+    return write
 
 
 def dedupe_segment_events(
@@ -99,13 +106,11 @@ def dedupe_segment_events(
 ) -> StreamingQuery:
     """Append each distinct snapshot (id, visitor list, event time) once,
     when first seen, with the earliest arrival of its copies in that
-    micro-batch.  Nothing is dropped for lateness, so the state keeps a 128-bit
-    hash of every distinct snapshot for the life of the query."""
+    micro-batch.  Nothing is dropped for lateness: a 128-bit hash is written
+    beside every snapshot, and each micro-batch is compared with the hashes that
+    the query has written before.  `read_batches` reads the output."""
     stream = json_stream_scan(spark, input_path, TIMED_ARRIVAL, max_files_per_trigger, **(reader_options or {}))
-    snapshot = F.md5(encode_json(F.struct("id", "visitorIds", F.unix_micros("timestamp"))).cast("binary"))
-    out = stream.where(F.col("timestamp").isNotNull()).withColumn("snapshot", snapshot).groupBy("snapshot").applyInPandasWithState(
-        _first_arrival, TIMED_ARRIVAL, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout)
-    return start_stream(out, "parquet", output_path, checkpoint, "append", trigger_seconds, available_now)
+    return start_stream(stream, _first_arrivals_writer(output_path), None, checkpoint, "append", trigger_seconds, available_now)
 
 
 def running_visitor_lists(stream: DataFrame) -> DataFrame:
