@@ -2,9 +2,10 @@
 rates, record parsing with a quarantine, caller-supplied handlers and a
 received-message metric.
 
-The archive plan has no shuffle: each task decodes its slice of the topic
-and appends JSON Lines under key=<escaped key>/ folders; the file sink's
-commit log makes the output exactly-once for readers of the archive root."""
+The archive brings the messages of a key together before it appends them as
+JSON Lines under key=<escaped key>/ folders, since otherwise every task writes
+a small file for every key; the file sink's commit log makes the output
+exactly-once for readers of the archive root."""
 
 from __future__ import annotations
 
@@ -41,21 +42,21 @@ def archive_messages(
     fmt: str = "kafka",
     source_path: str | None = None,
     max_files_per_trigger: int | None = None,
-    by_key_files: bool = False,
+    by_key_files: bool = True,
     observe_received: bool = False,
 ) -> StreamingQuery:
     """Land a topic as JSON Lines under one folder per message key.
 
     Values are archived as strings, never parsed.  `by_key_files`
-    shuffles each micro-batch by key so a key gets one file per trigger
-    instead of one per task.  `observe_received` attaches a `received`
+    shuffles each micro-batch by key, so that a key gets one file per trigger
+    (a very busy one several) instead of one per task.  `observe_received` attaches a `received`
     count to every micro-batch's progress (see `ReceivedCounter`)."""
     raw = message_stream_scan(spark, servers, topics, starting_offsets, fmt, source_path, max_files_per_trigger)
     if observe_received:
         raw = raw.observe("received", F.count(F.lit(1)).alias("received"))
     out = decode_messages(raw)
     if by_key_files:
-        out = out.repartition("key")
+        out = out.hint("rebalance", "key")
     return start_stream(out, "json", output_path, checkpoint, "append", trigger_seconds, available_now,
                         partition_by="key")
 

@@ -149,3 +149,14 @@ def test_trigger_interval(spark, tmp_dir):
     finally:
         query.stop()
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == ["s0", "s1"]
+
+
+def test_archived_keys_get_one_file_for_each_micro_batch(spark, tmp_dir):
+    watched, out, ck = (os.path.join(tmp_dir, x) for x in ("in", "out", "ck"))
+    rows = spark.range(800).selectExpr(
+        "CAST(CONCAT('key-', id % 5) AS BINARY) AS key", "CAST(id AS STRING) AS value", "'t' AS topic", "id AS offset")
+    rows.withColumn("value", rows["value"].cast("binary")).repartition(16).write.parquet(watched)
+    topics.archive_messages(spark, None, "t", out, ck, fmt="parquet", source_path=watched, available_now=True).awaitTermination()
+    archive = topics.read_archive(spark, out)
+    assert sorted(int(r.value) for r in archive.collect()) == list(range(800))
+    assert len(archive.inputFiles()) == 5
