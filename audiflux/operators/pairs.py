@@ -119,14 +119,15 @@ def segment_containment(segments: DataFrame, block: int = BLOCK) -> DataFrame:
 
     A super holds the sub's rarest visitor, so only the segments of that one are
     compared: first by size and by 256 bits that the visitors set, then in full."""
-    members = _memberships(segments)
+    # Judging by packed sizes, Spark would else send whole tables through the driver
+    members = _memberships(segments).hint("merge")
     bit = F.pmod(F.xxhash64("v"), F.lit(256)).cast("int")
     bits = [F.bit_or(F.when(F.floor(bit / 64) == w, F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)).otherwise(0)).alias(f"bits{w}")
             for w in range(4)]
     rarest = F.min(F.struct("degree", "v")).alias("rarest")
     sketches = _saved(members.groupBy("seg").agg(F.count(F.lit(1)).alias("n"), rarest, *bits))
-    subs = sketches.select("seg", "rarest.v", "rarest.degree")
-    sub, sup = sketches.alias("sub"), sketches.alias("sup")
+    subs = sketches.select("seg", "rarest.v", "rarest.degree").hint("merge")
+    sub, sup = sketches.alias("sub").hint("merge"), sketches.alias("sup").hint("merge")
     fits = F.col("sub.n") <= F.col("sup.n")
     for w in range(4):
         fits &= F.col(f"sub.bits{w}").bitwiseAND(F.bitwise_not(f"sup.bits{w}")) == 0
@@ -134,7 +135,7 @@ def segment_containment(segments: DataFrame, block: int = BLOCK) -> DataFrame:
         _meetings(subs, members, block).where(F.col("a") != F.col("b"))
         .join(sub, F.col("a") == F.col("sub.seg")).join(sup, F.col("b") == F.col("sup.seg")).where(fits)
         .select("a", "b", F.col("sub.n").alias("na"), F.col("sup.n").alias("nb"))
-    )
+    ).hint("merge")
     shared = _look_up(likely, members, members).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     return likely.join(shared, ["a", "b"]).where(F.col("shared") == F.col("na")).select(
         F.col("a").alias("sub_id"), F.col("b").alias("super_id"), F.col("na").alias("sub_visitors"), F.col("nb").alias("super_visitors"))

@@ -18,3 +18,11 @@ def test_pairs_match_sql(spark, data_dir, name, folder, block):
     tables = os.path.join(data_dir, folder)
     df = getattr(pairs, name)(spark, tables, block=block)
     assert_matches_sql(df, sql_statement(name), tables, f"{name}@{folder}/{block}")
+
+
+def test_containment_sends_no_table_through_the_driver(spark):
+    from audiflux.operators.pairs import segment_containment
+
+    got = segment_containment(spark.createDataFrame([("a", ["v"]), ("b", ["v", "w"])], "id STRING, visitorIds ARRAY<STRING>"))
+    assert [tuple(r) for r in got.collect()] == [("a", "b", 1, 2)]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
