@@ -5,8 +5,9 @@ import os
 
 import pytest
 
+from audiflux.operators.membership import explode_visitors
 from audiflux.plans import audience, blocks, sql_statement
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 
 JOBS = [
     "segment_memberships",
@@ -49,6 +50,15 @@ def test_block_matches_sql(spark, data_dir, name, folder):
     assert_matches_sql(BLOCKS[name](spark, tables), sql_statement(name), tables, f"{name}@{folder}")
 
 
+@pytest.mark.parametrize("piece", [None, 2])
+def test_rows_of_a_list_are_not_held_together(spark, piece):
+    rows = [("a", ["v", None, "w", "v", "x"]), ("b", []), ("c", None), (None, ["y"])]
+    got = explode_visitors(spark.createDataFrame(rows, "id STRING, visitorIds ARRAY<STRING>"), piece=piece)
+    assert_same_rows(rows_of(got), [(s, vs, v) for s, vs in rows for v in vs or []])
+    steps = [x for x in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate" in x]
+    assert steps and not any("*(" in x for x in steps)  # the mark of compiled steps, which hold them
+
+
 def test_quality_report_without_ansi_mode(spark, odd_dir):
     expected = audience.segment_quality_report(spark, odd_dir).collect()
     relaxed = spark.newSession()
