@@ -25,6 +25,11 @@ from audiflux.streaming.latest import latest_rows_writer
 
 ARCHIVE_SCHEMA = "value STRING, key STRING"
 
+#: Groups of keys that a micro-batch is dealt to before it is archived.  Spark joins
+#: small groups and splits large ones, where each key then gets a file for every
+#: part; with many groups, only those of very busy keys are large.
+KEY_GROUPS = 2000
+
 #: What identifies a row of the running counts, for `read_latest`.
 COUNT_KEYS = ["key"]
 WINDOW_KEYS = ["key", "window_start"]
@@ -56,7 +61,7 @@ def archive_messages(
         raw = raw.observe("received", F.count(F.lit(1)).alias("received"))
     out = decode_messages(raw)
     if by_key_files:
-        out = out.hint("rebalance", "key")
+        out = out.hint("rebalance", KEY_GROUPS, "key")
     return start_stream(out, "json", output_path, checkpoint, "append", trigger_seconds, available_now,
                         partition_by="key")
 

@@ -160,3 +160,16 @@ def test_archived_keys_get_one_file_for_each_micro_batch(spark, tmp_dir):
     archive = topics.read_archive(spark, out)
     assert sorted(int(r.value) for r in archive.collect()) == list(range(800))
     assert len(archive.inputFiles()) == 5
+
+
+def test_large_micro_batches_split_only_busy_keys(spark, tmp_dir):
+    watched, out, ck = (os.path.join(tmp_dir, x) for x in ("topic", "archive", "ck"))
+    rows = spark.range(4000).selectExpr("CAST(concat('k', id % 80) AS BINARY) AS key", "CAST(repeat(sha2(CAST(id AS STRING), 256), 4) AS BINARY) AS value",
+                                        "'t' AS topic", "0 AS partition", "id AS offset", "now() AS timestamp", "0 AS timestampType")
+    rows.repartition(8).write.parquet(watched)
+    small = spark.newSession()
+    small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "40k")  # the batch is many times larger
+    topics.archive_messages(small, None, "t", out, ck, fmt="parquet", source_path=watched, available_now=True).awaitTermination()
+    archive = topics.read_archive(spark, out)
+    assert archive.count() == 4000
+    assert len(archive.inputFiles()) == 80
