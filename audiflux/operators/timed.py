@@ -188,8 +188,9 @@ def sliding_reach(events: DataFrame, length_hours: int = 24, slide_hours: int =
     A pair in hour h lies in the windows starting in [h - length + 1, h].
     Each (segment, visitor)'s distinct hours are merged into runs (a gap of
     more than `length_hours` starts a new run; the ordering is over at most
-    the hours of the time span), and every window a run covers is emitted
-    once, so windows are counted without a distinct over the fan-out."""
+    the hours of the time span).  A run counts up at the first window it covers
+    and down after the last, so a segment's visitors change only there, and no
+    row is made for each visitor and window."""
     length, slide = int(length_hours), int(slide_hours)
     hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
     hourly = timed_pairs(events, keep_null_id=False).select("id", "visitorId", hour.alias("h")).distinct()
@@ -204,9 +205,15 @@ def sliding_reach(events: DataFrame, length_hours: int = 24, slide_hours: int =
     first = F.ceil((F.col("a") - length + 1) / F.lit(slide)) * slide
     last = F.floor(F.col("b") / F.lit(slide)) * slide
     # With a slide longer than the window, a run can lie between two windows.
-    covered = F.when(first <= last, F.sequence(first, F.greatest(first, last), F.lit(slide).cast("long")))
-    starts = runs.select("id", F.explode(covered).alias("s"))
-    counted = starts.groupBy("id", "s").agg(F.count(F.lit(1)).alias("visitors"))
+    edges = runs.where(first <= last).select("id", F.explode(F.array(
+        F.struct(first.alias("s"), F.lit(1).alias("step")), F.struct((last + slide).alias("s"), F.lit(-1).alias("step")))).alias("e"))
+    changes = edges.groupBy("id", "e.s").agg(F.sum("e.step").alias("step")).where(F.col("step") != 0)
+    w = Window.partitionBy("id").orderBy("s")
+    levels = (
+        changes.withColumn("visitors", F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("next", F.lead("s").over(w)).where(F.col("visitors") > 0)
+    )
+    counted = levels.select("id", F.explode(F.sequence("s", F.col("next") - slide, F.lit(slide).cast("long"))).alias("s"), "visitors")
     hours_to_ts = F.lit(3_600_000_000)
     return counted.select(
         "id",

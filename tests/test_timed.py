@@ -71,6 +71,18 @@ def test_windows_with_gaps_between_them(spark):
     assert starts == [0, 5, 10]
 
 
+def test_windows_are_listed_after_visitors_are_counted(spark):
+    events = spark.sql("""SELECT 's' AS id, array('v', concat('w', h)) AS visitorIds, timestamp_seconds(3600 * h) AS timestamp
+                          FROM VALUES (0), (1), (40) AS t(h)""")
+    got = sliding_reach(events)
+    counts = {r.h: r.visitors for r in got.selectExpr("unix_seconds(window_start) DIV 3600 AS h", "visitors").collect()}
+    held = {"v": (0, 1, 40), "w0": (0,), "w1": (1,), "w40": (40,)}
+    want = {h: sum(any(h <= t < h + 24 for t in times) for times in held.values()) for h in range(-23, 41)}
+    assert counts == {h: n for h, n in want.items() if n}
+    plan = got._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert next(i for i, x in enumerate(plan) if "sequence(" in x) < next(i for i, x in enumerate(plan) if "Aggregate" in x)
+
+
 def _events(spark, rows):
     """Snapshots (id, visitors, hour) on days from 2025-03-03 on."""
     start = dt.datetime(2025, 3, 3)
