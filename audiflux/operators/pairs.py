@@ -30,11 +30,27 @@ def _saved(df: DataFrame) -> DataFrame:
     return written(df, work_folder(df.sparkSession, "segment-pairs"))
 
 
-def _memberships(segments: DataFrame) -> DataFrame:
-    """Distinct (v, seg) with `degree`, the number of segments that hold v;
-    written once, since every step below reads it."""
+def _memberships(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(members, names).  `members` holds distinct (v, seg) with `degree`, the
+    number of segments that hold v; written once, since every step reads it.
+
+    Visitors and segments are numbered, as the steps move several times more rows
+    than there are memberships.  `names` has the id of every segment number; the
+    numbers sort like the ids."""
     held = membership_pairs(segments, visitor="v", segment="seg").distinct()
-    return _saved(held.join(held.groupBy("v").agg(F.count(F.lit(1)).alias("degree")), "v"))
+    number = F.monotonically_increasing_id()
+    visitors = _saved(held.groupBy("v").agg(F.count(F.lit(1)).alias("degree")).withColumn("visitor", number))
+    ids = segments.where(F.col("id").isNotNull()).select(F.col("id").alias("name")).distinct()
+    names = _saved(ids.orderBy("name").withColumn("seg", number)).hint("merge")
+    numbered = held.withColumnRenamed("seg", "name").join(visitors.hint("merge"), "v").join(names, "name")
+    return _saved(numbered.select(F.col("visitor").alias("v"), "seg", "degree")), names
+
+
+def _named(df: DataFrame, names: DataFrame, **columns: str) -> DataFrame:
+    """`df` with the segment numbers in the given columns replaced by ids, under new names."""
+    for number, name in columns.items():
+        df = df.join(names.select(F.col("seg").alias(number), F.col("name").alias(name)), number).drop(number)
+    return df
 
 
 def _sizes(members: DataFrame, segment: str, size: str) -> DataFrame:
@@ -79,7 +95,7 @@ def _most_common(members: DataFrame, k: int) -> DataFrame:
 def segment_overlap(segments: DataFrame, min_shared: int = 5, block: int = BLOCK) -> DataFrame:
     """Pairs of segments sharing at least `min_shared` distinct visitors,
     with the shared count and Jaccard similarity."""
-    members = _memberships(segments)
+    members, names = _memberships(segments)
     sizes = _sizes(members, "seg", "n").where(F.col("n") >= min_shared)
     members = members.join(sizes, "seg", "left_semi")
     common = _saved(_most_common(members, min_shared - 1).drop("rank"))
@@ -88,7 +104,7 @@ def segment_overlap(segments: DataFrame, min_shared: int = 5, block: int = BLOCK
 
     visitor = F.struct("degree", "v")
     lists = sizes.join(common.groupBy("seg").agg(F.collect_list(visitor).alias("c")), "seg", "left").select(
-        "seg", "n", F.coalesce("c", F.array().cast("array<struct<degree:bigint,v:string>>")).alias("c"))
+        "seg", "n", F.coalesce("c", F.array().cast("array<struct<degree:bigint,v:bigint>>")).alias("c"))
     la, lb = (lists.select(F.col("seg").alias(s), F.col("n").alias(f"n{s}"), F.col("c").alias(f"c{s}")) for s in "ab")
 
     def open_in(other: str, own: str):
@@ -109,8 +125,8 @@ def segment_overlap(segments: DataFrame, min_shared: int = 5, block: int = BLOCK
         .groupBy("a", "b", "na", "nb", "shared").agg(F.count("held").alias("held"))
         .withColumn("shared", F.col("shared") + F.col("held")).where(F.col("shared") >= min_shared)
     )
-    return shared.select(F.col("a").alias("seg_a"), F.col("b").alias("seg_b"), "shared",
-                         (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"))
+    return _named(shared, names, a="seg_a", b="seg_b").select("seg_a", "seg_b", "shared",
+                                                              (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"))
 
 
 def segment_containment(segments: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -120,7 +136,8 @@ def segment_containment(segments: DataFrame, block: int = BLOCK) -> DataFrame:
     A super holds the sub's rarest visitor, so only the segments of that one are
     compared: first by size and by 256 bits that the visitors set, then in full."""
     # Judging by packed sizes, Spark would else send whole tables through the driver
-    members = _memberships(segments).hint("merge")
+    members, names = _memberships(segments)
+    members = members.hint("merge")
     bit = F.pmod(F.xxhash64("v"), F.lit(256)).cast("int")
     bits = [F.bit_or(F.when(F.floor(bit / 64) == w, F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)).otherwise(0)).alias(f"bits{w}")
             for w in range(4)]
@@ -137,8 +154,9 @@ def segment_containment(segments: DataFrame, block: int = BLOCK) -> DataFrame:
         .select("a", "b", F.col("sub.n").alias("na"), F.col("sup.n").alias("nb"))
     ).hint("merge")
     shared = _look_up(likely, members, members).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return likely.join(shared, ["a", "b"]).where(F.col("shared") == F.col("na")).select(
-        F.col("a").alias("sub_id"), F.col("b").alias("super_id"), F.col("na").alias("sub_visitors"), F.col("nb").alias("super_visitors"))
+    inside = likely.join(shared, ["a", "b"]).where(F.col("shared") == F.col("na"))
+    return _named(inside, names, a="sub_id", b="super_id").select(
+        "sub_id", "super_id", F.col("na").alias("sub_visitors"), F.col("nb").alias("super_visitors"))
 
 
 def segment_cooccurrence_top(segments: DataFrame, k: int = 5, block: int = BLOCK, rare: int = RARE) -> DataFrame:
@@ -149,7 +167,7 @@ def segment_cooccurrence_top(segments: DataFrame, k: int = 5, block: int = BLOCK
     shares, hence how many common visitors the search can leave out; one always
     can be.  Partners that share only that one tie, so the smallest ids among its
     segments suffice."""
-    members = _memberships(segments)
+    members, names = _memberships(segments)
     uncommon = members.where(F.col("degree") <= rare)
     sure = _top_k(_counted(_meetings(uncommon, uncommon, block).where(F.col("a") != F.col("b"))), "a", [F.desc("shared"), F.col("b")], k)
     spared = sure.where(F.col("rank") == k).select(
@@ -167,5 +185,5 @@ def segment_cooccurrence_top(segments: DataFrame, k: int = 5, block: int = BLOCK
     pairs = _saved(hopeful.unionByName(tied.select("a", "b", F.lit(0).cast("long").alias("shared")))
                    .groupBy("a", "b").agg(F.max("shared").alias("shared")))
     exact = pairs.unionByName(_look_up(pairs, common, members)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return _top_k(exact, "a", [F.desc("shared"), F.col("b")], k).select(
-        F.col("a").alias("id"), F.col("rank").cast("int").alias("rank"), F.col("b").alias("other_id"), "shared")
+    return _named(_top_k(exact, "a", [F.desc("shared"), F.col("b")], k), names, a="id", b="other_id").select(
+        "id", F.col("rank").cast("int").alias("rank"), "other_id", "shared")

@@ -26,3 +26,13 @@ def test_containment_sends_no_table_through_the_driver(spark):
     got = segment_containment(spark.createDataFrame([("a", ["v"]), ("b", ["v", "w"])], "id STRING, visitorIds ARRAY<STRING>"))
     assert [tuple(r) for r in got.collect()] == [("a", "b", 1, 2)]
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_found_by_numbers_that_sort_like_ids(spark):
+    from audiflux.operators.pairs import _memberships
+
+    rows = [(s, ["v", "w" + s]) for s in ("b", "ä", "a", "B", "", "\U0001f600", "￮")] + [("a", ["v", None]), (None, ["x"])]
+    members, names = _memberships(spark.createDataFrame(rows, "id STRING, visitorIds ARRAY<STRING>").repartition(4))
+    assert {kind for _, kind in members.dtypes} == {"bigint"}
+    assert sorted(r.degree for r in members.collect()) == [1] * 7 + [7] * 7
+    assert [r.name for r in names.orderBy("seg").collect()] == sorted({s for s, _ in rows if s is not None})
