@@ -181,7 +181,9 @@ def segment_cooccurrence_top(segments: DataFrame, k: int = 5, block: int = BLOCK
     first = _top_k(members.select("v", F.col("seg").alias("b")), "v", [F.col("b")], k + 1).drop("rank")
     tied = common.where(F.col("rank") == 1).select(F.col("seg").alias("a"), "v").join(first, "v").where(F.col("a") != F.col("b"))
     bar = _top_k(found, "a", [F.desc("shared"), F.col("b")], k).where(F.col("rank") == k).select("a", F.col("shared").alias("bar"))
-    hopeful = found.join(bar, "a", "left").where(F.col("shared") + LOOKED_UP >= F.coalesce("bar", F.lit(0))).select("a", "b", "shared")
+    left_out = common.groupBy(F.col("seg").alias("a")).agg(F.count(F.lit(1)).alias("left_out"))
+    least = bar.join(left_out, "a").select("a", (F.col("bar") - F.col("left_out")).alias("least"))
+    hopeful = found.join(least, "a", "left").where(F.col("shared") >= F.coalesce("least", F.lit(0))).select("a", "b", "shared")
     pairs = _saved(hopeful.unionByName(tied.select("a", "b", F.lit(0).cast("long").alias("shared")))
                    .groupBy("a", "b").agg(F.max("shared").alias("shared")))
     exact = pairs.unionByName(_look_up(pairs, common, members)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
