@@ -3,10 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bytes left as they are by percent-encoding (RFC 3986 unreserved characters):
-# 0-9, A-Z, a-z, '-', '.', '_', '~'.
-_UNRESERVED_RANGES = ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
-_UNRESERVED_BYTES = (0x2D, 0x2E, 0x5F, 0x7E)
+# Where the encoding of web forms differs from percent-encoding, which leaves the
+# unreserved characters of RFC 3986 as they are: 0-9, A-Z, a-z, '-', '.', '_', '~'.
+_FORM_ENCODED = (("+", "%20"), ("*", "%2A"), ("%7E", "~"))
 
 
 def _col(c) -> Column:
@@ -34,18 +33,7 @@ def utf8_length(c) -> Column:
 def percent_encode(c) -> Column:
     """Percent-encode the UTF-8 bytes of a string: unreserved bytes stay,
     every other byte becomes '%' and two upper-case hex digits."""
-    hexed = F.hex(F.encode(_col(c), "UTF-8"))
-    pairs = F.regexp_extract_all(hexed, F.lit("([0-9A-F]{2})"), 1)
-
-    def one(h: Column) -> Column:
-        b = F.conv(h, 16, 10).cast("int")
-        keep = F.lit(False)
-        for lo, hi in _UNRESERVED_RANGES:
-            keep = keep | b.between(lo, hi)
-        for x in _UNRESERVED_BYTES:
-            keep = keep | (b == x)
-        return F.when(keep, F.chr(b)).otherwise(F.concat(F.lit("%"), h))
-
-    return F.when(_col(c).isNull(), F.lit(None)).otherwise(
-        F.array_join(F.transform(pairs, one), "")
-    )
+    form = F.url_encode(_col(c))
+    for written, meant in _FORM_ENCODED:
+        form = F.replace(form, F.lit(written), F.lit(meant))
+    return form

@@ -117,21 +117,24 @@ def message_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected rows with position and reason) for topic rows whose key is
     non-empty and whose value is one JSON object with a non-empty string
     id; names reached with different bodies are conflicts."""
+    def judged(v: Column) -> Column:
+        rid = F.when(_vtype(v, "$.id") == "STRING", F.variant_get(v, "$.id", "string"))
+        problem = (
+            F.when(F.col("key").isNull() | (F.octet_length("key") == 0), "no_key")
+            .when(F.col("value").isNull(), "null_value")
+            .when(~F.is_valid_utf8(F.col("value").cast("string")), "bad_utf8")
+            .when(v.isNull(), "not_json")
+        )
+        return with_parsed(rid, lambda rid: F.struct(
+            F.coalesce(problem, F.when(F.coalesce(rid, F.lit("")) == "", "no_id")).alias("problem"),
+            F.concat(percent_encode(decode_utf8("key")), F.lit("/"), percent_encode(rid), F.lit(".json")).alias("name")))
+
+    # Exploding a list of one keeps what was worked out for a row from being worked out again wherever it is used.
     text = decode_utf8("value")
-    parsed = with_parsed(parse_object(text), lambda v: F.struct(
-        v.isNotNull().alias("ok"),
-        F.when(_vtype(v, "$.id") == "STRING", F.variant_get(v, "$.id", "string")).alias("rid")))
-    df = raw.select("topic", "partition", "offset", "key", "value", text.alias("text"), parsed.alias("_p"))
-    df = df.withColumn("rid", F.col("_p.rid"))
-    reason = (
-        F.when(F.col("key").isNull() | (F.octet_length("key") == 0), "no_key")
-        .when(F.col("value").isNull(), "null_value")
-        .when(~F.is_valid_utf8(F.col("value").cast("string")), "bad_utf8")
-        .when(~F.col("_p.ok"), "not_json")
-        .when(F.coalesce(F.col("rid"), F.lit("")) == "", "no_id")
-    )
-    name = F.concat(percent_encode(decode_utf8("key")), F.lit("/"), percent_encode("rid"), F.lit(".json"))
-    tagged = df.withColumn("name", name).withColumn("reason", F.coalesce(reason, name_problem(F.col("name"))))
+    found = raw.select("topic", "partition", "offset", text.alias("text"),
+                       F.explode(F.array(with_parsed(parse_object(text), judged))).alias("f"))
+    tagged = found.select("topic", "partition", "offset", "text", "f.name",
+                          F.coalesce("f.problem", name_problem(F.col("f.name"))).alias("reason"))
     ok = tagged.where(F.col("reason").isNull())
     per = ok.groupBy("name").agg(F.min("text").alias("lo"), F.max("text").alias("hi"))
     stored = per.where(F.col("lo") == F.col("hi")).select(F.col("name").alias("key"), F.col("lo").alias("value"))

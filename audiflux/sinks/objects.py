@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PIECE = 240
+#: Objects that a reading task passes on together: so many, or fewer of so many bytes.
+_HELD_OBJECTS = 1000
+_HELD_BYTES = 1 << 20
 _WRITTEN = [("%+/", ""), ("%-/", "/"), ("%25", "%")]
 
 
@@ -106,6 +109,10 @@ def object_sink(objects: DataFrame, base_uri: str, key_col: str = "key", value_c
     objects.sparkSession.createDataFrame(names, "object_key STRING").write.mode("append").parquet(manifest_path(base_uri))
 
 
+def _objects(keys: list[str], bodies: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(bodies, pa.binary())], ["object_key", "body"])
+
+
 def list_objects(spark: SparkSession, base_uri: str) -> DataFrame:
     """The stored objects: (object_key, size in bytes, body as UTF-8).
     Objects removed since they were written are left out."""
@@ -113,6 +120,7 @@ def list_objects(spark: SparkSession, base_uri: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = _filesystem(base_uri)
+        keys, bodies, held = [], [], 0
         for batch in batches:
             for key in batch["object_key"].to_pylist():
                 try:
@@ -120,7 +128,14 @@ def list_objects(spark: SparkSession, base_uri: str) -> DataFrame:
                         body = stream.read()
                 except FileNotFoundError:
                     continue
-                yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([body], pa.binary())], ["object_key", "body"])
+                keys.append(key)
+                bodies.append(body)
+                held += len(body)
+                if held >= _HELD_BYTES or len(keys) >= _HELD_OBJECTS:
+                    yield _objects(keys, bodies)
+                    keys, bodies, held = [], [], 0
+        if keys:
+            yield _objects(keys, bodies)
 
     names = spark.read.schema("object_key STRING").parquet(manifest_path(base_uri)).distinct()
     return names.mapInArrow(read, "object_key STRING, body BINARY").select(

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from audiflux.operators.objects import segment_object_parts
+from audiflux.operators.objects import message_objects, segment_object_parts
 from audiflux.plans import objects, sql_statement
 from audiflux.schemas import SEGMENT
 from audiflux.sinks.objects import list_objects, local_name, object_name, object_sink
@@ -119,3 +119,18 @@ def test_sync_writes_only_what_changed(spark, tmp_dir):
     assert synced() == {f"segments/{i}.json": w for i, w in want.items()}
     assert [n for n, t in times.items() if os.stat(f"{base}/segments%-/{n}.json").st_mtime_ns != t] == ["less"]
     assert synced() == {f"segments/{i}.json": ("kept" if w[0] == "kept" else "same", w[1]) for i, w in want.items()}
+
+
+def test_messages_are_parsed_once_for_their_objects(spark):
+    rows = [("t", 0, n, b"k/*", b'{"id":"a b"}', "x") for n in range(2)]
+    raw = spark.createDataFrame(rows, "topic STRING, partition INT, offset LONG, key BINARY, value BINARY, other STRING")
+    stored, rejected = message_objects(raw)
+    assert stored._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert rows_of(stored) == [("k%2F%2A/a%20b.json", '{"id":"a b"}')]
+    assert rejected.count() == 0
+
+
+def test_many_objects_are_listed_whole(spark, tmp_dir):
+    rows = [(f"n{n}", "x" * (700_000 if n % 500 == 0 else 1)) for n in range(2100)]
+    object_sink(spark.createDataFrame(rows, "key STRING, value STRING").coalesce(1), f"{tmp_dir}/o")
+    assert sorted(rows_of(list_objects(spark, f"{tmp_dir}/o"))) == sorted((k, len(v), v) for k, v in rows)
