@@ -3,7 +3,8 @@
 A segment's previous set is kept as streaming state, cut into `parts` by a hash
 of the visitor, so that no task holds the whole set of a very large segment.
 Every snapshot reaches all parts of its segment, each of which judges by itself,
-and alike, whether the snapshot is stale."""
+and alike, whether the snapshot is stale.  Segments share their state in
+`buckets`, since Python is called for every state that a micro-batch changes."""
 
 from __future__ import annotations
 
@@ -21,43 +22,55 @@ from audiflux.sinks.messages import message_publish_stream
 from audiflux.sources.json_files import json_stream_scan
 
 PARTS = 8
+BUCKETS = 1000
+
+#: Changes that are passed on together, at least.
+_CHANGES = 10_000
+_CHANGE = ["id", "visitorId", "time", "change"]
 
 
 def _apply_snapshots(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes from the snapshots of one part of a segment, in order of arrival."""
-    latest, members = state.get if state.exists else (None, [])
-    members = set(members)
-    snapshots: dict[tuple[int, int], set[str]] = {}
+    """Changes from the snapshots of one part of a bucket's segments, each in order of arrival."""
+    known = {i: (time, members) for i, time, members in zip(*state.get)} if state.exists else {}
+    snapshots: dict[tuple[str, int, int], set[str]] = {}
     for frame in rows:
-        for arrived, time, visitors in zip(frame["arrived"], frame["time"], frame["visitors"]):
-            snapshots.setdefault((arrived, time), set()).update(visitors)
-    for (_, time), visitors in sorted(snapshots.items(), key=lambda item: item[0]):
+        for i, arrived, time, visitors in zip(frame["id"], frame["arrived"], frame["time"], frame["visitors"]):
+            snapshots.setdefault((i, arrived, time), set()).update(visitors)
+    changes = []
+    for i, arrived, time in sorted(snapshots):
+        visitors = snapshots[i, arrived, time]
+        latest, members = known.get(i, (None, ()))
         if latest is not None and time <= latest:
             continue
-        changes = [(v, "entered") for v in visitors - members] + [(v, "left") for v in members - visitors]
-        latest, members = time, visitors
-        if changes:
-            ids, kinds = zip(*changes)
-            yield pd.DataFrame({"id": key[0], "visitorId": ids, "time": time, "change": kinds})
-    state.update((latest, list(members)))
-
-
-def membership_changes(snapshots: DataFrame, parts: int = PARTS) -> DataFrame:
+        members = set(members)
+        changes += [(i, v, time, "entered") for v in visitors - members]
+        changes += [(i, v, time, "left") for v in members - visitors]
+        known[i] = time, list(visitors)
+        if len(changes) >= _CHANGES:
+            yield pd.DataFrame(changes, columns=_CHANGE)
+            changes = []
+    if changes:
+        yield pd.DataFrame(changes, columns=_CHANGE)
+    state.update((list(known), [time for time, _ in known.values()], [members for _, members in known.values()]))
+
+
+def membership_changes(snapshots: DataFrame, parts: int = PARTS, buckets: int = BUCKETS) -> DataFrame:
     """Stream of (id, visitorId, timestamp, change) from a stream of (id,
     visitorIds, timestamp, arrived_at).
 
     Rows equal in id, timestamp and arrived_at are one snapshot.  A segment's
     snapshots are taken by arrival; one that is not later than all applied
     before is stale and changes nothing.  Rows without an id or a timestamp are
-    ignored.  `parts` must stay the same for the life of a checkpoint."""
+    ignored.  `parts` and `buckets` must stay the same for the life of a checkpoint."""
     visitors = F.coalesce(F.filter("visitorIds", lambda v: v.isNotNull()), F.array().cast("array<string>"))
     timed = snapshots.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "id", F.unix_micros("timestamp").alias("time"), F.unix_micros("arrived_at").alias("arrived"),
         visitors.alias("visitors"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     own = F.filter("visitors", lambda v: F.pmod(F.xxhash64(v), F.lit(parts)) == F.col("part"))
-    changes = timed.withColumn("visitors", own).groupBy("id", "part").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
+    changes = timed.withColumn("visitors", own).withColumn("bucket", bucket).groupBy("bucket", "part").applyInPandasWithState(
         _apply_snapshots, "id STRING, visitorId STRING, time LONG, change STRING",
-        "latest LONG, members ARRAY<STRING>", "append", GroupStateTimeout.NoTimeout)
+        "ids ARRAY<STRING>, latest ARRAY<LONG>, members ARRAY<ARRAY<STRING>>", "append", GroupStateTimeout.NoTimeout)
     return changes.select("id", "visitorId", F.timestamp_micros("time").alias("timestamp"), "change")
 
 
@@ -88,11 +101,12 @@ def stream_membership_changes(
     path: str | None = None,
     max_files_per_trigger: int | None = None,
     reader_options: dict | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Publish to `topic` which visitors entered or left each segment whose
     snapshots arrive as files in `input_path`.  State and progress are in the
     checkpoint, so a restarted query goes on from the last set it compared."""
     stream = json_stream_scan(spark, input_path, TIMED_ARRIVAL, max_files_per_trigger, **(reader_options or {}))
-    messages = changes_to_messages(membership_changes(stream, parts))
+    messages = changes_to_messages(membership_changes(stream, parts, buckets))
     return message_publish_stream(messages, servers, topic, checkpoint, fmt, path,
                                   trigger_seconds=trigger_seconds, available_now=available_now)

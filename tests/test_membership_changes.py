@@ -55,3 +55,17 @@ def test_launcher_publishes_keyed_messages(spark, tmp_dir):
     sent = spark.read.schema(RAW_MESSAGE).parquet(f"{tmp_dir}/topic")
     assert [(bytes(r.key).decode(), r.topic) for r in sent.collect()] == [("ä", "t")]
     assert messages_to_changes(sent).first().timestamp == datetime(2025, 3, 4, 10, 0, 0, 123456)
+
+
+def test_segments_share_states(spark, tmp_dir):
+    watched, states = f"{tmp_dir}/in", []
+    for minute in (1, 2):
+        _arrive(watched, minute, *[(f"s{n}", [f"v{n}", f"m{minute}"], f"1{minute}:00:00") for n in range(200)])
+        query = stream_membership_changes(spark, watched, None, "t", f"{tmp_dir}/ck", 2, available_now=True, fmt="parquet",
+                                          path=f"{tmp_dir}/topic", buckets=5)
+        query.awaitTermination(300)
+        states += [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert max(states) == 10  # Python is called once for each
+    want = [(f"s{n}", *change) for n in range(200) for change in (
+        ("11:00", "entered", "m1"), ("11:00", "entered", f"v{n}"), ("12:00", "entered", "m2"), ("12:00", "left", "m1"))]
+    assert _published(spark, f"{tmp_dir}/topic") == sorted(want)
