@@ -30,6 +30,14 @@ ARCHIVE_SCHEMA = "value STRING, key STRING"
 #: part; with many groups, only those of very busy keys are large.
 KEY_GROUPS = 2000
 
+#: Hadoop writes a checksum file beside every file on a local file system, and starts a
+#: process for each of the two to set its permissions, which takes longer than writing
+#: the few messages of most keys.  The archive goes without checksum files.
+PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 #: What identifies a row of the running counts, for `read_latest`.
 COUNT_KEYS = ["key"]
 WINDOW_KEYS = ["key", "window_start"]
@@ -63,7 +71,7 @@ def archive_messages(
     if by_key_files:
         out = out.hint("rebalance", KEY_GROUPS, "key")
     return start_stream(out, "json", output_path, checkpoint, "append", trigger_seconds, available_now,
-                        partition_by="key")
+                        partition_by="key", session_options=PLAIN_LOCAL_FILES)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

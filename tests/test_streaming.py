@@ -173,3 +173,14 @@ def test_large_micro_batches_split_only_busy_keys(spark, tmp_dir):
     archive = topics.read_archive(spark, out)
     assert archive.count() == 4000
     assert len(archive.inputFiles()) == 80
+
+
+def test_archive_makes_one_file_for_each_key(spark, tmp_dir):
+    """Making files takes most of the time, so nothing is written beside them."""
+    src, out, ck = (os.path.join(tmp_dir, x) for x in ("topic", "archive", "ck"))
+    os.makedirs(src)
+    _topic_file(os.path.join(src, "part-0.parquet"), [(b"a", b"1"), (b"b", b"2"), (b"a", b"3")])
+    topics.archive_messages(spark, None, ["t"], out, ck, fmt="parquet", source_path=src, available_now=True).awaitTermination()
+    assert [len(os.listdir(os.path.join(out, f"key={k}"))) for k in "ab"] == [1, 1]
+    assert sorted(map(tuple, topics.read_archive(spark, out).collect())) == [("a", "1"), ("a", "3"), ("b", "2")]
+    assert spark.conf.get("fs.file.impl", None) is None
