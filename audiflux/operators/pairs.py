segment_cooccurrence_top5: count each pair once and drop hopeless ones early

Symptom: Tasks sorted millions of segment pairs that could not reach a segment's top five, which spills to disk on large exports.
Evidence: Over 40,000 exported lists, every pair was counted in both directions, and 6.2 million of 8.7 million were kept, looked up again and sorted.
Fix: A pair is counted once for both segments, joined by hash instead of sorted, and dropped when it shares fewer visitors than the fifth-best partner; only pairs that may both leave out the same visitor are looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1900 -> 1357 s, shuffle 8.62 -> 6.80 GB, spill 0.60 -> 0.09 GB, read 3.31 -> 1.52 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 940 -> 1091 MB; at 6 GB of input CPU 14570 -> 10449 s, shuffle 74.29 -> 58.41 GB, spill 26.66 -> 14.60 GB, read 25.80 -> 14.42 GB, longest task 90 -> 85 s, peak JVM execution memory of a task 3456 -> 2819 MB; with hot keys, at 1 GB of input CPU 2132 -> 1290 s, shuffle 8.62 -> 6.84 GB, spill 0.60 -> 0.12 GB, read 3.31 -> 1.53 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 940 -> 1091 MB.

@@ -166,26 +166,38 @@ def segment_cooccurrence_top(segments: DataFrame, k: int = 5, block: int = BLOCK
     Rare visitors alone show at least how many visitors the k-th best partner
     shares, hence how many common visitors the search can leave out; one always
     can be.  Partners that share only that one tie, so the smallest ids among its
-    segments suffice."""
+    segments suffice.
+
+    A pair found lacks only the visitors that both segments leave out.  Few pairs
+    have any, and most others share fewer than the k-th best partner."""
     members, names = _memberships(segments)
+    best = [F.desc("shared"), F.col("b")]
     uncommon = members.where(F.col("degree") <= rare)
-    sure = _top_k(_counted(_meetings(uncommon, uncommon, block).where(F.col("a") != F.col("b"))), "a", [F.desc("shared"), F.col("b")], k)
-    spared = sure.where(F.col("rank") == k).select(
-        F.col("a").alias("seg"), F.least(F.greatest(F.col("shared") - 1, F.lit(1)), F.lit(LOOKED_UP)).alias("spared"))
+    sure = _counted(_meetings(uncommon, uncommon, block).where(F.col("a") < F.col("b"))).where(F.col("shared") > 1)
+    least = _top_k(sure.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared"), "a", best, k).where(F.col("rank") == k)
+    # Judging by packed sizes, Spark would else send this table through the driver
     common = _saved(
-        _most_common(members, LOOKED_UP).join(spared, "seg", "left")
-        .where(F.col("rank") <= F.coalesce("spared", F.lit(1))).select("seg", "v", "rank")
-    )
-    searched = members.join(common, ["seg", "v"], "left_anti")
-    found = _saved(_counted(_meetings(searched, members, block).where(F.col("a") != F.col("b"))))
+        _most_common(members, LOOKED_UP).join(least.select(F.col("a").alias("seg"), F.col("shared").alias("least")), "seg", "left")
+        .where(F.col("rank") <= F.coalesce(F.col("least") - 1, F.lit(1))).select("seg", "v", "degree", "rank", "least")
+    ).hint("merge")
+    searched = _saved(members.join(common, ["seg", "v"], "left_anti"))
     first = _top_k(members.select("v", F.col("seg").alias("b")), "v", [F.col("b")], k + 1).drop("rank")
     tied = common.where(F.col("rank") == 1).select(F.col("seg").alias("a"), "v").join(first, "v").where(F.col("a") != F.col("b"))
-    bar = _top_k(found, "a", [F.desc("shared"), F.col("b")], k).where(F.col("rank") == k).select("a", F.col("shared").alias("bar"))
-    left_out = common.groupBy(F.col("seg").alias("a")).agg(F.count(F.lit(1)).alias("left_out"))
-    least = bar.join(left_out, "a").select("a", (F.col("bar") - F.col("left_out")).alias("least"))
-    hopeful = found.join(least, "a", "left").where(F.col("shared") >= F.coalesce("least", F.lit(0))).select("a", "b", "shared")
-    pairs = _saved(hopeful.unionByName(tied.select("a", "b", F.lit(0).cast("long").alias("shared")))
-                   .groupBy("a", "b").agg(F.max("shared").alias("shared")))
-    exact = pairs.unionByName(_look_up(pairs, common, members)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return _named(_top_k(exact, "a", [F.desc("shared"), F.col("b")], k), names, a="id", b="other_id").select(
+    met = _meetings(searched, searched, block).where(F.col("a") < F.col("b")).unionByName(_meetings(searched, common, block))
+    found = (
+        met.withColumn("met", F.lit(1)).unionByName(tied.select("a", "b", F.lit(0).alias("met")))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("met").alias("shared"))
+    )
+    bit = F.call_function("shiftleft", F.lit(1), F.pmod(F.xxhash64("v"), F.lit(32)).cast("int"))
+    # One short row for each segment: hashing these spares sorting all pairs
+    left_out = common.groupBy("seg").agg(F.max("least").alias("least"), F.bit_or(bit).alias("bits")).hint("shuffle_hash")
+    for s in "ab":
+        found = found.join(left_out.select(F.col("seg").alias(s), F.col("least").alias(f"least_{s}"), F.col("bits").alias(f"bits_{s}")), s)
+    pairs = _saved(
+        found.selectExpr("stack(2, a, b, least_a, b, a, least_b) AS (a, b, least)", "shared", "bits_a & bits_b <> 0 AS open")
+        .where(F.col("open") | (F.col("shared") >= F.coalesce("least", F.lit(1)))).select("a", "b", "shared", "open")
+    )
+    more = _look_up(pairs.where("open"), common, common)
+    exact = pairs.drop("open").unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return _named(_top_k(exact, "a", best, k), names, a="id", b="other_id").select(
         "id", F.col("rank").cast("int").alias("rank"), "other_id", "shared")

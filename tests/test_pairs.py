@@ -2,6 +2,7 @@
 size and with a tiny one that cuts the segments of most visitors into blocks."""
 
 import os
+from itertools import combinations
 
 import pytest
 
@@ -36,3 +37,29 @@ def test_pairs_are_found_by_numbers_that_sort_like_ids(spark):
     assert {kind for _, kind in members.dtypes} == {"bigint"}
     assert sorted(r.degree for r in members.collect()) == [1] * 7 + [7] * 7
     assert [r.name for r in names.orderBy("seg").collect()] == sorted({s for s, _ in rows if s is not None})
+
+
+def test_only_pairs_that_may_leave_out_the_same_visitor_are_looked_up(spark, monkeypatch):
+    """Segments of a group share three visitors, those of different groups one."""
+    from audiflux.operators import pairs as operators
+
+    held = {(g, i): [f"{g}-{n}" for n in range(3)] for g in range(6) for i in range(6)}
+    others = [(a, b) for a, b in combinations(held, 2) if a[0] != b[0]]
+    for a, b in others:
+        held[a].append(f"{a}{b}")
+        held[b].append(f"{a}{b}")
+    looked_up, look_up = [], operators._look_up
+    monkeypatch.setattr(operators, "_look_up", lambda pairs, *tables: looked_up.append(pairs.count()) or look_up(pairs, *tables))
+    df = spark.createDataFrame([(f"{g}{i}", vs) for (g, i), vs in held.items()], "id STRING, visitorIds ARRAY<STRING>")
+    got = operators.segment_cooccurrence_top(df)
+    assert sorted((r.id, r.other_id, r.shared) for r in got.collect()) == [
+        (f"{g}{i}", f"{g}{j}", 3) for g in range(6) for i in range(6) for j in range(6) if i != j]
+    assert sum(looked_up) < len(others)
+
+
+def test_cooccurrence_of_null_repeated_and_empty_rows(spark):
+    from audiflux.operators.pairs import segment_cooccurrence_top
+
+    rows = [("a", ["v", "v", None]), ("a", ["w"]), ("a", ["w"]), ("b", ["w", "v"]), (None, ["v", "w"]), ("c", []), ("d", None), ("", ["w"])]
+    got = segment_cooccurrence_top(spark.createDataFrame(rows, "id STRING, visitorIds ARRAY<STRING>"))
+    assert sorted(tuple(r) for r in got.collect()) == [("", 1, "a", 1), ("", 2, "b", 1), ("a", 1, "b", 2), ("a", 2, "", 1), ("b", 1, "a", 2), ("b", 2, "", 1)]
