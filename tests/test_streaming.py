@@ -184,3 +184,23 @@ def test_archive_makes_one_file_for_each_key(spark, tmp_dir):
     assert [len(os.listdir(os.path.join(out, f"key={k}"))) for k in "ab"] == [1, 1]
     assert sorted(map(tuple, topics.read_archive(spark, out).collect())) == [("a", "1"), ("a", "3"), ("b", "2")]
     assert spark.conf.get("fs.file.impl", None) is None
+
+
+def test_daily_updates_sort_visitors_and_resume_hashed_state(spark, tmp_dir, monkeypatch):
+    watched, updates, time = f"{tmp_dir}/in", f"{tmp_dir}/updates", "2024-01-01T10:00:00.000Z"
+    many = [f"v{n}" for n in range(300)]
+    os.makedirs(watched)
+
+    def run(number, rows):
+        _write_json(f"{watched}/{number}.json", [{"id": i, "visitorIds": vs, "timestamp": time} for i, vs in rows], 1_700_000_000 + number)
+        q = daily.daily_visitor_updates(spark, watched, updates, f"{tmp_dir}/ck", available_now=True)
+        assert q.awaitTermination(120) and not q.exception()
+        return q._jsq.explainInternal(False)
+
+    with monkeypatch.context() as hashed:
+        hashed.setattr(daily, "SORTED_GROUPS", {})
+        assert "ObjectHashAggregate" in run(1, [("b", many), (None, ["v1"]), ("b", [None, "v2"])])
+    plan = run(2, [("a", [*many, "v3"]), ("c", []), ("c", None), ("a", [None])])
+    assert "SortAggregate" in plan and "ObjectHashAggregate" not in plan
+    got = {r.visitorId: r.segmentIds for r in read_latest(spark, updates, daily.DAY_KEYS).collect()}
+    assert got == {v: ["a", "b"] for v in many} | {"v2": ["a", "b", "b"], "v3": ["a", "a", "b"], None: ["a", "b"]}
